@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from learngain.distributed.checkpoints import materialise
 from learngain.distributed.lookup import Lookup
 
-_VALUES_PER_SHARD = 4096
+VALUES_PER_SHARD = 4096
 _MAX_SHARDS = 1024
 _COUNTS_IN_MEMORY = 2**22
 
@@ -33,7 +33,7 @@ def bootstrap_gain_interval(
         .agg(
             F.expr("sum(count) AS n_pairs"),
             F.expr("sum(score_change * count) / sum(count) AS mean_change"),
-            F.expr(f"least(ceil(count(*) / {_VALUES_PER_SHARD}), {_MAX_SHARDS}) AS n_shards"),
+            F.expr(f"least(ceil(count(*) / {VALUES_PER_SHARD}), {_MAX_SHARDS}) AS n_shards"),
         )
         .where(F.col("n_pairs") >= min_pairs)
     )

@@ -97,7 +97,7 @@ def _fit(cells: DataFrame, unknowns: DataFrame) -> DataFrame:
         def visit(trial: DataFrame) -> _Point:
             abilities = shards.repeat(trial.where("NOT is_item").selectExpr("id AS learner", "value AS ability"))
             items = Lookup(trial.where("is_item").selectExpr("id AS item", "value AS difficulty"), items_fit_broadcast)
-            with_ability = placed.join(abilities.hint("shuffle_hash"), ["learner", SHARD])
+            with_ability = placed.join(abilities.hint("shuffle_hash"), ["learner", SHARD]).drop(SHARD)
             return _measure(_differentiate(items.join_onto(with_ability, ["item"], spread_by=["learner"]), trial))
 
         point, step_size = visit(start), 1.0
@@ -152,7 +152,8 @@ def _measure(values: DataFrame) -> _Point:
     vectors = stored.selectExpr("loss", "gradient", *[f"{vector} AS b{index}" for index, vector in enumerate(_BASIS)])
     parts = vectors.mapInArrow(summarise, "loss double, largest double, dots array<double>").collect()
     dot_products = sum((np.reshape(part.dots, (width, width)) for part in parts), np.zeros((width, width)))
-    return _Point(stored, sum(part.loss for part in parts), max((part.largest for part in parts), default=0), dot_products)
+    largest_gradient = max((part.largest for part in parts), default=0.0)
+    return _Point(stored, sum(part.loss for part in parts), largest_gradient, dot_products)
 
 
 def _descent_weights(dot_products: np.ndarray) -> np.ndarray:

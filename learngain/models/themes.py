@@ -51,7 +51,8 @@ def feedback_themes(
     joint = _fit(cooccurrence, n_themes)
     # A telling word is both frequent in the theme and particular to it.
     relevance = joint**2 / joint.sum(axis=1, keepdims=True)
-    labels = [", ".join(vocabulary[i] for i in np.argsort(-column, kind="stable")[:n_top_words]) for column in relevance.T]
+    most_telling = np.argsort(-relevance, axis=0, kind="stable")[:n_top_words]
+    labels = [", ".join(vocabulary[index] for index in theme) for theme in most_telling.T]
     return (
         _weigh_comments(comments, vocabulary, joint)
         .select("session", "n", "main_theme", F.posexplode("beliefs").alias("theme", "belief"))
@@ -122,7 +123,8 @@ def _fit(cooccurrence: np.ndarray, n_themes: int) -> np.ndarray:
     floor = 1e-30
 
     def run(seed: int) -> tuple[float, np.ndarray]:
-        joint = observed.sum(axis=1, keepdims=True) * np.random.default_rng(seed).uniform(1, 3, (len(observed), n_themes))
+        noise = np.random.default_rng(seed).uniform(1, 3, (len(observed), n_themes))
+        joint = observed.sum(axis=1, keepdims=True) * noise
         for _ in range(_N_ITERATIONS):
             word_given_theme = joint / joint.sum(axis=0)
             expected = word_given_theme @ joint.T + floor

@@ -51,23 +51,27 @@ def approx_percentile_ranks(enrolments: DataFrame) -> DataFrame:
     scores = materialise(enrolments.select("player", "session", "final_score_pre", "final_score_post"))
     levels = F.expr(f"array({', '.join(f'{(cut + 0.5) / _N_CUTS}D' for cut in range(_N_CUTS))})")
     sketches = [
-        F.percentile_approx(f"final_score_{timepoint}", levels, _QUANTILE_ACCURACY).alias(timepoint)
+        F.struct(
+            F.count(f"final_score_{timepoint}").alias("n_scores"),
+            F.percentile_approx(f"final_score_{timepoint}", levels, _QUANTILE_ACCURACY).alias("cuts"),
+        ).alias(timepoint)
         for timepoint in PERCENTILE_COLUMNS
     ]
-    return scores.withColumn("cuts", scores.agg(F.struct(*sketches)).scalar()).select(
+    return scores.withColumn("sketch", scores.agg(F.struct(*sketches)).scalar()).select(
         *scores.columns,
         *[
-            _percentile_among(F.col(f"cuts.{timepoint}"), F.col(f"final_score_{timepoint}")).alias(column)
+            _percentile_in(F.col(f"sketch.{timepoint}"), F.col(f"final_score_{timepoint}")).alias(column)
             for timepoint, column in PERCENTILE_COLUMNS.items()
         ],
     )
 
 
-def _percentile_among(cuts: Column, score: Column) -> Column:
-    """Halfway between the share of cut points below the score and the share up to it, as ties require."""
-    n_below = _count_leading(cuts, lambda cut: cut < score)
-    n_up_to = _count_leading(cuts, lambda cut: cut <= score)
-    return F.when(score.isNotNull(), (n_below + n_up_to) / (2 * _N_CUTS) * 100)
+def _percentile_in(sketch: Column, score: Column) -> Column:
+    """Ties share their mean rank: halfway between the scores below and those up to this one, plus a half."""
+    n_below = _count_leading(sketch["cuts"], lambda cut: cut < score)
+    n_up_to = _count_leading(sketch["cuts"], lambda cut: cut <= score)
+    share = (n_below + n_up_to) / (2 * _N_CUTS) + F.try_divide(F.lit(0.5), sketch["n_scores"])
+    return F.when(score.isNotNull(), F.least(share, F.lit(1.0)) * 100)
 
 
 def _count_leading(cuts: Column, holds: Callable[[Column], Column]) -> Column:

@@ -20,10 +20,10 @@ def item_discrimination(responses: DataFrame) -> DataFrame:
     """
     attempt = ["player", "session", "timepoint"]
     named_responses = responses.where("player IS NOT NULL")
-    totals = count_responses(named_responses, *attempt).where("n_answers > 1").select(*attempt, "n_answers", "n_correct")
+    totals = count_responses(named_responses, *attempt).where("n_answers > 1")
     answers = select_rows(named_responses, kind="knowledge").where("question IS NOT NULL")
     return (
-        Lookup.of(totals)
+        Lookup.of(totals.select(*attempt, "n_answers", "n_correct"))
         .join_onto(answers, attempt, spread_by=ROW_KEY)
         .selectExpr("question", "int(is_correct) AS item", "(n_correct - int(is_correct)) / (n_answers - 1) AS rest")
         .groupBy("question")

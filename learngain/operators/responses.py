@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from learngain.functions.file_names import base_name, session_of, timepoint_of
 from learngain.functions.numbers import first_integer, parse_number
 from learngain.functions.text import contains_any, first_match
+from learngain.operators.privacy import pseudonymise
 from learngain.schemas import CELL_COLUMNS, RESPONSES, ROW_KEY
 from learngain.settings import DEFAULTS, Settings
 
@@ -110,7 +111,7 @@ def normalise_responses(rows: DataFrame, settings: Settings = DEFAULTS, keep: Se
     Rows of files whose name gives no session or timepoint are left out. Blank rows, repeats and
     unnamed players all stay. ``keep`` names further input columns to carry along.
     """
-    return (
+    responses = (
         conform_rows(rows, keep)
         .transform(tag_exports, settings)
         .where("accepted")
@@ -120,6 +121,7 @@ def normalise_responses(rows: DataFrame, settings: Settings = DEFAULTS, keep: Se
         .transform(classify_topic, settings)
         .transform(project_responses, keep)
     )
+    return pseudonymise(responses, settings) if settings.hide_players else responses
 
 
 def match_keywords(rows: DataFrame, keywords: Iterable[str]) -> DataFrame:

@@ -89,11 +89,12 @@ def cohort_breakdown(responses: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
     cohort = [F.coalesce(first_filled(F.col(name)), F.lit("(unknown)")).alias(name) for name in COHORT_COLUMNS]
     enrolments = per_enrolment(stints, final_score, *cohort).transform(score_change).transform(target_flags, settings)
+    figures = ["n_enrolments", "avg_before", "avg_after", "pct_improved", "pct_target_after"]
     return (
         enrolments.cube(*COHORT_COLUMNS)
         .agg(F.grouping_id().cast("int").alias("pooled"), *named(headline_figures()))
         .fillna("(all)", list(COHORT_COLUMNS))
-        .select("pooled", *COHORT_COLUMNS, "n_enrolments", "avg_before", "avg_after", "pct_improved", "pct_target_after")
+        .select("pooled", *COHORT_COLUMNS, *figures)
     )
 
 

@@ -4,3 +4,26 @@ The folder holds Parquet tables: ``sheet_rows``, ``export_files``, ``reexport_ro
 site's settings tables. Queries that store something do so in a new folder below ``spark.checkpoint.dir``;
 to choose the place, call the jobs in :mod:`learngain.plans` and :mod:`learngain.streaming` directly.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SUPPORTING_MODULES = ("inputs", "sql")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions that the modules of this package define."""
+    found = pkgutil.iter_modules(__path__)
+    modules = [import_module(f"{__name__}.{module.name}") for module in found if module.name not in _SUPPORTING_MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,15 +1,16 @@
 """What the exact queries return, stated as plain DuckDB SQL over the tables of a data folder.
 
 The statements favour obviousness over speed: they use global windows and all-pairs joins freely. The tests
-compare each query with its statement. A file may build on others, which it lists in a first line such as
+compare each query with its statement. A file may build on others, which it lists in lines such as
 ``-- uses: normalise_responses``.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
 def names() -> list[str]:
@@ -25,9 +26,7 @@ def statement(name: str) -> str:
 
 def _steps(name: str) -> dict[str, str]:
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    first_line = text.partition("\n")[0]
     steps: dict[str, str] = {}
-    if first_line.startswith(_USES):
-        for used in first_line.removeprefix(_USES).split():
-            steps |= _steps(used)
+    for used in " ".join(_USES.findall(text)).split():
+        steps |= _steps(used)
     return steps | {name: text}

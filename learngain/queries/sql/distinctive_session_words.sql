@@ -12,6 +12,9 @@ weighted AS (
     JOIN (SELECT word, count(*) AS n_using FROM counts GROUP BY word) USING (word)
     JOIN (SELECT count(DISTINCT session) AS n_sessions FROM counts) ON n_using < n_sessions
 )
-SELECT session, row_number() OVER (PARTITION BY session ORDER BY weight DESC, word)::INT AS position, word, count, weight
+SELECT
+    session,
+    row_number() OVER (PARTITION BY session ORDER BY weight DESC, word)::INT AS position,
+    word, count, weight
 FROM weighted
 QUALIFY position <= 10

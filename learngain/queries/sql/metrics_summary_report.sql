@@ -1,4 +1,6 @@
--- uses: score_kpis target_attainment topic_improvement likert_metrics confidence_attainment lowest_questions extreme_domains extreme_questions role_rating_improved confidence_change planned_change_rate domain_proficiency
+-- uses: score_kpis target_attainment topic_improvement likert_metrics confidence_attainment lowest_questions
+-- uses: extreme_domains extreme_questions role_rating_improved confidence_change
+-- uses: planned_change_rate domain_proficiency
 WITH placed_groups AS (
     SELECT *, list_position([
         'role_clarity', 'confidence_1', 'confidence_2', 'confidence_3',
@@ -55,7 +57,8 @@ figure_rows(section, place, metrics, figures, value_text) AS (
     FROM extreme_domains
     UNION ALL
     SELECT 9, row_number() OVER (ORDER BY session, timepoint = 'pre', kind DESC),
-        [printf('%s knowledge question – session %s (%s)', if(kind = 'hardest', 'Hardest', 'Easiest'), session, timepoint)],
+        [if(kind = 'hardest', 'Hardest', 'Easiest')
+            || printf(' knowledge question – session %s (%s)', session, timepoint)],
         [NULL], '"' || question || printf('" (%.2f%%)', pct_correct)
     FROM extreme_questions
     UNION ALL

@@ -5,7 +5,10 @@ SELECT
     first(player) OVER (PARTITION BY name_key ORDER BY n_responses DESC, player) AS main_spelling,
     n_responses
 FROM (
-    SELECT player, trim(regexp_replace(lower(player), '[\p{Z}\t-\r\x85]+', ' ', 'g')) AS name_key, count(*) AS n_responses
+    SELECT
+        player,
+        trim(regexp_replace(lower(player), '[\p{Z}\t-\r\x85]+', ' ', 'g')) AS name_key,
+        count(*) AS n_responses
     FROM normalise_responses
     GROUP BY player
 )

@@ -5,7 +5,9 @@ WITH RECURSIVE questions AS (
     WHERE question IS NOT NULL
     GROUP BY question
 ),
-links AS MATERIALIZED (SELECT unnest([text_a, text_b]) AS here, unnest([text_b, text_a]) AS there FROM similar_questions),
+links AS MATERIALIZED (
+    SELECT unnest([text_a, text_b]) AS here, unnest([text_b, text_a]) AS there FROM similar_questions
+),
 reachable(question, text) AS (
     SELECT question, lower(question) FROM questions
     UNION

@@ -7,7 +7,9 @@ players AS (
     FROM (SELECT source_file, player, count(DISTINCT question) FILTER (is_correct) AS score FROM answers GROUP BY ALL)
     GROUP BY source_file
 ),
-questions AS (SELECT source_file, question, count(DISTINCT player) FILTER (is_correct) AS n_right FROM answers GROUP BY ALL)
+questions AS (
+    SELECT source_file, question, count(DISTINCT player) FILTER (is_correct) AS n_right FROM answers GROUP BY ALL
+)
 SELECT
     source_file,
     n_players,

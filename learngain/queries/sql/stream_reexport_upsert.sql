@@ -5,7 +5,9 @@ WITH winners AS (
     QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY max(exported_at) DESC, delivery_id DESC) = 1
 ),
 delivered AS (
-    SELECT DISTINCT *, coalesce(lower(answer), '') IN ('strongly disagree', 'disagree', 'agree', 'strongly agree') AS rated
+    SELECT DISTINCT
+        *,
+        coalesce(lower(answer), '') IN ('strongly disagree', 'disagree', 'agree', 'strongly agree') AS rated
     FROM reexport_rows
 )
 SELECT

@@ -31,7 +31,7 @@ class ScalePoint(NamedTuple):
 class KeywordGroup(NamedTuple):
     """Poll statements that are reported together because they contain one of ``keywords``.
 
-    Groups marked ``confidence`` feed the confidence benchmark. Groups marked ``closing`` judge the
+    Groups marked ``confidence`` feed the confidence benchmark. Groups marked ``closing`` rate the
     training as a whole and come at the end of the metric table.
     """
 
@@ -127,13 +127,16 @@ class Settings:
     """One immutable set of rules; derive another with :func:`dataclasses.replace`.
 
     Keywords match as literal substrings, whatever their case. ``session_pattern`` is a regular
-    expression over the lower-cased file name whose first group is the session.
+    expression over the lower-cased file name whose first group is the session. With ``hide_players``,
+    names become pseudonyms as responses are built, so no response table or report holds them.
     """
 
     file_token: str = "kahoot"
     session_pattern: str = "rmf([0-9]{2})"
     session_label: str = "Training "
     headers: tuple[Header, ...] = HEADERS
+    hide_players: bool = False
+    pseudonym_digits: int = 10
 
     topic_rules: tuple[TopicRule, ...] = TOPIC_RULES
     default_topic: str = "Other"
@@ -151,7 +154,6 @@ class Settings:
     n_lowest_questions: int = 5
     n_extreme_domains: int = 3
     n_top_words: int = 20
-    pseudonym_digits: int = 10
     report_prefix: str = "RMF_"
 
     @property

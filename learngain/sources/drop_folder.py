@@ -7,7 +7,6 @@ A file table has the columns ``source_file`` (a relative path), ``modified_at``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from learngain.distributed import filesystem
 from learngain.functions.file_names import base_name, is_export, workbook_extension

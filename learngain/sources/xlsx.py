@@ -45,10 +45,10 @@ def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _open(content: bytes, extension: str, well_named: bool) -> tuple[str | None, list[Cells]]:
     """The first reason to reject the file, or else its whole first sheet."""
-    if extension != "xlsx":
-        return UNREADABLE if well_named else BAD_NAME, []
-    fault = NOT_ZIP
+    fault = NOT_ZIP if extension == "xlsx" else UNREADABLE
     try:
+        if extension == "xls":
+            return (None, _first_legacy_sheet(content)) if well_named else (BAD_NAME, [])
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             fault = UNREADABLE
             return (None, _first_sheet(archive)) if well_named else (BAD_NAME, [])
@@ -59,6 +59,21 @@ def _open(content: bytes, extension: str, well_named: bool) -> tuple[str | None,
         return fault, []
 
 
+def _first_legacy_sheet(content: bytes) -> list[Cells]:
+    """The first sheet of a binary workbook. Without the optional package xlrd, such files are unreadable."""
+    import xlrd
+
+    def text(cell: xlrd.sheet.Cell) -> str | None:
+        if cell.ctype in (xlrd.XL_CELL_NUMBER, xlrd.XL_CELL_DATE):
+            return _shortest_decimal(repr(cell.value))
+        if cell.ctype == xlrd.XL_CELL_BOOLEAN:
+            return str(bool(cell.value))
+        return cell.value if cell.ctype == xlrd.XL_CELL_TEXT and cell.value else None
+
+    sheet = xlrd.open_workbook(file_contents=content).sheet_by_index(0)
+    return [[text(cell) for cell in row] for row in sheet.get_rows()]
+
+
 def _first_sheet(archive: zipfile.ZipFile) -> list[Cells]:
     """The rows of the leftmost worksheet, from row 1 through the last one that holds anything."""
     (workbook,) = _linked_parts(archive, "", "officeDocument").values()
