@@ -37,7 +37,7 @@ def close_pairs(texts: DataFrame, bucket_size: int = 128) -> DataFrame:
     """
     # Filing multiplies the rows by over a hundred, so they are spread over all cores beforehand.
     parallelism = texts.sparkSession.sparkContext.defaultParallelism
-    numbered = materialise(texts.repartition(parallelism, "text").select("text", text_id("text").alias("text_id")))
+    numbered = materialise(texts.repartition(parallelism).select("text", text_id("text").alias("text_id")))
 
     def side(name: str) -> DataFrame:
         return numbered.selectExpr(f"text_id AS {name}_id", f"text AS {name}_text")

@@ -1,4 +1,4 @@
-"""Read-only questions about paths on any file system that Spark can reach."""
+"""The few file system calls that DataFrames have no method for, on any storage that Spark can reach."""
 
 from __future__ import annotations
 

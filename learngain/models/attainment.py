@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +11,10 @@ from learngain.distributed.checkpoints import materialise
 from learngain.functions.text import is_held_out
 from learngain.settings import DEFAULTS, Settings
 
-_SESSION_SLOTS = 1024
+_SESSION_SLOTS = 512
+
+# The ridge penalty weighs as much as this many enrolments, which reins in the effects of small sessions.
+_PRIOR = 5
 
 
 def predict_target_attainment(enrolments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,10 +29,10 @@ def predict_target_attainment(enrolments: DataFrame, settings: Settings = DEFAUL
 
     n_training, n_met = training.selectExpr("count(*)", "count_if(met_target = 1)").first()
     if 0 < n_met < n_training:
-        # This penalty is a standard normal prior on each coefficient, which reins in small sessions.
-        regression = LogisticRegression(labelCol="met_target", regParam=1 / n_training, standardization=False)
+        # Reweighted least squares needs a handful of passes where LogisticRegression's solver needs fifty.
+        regression = GeneralizedLinearRegression(family="binomial", labelCol="met_target", regParam=_PRIOR / n_training)
         held_out = regression.fit(training).transform(held_out)
-        probability = vector_to_array("probability")[1]
+        probability = F.col("prediction")
     else:
         probability = F.lit((n_met + 1) / (n_training + 2))
     return held_out.select("player", "session", "met_target", F.round(probability, 6).alias("probability"))

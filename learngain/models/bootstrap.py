@@ -78,7 +78,7 @@ def _shard_totals(dealt: DataFrame, n_resamples: int, seed: int) -> DataFrame:
     siblings = shards.groupBy("session").agg(F.expr("sort_array(collect_list(struct(shard, size))) AS siblings"))
     return (
         shards.join(siblings, "session")
-        .repartition(dealt.sparkSession.sparkContext.defaultParallelism, "session", "shard")
+        .repartition(dealt.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(resample, "session string, totals array<double>")
         .select("session", F.posexplode("totals").alias("resample", "total"))
     )

@@ -14,8 +14,8 @@ from learngain.operators.scores import PERCENTILE_COLUMNS
 from learngain.operators.words import explode_words
 from learngain.settings import DEFAULTS, Settings
 
-# 2**14 registers give HyperLogLog a standard error of 0.8 percent.
-_HLL_PRECISION = 14
+# A theta sketch of 2**14 hashes is exact up to that many players, with a standard error of 0.8 percent beyond.
+_LOG_SKETCH_SIZE = 14
 
 # A quantile sketch misplaces a value by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
@@ -28,11 +28,12 @@ _N_CUTS = 2**_SEARCH_DEPTH - 1
 def approx_participant_counts(responses: DataFrame) -> DataFrame:
     """Distinct players by session and export month, with 'all' for the subtotals.
 
-    Subtotals merge the sketches of the finest groups. ``responses`` must carry ``exported_at``.
+    Subtotals merge the sketches of the finest groups. An estimate depends only on the set of players, not
+    on the order or repetition of rows. ``responses`` must carry ``exported_at``.
     """
     month = F.date_format(F.col("exported_at").cast("date"), "yyyy-MM").alias("month")
     # The sketch would skip an empty name, but not its hash.
-    players = F.hll_sketch_agg(F.xxhash64("player"), _HLL_PRECISION).alias("players")
+    players = F.theta_sketch_agg(F.xxhash64("player"), _LOG_SKETCH_SIZE).alias("players")
     return (
         responses.where("player IS NOT NULL")
         .groupBy("session", month)
@@ -40,7 +41,7 @@ def approx_participant_counts(responses: DataFrame) -> DataFrame:
         .cube("session", "month")
         .agg(
             F.expr("sum(n_responses) AS n_responses"),
-            F.hll_sketch_estimate(F.hll_union_agg("players")).alias("n_players"),
+            F.theta_sketch_estimate(F.theta_union_agg("players", _LOG_SKETCH_SIZE)).alias("n_players"),
         )
         .fillna("all", ["session", "month"])
     )

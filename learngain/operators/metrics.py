@@ -78,12 +78,17 @@ class _Section(NamedTuple):
     rank_text: str = "''"
 
 
-def summarise(responses: DataFrame, settings: Settings = DEFAULTS) -> Summaries:
-    """Compute the summaries now, side by side. Each reads only the few columns that it needs."""
+def summarise(responses: DataFrame, settings: Settings = DEFAULTS, enrolments: DataFrame | None = None) -> Summaries:
+    """Compute the summaries now, side by side. Each reads only the few columns that it needs.
+
+    A caller that wants more of each enrolment than its scores passes its own, wider ``enrolments``.
+    """
+    if enrolments is None:
+        enrolments = scores.enrolment_scores(responses, settings).select(*scores.HEADLINE_INPUTS)
     return Summaries(
         *concurrently(
             responses.sparkSession,
-            lambda: materialise(scores.enrolment_scores(responses, settings)),
+            lambda: materialise(enrolments),
             lambda: materialise(question_tally(responses, settings)),
             lambda: materialise(attitudes.player_ratings(responses, settings)),
             lambda: materialise(proficiency.domain_proficiency(responses, settings)),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from learngain.functions.numbers import correlation
 from learngain.functions.text import contains_any
 from learngain.operators.grouping import Measures, first_filled, per_attempt, per_enrolment
-from learngain.operators.scores import final_score, score_measures
-from learngain.schemas import ATTEMPT, ENROLMENT
+from learngain.operators.scores import score_measures
+from learngain.schemas import ATTEMPT, ENROLMENT, POST, PRE
 from learngain.settings import DEFAULTS, Settings
 
 PROFILE_TEXTS = ("intended_application", "open_text")
@@ -33,7 +33,7 @@ def _profiles(
     responses: DataFrame, aggregate: Callable[[DataFrame, Measures], DataFrame], key: Sequence[str], settings: Settings
 ) -> DataFrame:
     def numbers(counted: Column) -> dict[str, Column]:
-        return {**final_score(counted), **{name: _mean_rating(name, counted) for name, _ in settings.constructs}}
+        return {**score_measures(counted), **{name: _mean_rating(name, counted) for name, _ in settings.constructs}}
 
     def texts(counted: Column) -> dict[str, Column]:
         return {name: first_filled(F.when(counted, F.col(name))) for name in PROFILE_TEXTS}
@@ -47,14 +47,27 @@ def _profiles(
 
 def participant_profile(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per attempt: final score, mean rating on each construct, and the first of each free-text answer."""
-    return _profiles(responses, per_attempt, ATTEMPT, settings)
+    return _profiles(responses, per_attempt, ATTEMPT, settings).select(*ATTEMPT, *_shown_measures(settings))
 
 
-def participant_wide(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The measures of :func:`participant_profile` per enrolment, before and after side by side."""
+def enrolment_profiles(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every score measure, mean rating and free-text answer of each enrolment, from one pass.
+
+    All four reports with a row per player can be taken from this table.
+    """
     return _profiles(responses, per_enrolment, ENROLMENT, settings)
 
 
+def participant_wide(profiles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """From :func:`enrolment_profiles`, the measures of :func:`participant_profile` side by side."""
+    sides = [f"{measure}_{timepoint}" for measure in _shown_measures(settings) for timepoint in (POST, PRE)]
+    return profiles.select(*ENROLMENT, *sides)
+
+
+def _shown_measures(settings: Settings) -> list[str]:
+    return ["final_score", *[construct.name for construct in settings.constructs], *PROFILE_TEXTS]
+
+
 def confidence_versus_knowledge(
     responses: DataFrame, settings: Settings = DEFAULTS, construct: str = "confidence", confident_from: float = 3
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from learngain.settings import DEFAULTS, Settings
 
 SCORE_MEASURES = ("final_score", "total_questions", "num_correct", "pct_correct", "avg_answer_time_sec")
 PERCENTILE_COLUMNS = {PRE: "percentile_before", POST: "percentile_after"}
+HEADLINE_INPUTS = ("final_score_pre", "final_score_post", "improved_flag", "meets_target_before", "meets_target_after")
 WIDE_SUMMARY_COLUMNS = (
     *ENROLMENT,
     *[f"{measure}_{timepoint}" for measure in sorted(SCORE_MEASURES) for timepoint in (POST, PRE)],
@@ -84,9 +85,14 @@ def _flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def with_outcomes(enrolments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add all that follows from the two final scores: :func:`score_change` and :func:`target_flags`."""
+    return enrolments.transform(score_change).transform(target_flags, settings)
+
+
 def enrolment_scores(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The table that other operators take as ``enrolments``: both attempts, the change and the flags."""
-    return knowledge_wide(responses).transform(score_change).transform(target_flags, settings)
+    return with_outcomes(knowledge_wide(responses), settings)
 
 
 def percentile_rank(enrolments: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from learngain.distributed.lookup import Lookup
 from learngain.distributed.ranking import top_rows
 from learngain.functions.numbers import percent_of_rows, round2, varies
 from learngain.operators.grouping import first_filled, named, per_enrolment
-from learngain.operators.scores import final_score, headline_figures, knowledge_wide, score_change, target_flags
+from learngain.operators.scores import final_score, headline_figures, knowledge_wide, with_outcomes
 from learngain.schemas import ATTEMPT
 from learngain.settings import DEFAULTS, Settings
 
@@ -88,7 +88,7 @@ def cohort_breakdown(responses: DataFrame, settings: Settings = DEFAULTS) -> Dat
         F.expr("min(source_row) AS source_row"), F.expr("max(total_score) AS total_score")
     )
     cohort = [F.coalesce(first_filled(F.col(name)), F.lit("(unknown)")).alias(name) for name in COHORT_COLUMNS]
-    enrolments = per_enrolment(stints, final_score, *cohort).transform(score_change).transform(target_flags, settings)
+    enrolments = with_outcomes(per_enrolment(stints, final_score, *cohort), settings)
     figures = ["n_enrolments", "avg_before", "avg_after", "pct_improved", "pct_target_after"]
     return (
         enrolments.cube(*COHORT_COLUMNS)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learngain.operators.grouping import named, side_by_side
 from learngain.operators.responses import classify_topic, is_agreement
+from learngain.schemas import POST, PRE
 from learngain.settings import DEFAULTS, Settings
 
 COUNTS = ("n_responses", "n_answers", "n_correct", "n_ratings", "rating_sum", "n_agree")
@@ -37,18 +37,19 @@ def question_tally(responses: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return classify_topic(counted, settings)
 
 
-def _summed_counts(counted: Column) -> dict[str, Column]:
-    return {count: F.sum(F.when(counted, F.expr(count))) for count in COUNTS}
-
-
 def roll_up(tally: DataFrame, *keys: str) -> DataFrame:
     """Add the counts up per key; without keys, into one row."""
-    return tally.groupBy(*keys).agg(*named(_summed_counts(F.lit(True))))
+    return tally.groupBy(*keys).agg(*[F.expr(f"sum({count}) AS {count}") for count in COUNTS])
 
 
 def before_and_after(tally: DataFrame, *keys: str) -> DataFrame:
     """Add the counts up per key as ``<count>_pre`` and ``<count>_post``, null for an absent timepoint."""
-    return tally.groupBy(*keys).agg(*side_by_side(_summed_counts))
+    sums = [
+        F.expr(f"sum({count}) FILTER (WHERE timepoint = '{timepoint}') AS {count}_{timepoint}")
+        for count in COUNTS
+        for timepoint in (PRE, POST)
+    ]
+    return tally.groupBy(*keys).agg(*sums)
 
 
 def poll_questions(tally: DataFrame) -> DataFrame:

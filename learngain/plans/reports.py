@@ -12,9 +12,9 @@ from learngain.distributed.concurrency import concurrently
 from learngain.operators.audits import export_tags
 from learngain.operators.catalog import question_catalog
 from learngain.operators.metrics import metrics_summary, summarise
-from learngain.operators.participants import PROFILE_TEXTS, participant_wide
+from learngain.operators.participants import PROFILE_TEXTS, enrolment_profiles, participant_wide
 from learngain.operators.responses import normalise_responses
-from learngain.operators.scores import WIDE_SUMMARY_COLUMNS, attempts_at, percentile_rank
+from learngain.operators.scores import WIDE_SUMMARY_COLUMNS, attempts_at, percentile_rank, with_outcomes
 from learngain.operators.words import top_words
 from learngain.plans.ingest import ingest_workbooks
 from learngain.schemas import ENROLMENT, POST, PRE, REQUIRED_COLUMNS, ROW_KEY
@@ -67,14 +67,14 @@ class ReportFolder:
 def write_reports(responses: DataFrame, output_folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace all seven reports, and return each one's ``n_rows`` and ``control_total`` as read back."""
     folder = ReportFolder(output_folder, settings)
-    summaries = summarise(responses, settings)
+    summaries = summarise(responses, settings, with_outcomes(enrolment_profiles(responses, settings), settings))
     enrolments = summaries.enrolments
 
     def wide_summary() -> DataFrame:
         return folder.write_player_table(percentile_rank(enrolments).select(*WIDE_SUMMARY_COLUMNS), "wide_summary")
 
     def participant_summary() -> DataFrame:
-        return folder.write_player_table(participant_wide(responses, settings), "participant_summary")
+        return folder.write_player_table(participant_wide(enrolments, settings), "participant_summary")
 
     # Each report's name, the column summed as its control total, and the step that writes it.
     reports = [

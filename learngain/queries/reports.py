@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from learngain.distributed.checkpoints import materialise, scratch_folder
 from learngain.operators.catalog import question_catalog
 from learngain.operators.metrics import metrics_summary, summarise
-from learngain.operators.participants import participant_wide
+from learngain.operators.participants import enrolment_profiles, participant_wide
 from learngain.operators.scores import knowledge_wide, wide_summary
 from learngain.operators.words import top_words
 from learngain.plans import ingest, reports
@@ -49,7 +49,7 @@ def wide_summary_report(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def participant_summary_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """Write and return each enrolment's scores, mean ratings and free-text answers side by side."""
-    summary = participant_wide(load_responses(spark, data_folder))
+    summary = participant_wide(enrolment_profiles(load_responses(spark, data_folder)))
     return _new_report_folder(spark).write_player_table(summary, "participant_summary")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from learngain.schemas import CELL_COLUMNS
+
 
 class Header(NamedTuple):
     """A workbook header and the column that its cells go to."""
@@ -156,6 +158,23 @@ class Settings:
     n_top_words: int = 20
     report_prefix: str = "RMF_"
 
+    def __post_init__(self) -> None:
+        names = {
+            "header columns": [header.column for header in self.headers],
+            "rating scale answers": [point.answer for point in self.rating_scale],
+            "keyword group ids": [group.group_id for group in self.keyword_groups],
+            "construct names": [construct.name for construct in self.constructs],
+        }
+        for what, values in names.items():
+            if len(set(values)) < len(values):
+                raise ValueError(f"The {what} must all differ.")
+        if unknown := set(names["header columns"]) - set(CELL_COLUMNS):
+            raise ValueError(f"Headers name unknown columns: {', '.join(sorted(unknown))}.")
+        if not all(name.isidentifier() for name in names["construct names"]):
+            raise ValueError("Construct names become column names, so they must be plain identifiers.")
+        if self.confidence_step <= 0 or self.pseudonym_digits <= 0:
+            raise ValueError("confidence_step and pseudonym_digits must be positive.")
+
     @property
     def confidence_groups(self) -> tuple[KeywordGroup, ...]:
         """The keyword groups that feed the confidence benchmark."""

@@ -7,6 +7,8 @@ import posixpath
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
+from functools import reduce
+from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -27,6 +29,8 @@ BLOCKS = pa.schema(
 
 _ROWS_PER_BLOCK = 4096
 _LAST_POSSIBLE_ROW = 1_048_576
+_SMALL_PART_BYTES = 2**18
+_SINGLE_LETTERS = {letter: number for number, letter in enumerate(ascii_uppercase, start=1)}
 
 Cells = list[str | None]
 
@@ -111,6 +115,10 @@ def _linked_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, s
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
+    """Parse a small part at once, which is faster, and a large one piece by piece, which needs less memory."""
+    if archive.getinfo(part).file_size <= _SMALL_PART_BYTES:
+        yield from ElementTree.fromstring(archive.read(part)).iter(tag)
+        return
     with archive.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
             if element.tag == tag:
@@ -121,35 +129,27 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 def _cells(row: Element, ns: str, shared: list[str]) -> Cells:
     """A row's cells through the last non-empty one. Gaps and error cells are ``None``."""
     filled: dict[int, str | None] = {}
-    column = 0
+    column, value_tag = 0, ns + "v"
     for cell in row.findall(ns + "c"):
-        column = _column_number(cell.get("r", "")) or column + 1
-        if (text := _cell_text(cell, ns, shared)) != "":
-            filled[column] = text
-    return [filled.get(column) for column in range(1, max(filled, default=0) + 1)]
-
-
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address[:3].rstrip("0123456789").upper():
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
-def _cell_text(cell: Element, ns: str, shared: list[str]) -> str | None:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        return "".join(_joined_runs(inline, ns) for inline in cell.findall(ns + "is"))
-    stored = cell.findtext(ns + "v")
-    if not stored:
-        return ""
-    if kind == "s":
-        return shared[int(stored)]
-    if kind == "n":
-        return _shortest_decimal(stored)
-    if kind == "b":
-        return str(stored in ("1", "true"))
-    return None if kind == "e" else stored
+        letters = cell.get("r", "").rstrip(digits)
+        column = _SINGLE_LETTERS.get(letters) or _column_number(letters) or column + 1
+        kind, text = cell.get("t", "n"), cell.findtext(value_tag)
+        if kind == "inlineStr":
+            text = "".join([_joined_runs(inline, ns) for inline in cell.findall(ns + "is")])
+        elif text and kind == "s":
+            text = shared[int(text)]
+        elif text and kind == "n":
+            text = _shortest_decimal(text)
+        elif text and kind == "b":
+            text = str(text in ("1", "true"))
+        if text:
+            filled[column] = None if kind == "e" else text
+    return list(map(filled.get, range(1, max(filled, default=0) + 1)))
+
+
+def _column_number(letters: str) -> int:
+    """Columns run from A to XFD."""
+    return reduce(lambda number, letter: number * 26 + _SINGLE_LETTERS[letter], letters.upper()[:3], 0)
 
 
 def _joined_runs(text: Element, ns: str) -> str:
@@ -160,4 +160,5 @@ def _joined_runs(text: Element, ns: str) -> str:
 def _shortest_decimal(stored: str) -> str:
     if stored.lstrip("-").isdigit():
         return str(int(stored))
-    return format(Decimal(repr(float(stored) + 0.0)), "f").removesuffix(".0")
+    shortest = repr(float(stored) + 0.0)
+    return format(Decimal(shortest), "f") if "e" in shortest else shortest.removesuffix(".0")

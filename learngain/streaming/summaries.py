@@ -16,7 +16,7 @@ from learngain.functions.numbers import percent_of_rows, round2
 from learngain.operators.grouping import per_enrolment
 from learngain.operators.ratings import assign_groups
 from learngain.operators.responses import is_agreement, normalise_responses, select_rows
-from learngain.operators.scores import final_score, knowledge_summary, score_change, target_flags
+from learngain.operators.scores import final_score, knowledge_summary, with_outcomes
 from learngain.schemas import ATTEMPT
 from learngain.settings import DEFAULTS, Settings
 from learngain.sinks.commits import KeyedTable
@@ -62,9 +62,8 @@ def live_score_change(rows: DataFrame, folder: str, settings: Settings = DEFAULT
     key = ["player", "session"]
     paired = (
         per_enrolment(normalise_responses(rows, settings), final_score)
-        .transform(score_change)
+        .transform(with_outcomes, settings)
         .where("score_change IS NOT NULL")
-        .transform(target_flags, settings)
         .select(*key, "final_score_pre", "final_score_post", "score_change", "improved_flag", "meets_target_after")
     )
     return LiveTable(paired, key, folder)
