@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learngain.distributed.checkpoints import materialise
 from learngain.distributed.lookup import Lookup
-from learngain.functions.numbers import parse_number
-from learngain.operators.responses import score_answers, tag_exports
+from learngain.functions.numbers import parse_number, varies
+from learngain.operators.grouping import per_attempt
+from learngain.operators.responses import score_answers, select_rows, tag_exports
 from learngain.operators.tally import count_responses, poll_questions
 from learngain.schemas import CELL_COLUMNS, REQUIRED_COLUMNS
 from learngain.settings import DEFAULTS, Settings
@@ -135,3 +136,43 @@ def off_scale_answers(responses: DataFrame) -> DataFrame:
             F.expr("sum(n_answers - n_correct) AS n_counted_wrong"),
         )
     )
+
+
+def answer_key_conflicts(responses: DataFrame) -> DataFrame:
+    """Answers that exports mark both right and wrong for one question, which points to a miskeyed quiz.
+
+    Poll statements have no key, and a blank or odd outcome is not a marking, so both are left out.
+    """
+    marked = responses.where("question IS NOT NULL").withColumn(
+        "is_correct", F.expr("CASE WHEN lower(outcome) IN ('correct', 'incorrect') THEN is_correct END")
+    )
+    counts = materialise(count_responses(marked, "question", "answer"))
+    disputed = counts.where("answer IS NOT NULL AND n_correct > 0 AND n_correct < n_answers")
+    return (
+        Lookup.of(poll_questions(counts))
+        .join_onto(disputed, ["question"], spread_by=["answer"], how="left_anti")
+        .selectExpr("question", "answer", "n_correct AS n_marked_right", "n_answers - n_correct AS n_marked_wrong")
+    )
+
+
+def straight_lined_polls(responses: DataFrame, min_ratings: int = 5) -> DataFrame:
+    """Per test, the attempts that gave every statement the same rating, and the mean rating without them.
+
+    Only attempts with at least ``min_ratings`` ratings are looked at.
+    """
+
+    def measures(counted: Column) -> dict[str, Column]:
+        rating = F.when(counted, F.col("likert_score"))
+        return {"n": F.count(rating), "points": F.sum(rating), "varied": varies(rating)}
+
+    return (
+        per_attempt(select_rows(responses, kind="rating"), measures)
+        .where(F.col("n") >= min_ratings)
+        .groupBy("session", "timepoint")
+        .agg(
+            F.expr("count(*) AS n_attempts"),
+            F.expr("count_if(NOT varied) AS n_straight_lined"),
+            F.expr("sum(points) / sum(n) AS avg_rating"),
+            F.expr("sum(points) FILTER (WHERE varied) / sum(n) FILTER (WHERE varied) AS avg_rating_of_others"),
+        )
+    )

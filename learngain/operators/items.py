@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learngain.distributed.checkpoints import materialise
 from learngain.distributed.lookup import Lookup
 from learngain.distributed.ranking import running_totals
 from learngain.functions.numbers import correlation, exact, rounded_percent
@@ -13,11 +14,8 @@ from learngain.operators.tally import count_responses
 from learngain.schemas import POST, PRE, ROW_KEY
 
 
-def item_discrimination(responses: DataFrame) -> DataFrame:
-    """Per question, the correlation between getting it right and doing well on the rest of the attempt.
-
-    A value near zero marks a question that tells nothing; a negative one suggests a wrong answer key.
-    """
+def _with_rest_scores(responses: DataFrame) -> DataFrame:
+    """Knowledge answers with ``item``, 1 if right, and ``rest``, the fraction right of the attempt's others."""
     attempt = ["player", "session", "timepoint"]
     named_responses = responses.where("player IS NOT NULL")
     totals = count_responses(named_responses, *attempt).where("n_answers > 1")
@@ -25,12 +23,50 @@ def item_discrimination(responses: DataFrame) -> DataFrame:
     return (
         Lookup.of(totals.select(*attempt, "n_answers", "n_correct"))
         .join_onto(answers, attempt, spread_by=ROW_KEY)
-        .selectExpr("question", "int(is_correct) AS item", "(n_correct - int(is_correct)) / (n_answers - 1) AS rest")
+        .selectExpr("*", "int(is_correct) AS item", "(n_correct - int(is_correct)) / (n_answers - 1) AS rest")
+    )
+
+
+def item_discrimination(responses: DataFrame) -> DataFrame:
+    """Per question, the correlation between getting it right and doing well on the rest of the attempt.
+
+    A value near zero marks a question that tells nothing; a negative one suggests a wrong answer key.
+    """
+    return (
+        _with_rest_scores(responses)
         .groupBy("question")
         .agg(F.expr("count(*) AS n_answers"), correlation("item", "rest").alias("discrimination"))
     )
 
 
+def question_fairness(responses: DataFrame, cohort: str = "experience", n_levels: int = 5) -> DataFrame:
+    """Whether a question is harder for one cohort than for equally able players of the other cohorts.
+
+    Players are matched by their level on the rest of the attempt. ``odds_ratio`` is the Mantel-Haenszel
+    estimate over those levels: below 1, the question works against the cohort.
+    """
+    stratum = ["question", "level"]
+    counts = materialise(
+        _with_rest_scores(responses)
+        .where(F.isnotnull(cohort))
+        .groupBy("question", F.expr(f"least(floor(rest * {n_levels}), {n_levels - 1}) AS level"), cohort)
+        .agg(F.expr("count(*) AS n"), F.expr("double(sum(item)) AS n_right"))
+    )
+    totals = counts.groupBy(*stratum).agg(F.expr("sum(n) AS n_all"), F.expr("sum(n_right) AS n_all_right"))
+    return (
+        Lookup.of(totals)
+        .join_onto(counts, stratum, spread_by=[cohort])
+        .selectExpr("*", "n_all_right - n_right AS others_right", "n_all - n - (n_all_right - n_right) AS others_wrong")
+        .groupBy("question", cohort)
+        .agg(
+            F.expr("sum(n) AS n_answers"),
+            F.try_divide(
+                F.expr("sum(n_right * others_wrong / n_all)"), F.expr("sum((n - n_right) * others_right / n_all)")
+            ).alias("odds_ratio"),
+        )
+    )
+
+
 def distractor_analysis(responses: DataFrame) -> DataFrame:
     """Each question's wrong answers from most to least chosen, with their counts before and after."""
     wrong_answers = (

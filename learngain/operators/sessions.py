@@ -59,6 +59,47 @@ def paired_gain_statistics(enrolments: DataFrame) -> DataFrame:
     )
 
 
+def normalised_gain(enrolments: DataFrame) -> DataFrame:
+    """Per session, the share of what was left to learn that was learned, so that easy and hard ones compare.
+
+    ``class_gain`` is Hake's gain of the mean percentages. ``mean_change`` averages each player's normalised
+    change (Marx and Cummings), which measures a loss against what was known and is undefined for a player
+    who stays at 0 or at 100 percent.
+    """
+    before, after = F.col("pct_correct_pre"), F.col("pct_correct_post")
+    own_change = F.try_divide(after - before, F.when(after > before, 100 - before).otherwise(before))
+    return (
+        enrolments.dropna(subset=["pct_correct_pre", "pct_correct_post"])
+        .groupBy("session")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.avg(before).alias("pct_correct_before"),
+            F.avg(after).alias("pct_correct_after"),
+            F.try_divide(F.avg(after - before), F.avg(100 - before)).alias("class_gain"),
+            F.avg(F.when(F.least(before, after) < 100, own_change)).alias("mean_change"),
+        )
+    )
+
+
+def dropout_bias(enrolments: DataFrame) -> DataFrame:
+    """Per session, how much of the reported improvement comes from who sat each test rather than from learning.
+
+    The reported figure compares everyone before with everyone after; the paired one follows the same players.
+    """
+    return (
+        enrolments.groupBy("session")
+        .agg(
+            F.expr("count(score_change) AS n_stayed"),
+            F.expr("count(final_score_pre) - count(score_change) AS n_left"),
+            F.expr("avg(final_score_pre) FILTER (WHERE score_change IS NOT NULL) AS avg_before_stayed"),
+            F.expr("avg(final_score_pre) FILTER (WHERE score_change IS NULL) AS avg_before_left"),
+            F.expr("avg(final_score_post) - avg(final_score_pre) AS reported_improvement"),
+            F.expr("avg(score_change) AS paired_improvement"),
+        )
+        .withColumn("bias", F.expr("reported_improvement - paired_improvement"))
+    )
+
+
 def session_leaderboard(enrolments: DataFrame, n_places: int = 10) -> DataFrame:
     """Each session's best scores after training and greatest gains. Ties share a place and leave a gap.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learngain.operators import audits, privacy, transitions, variants
+from learngain.operators import audits, privacy, repairs, transitions, variants
 from learngain.queries.inputs import load_dated_responses, load_export_files, load_responses, load_sheet_rows
 from learngain.sources.workbooks import decode_workbooks, sheet_headers
 
@@ -57,3 +57,18 @@ def question_variant_clusters(spark: SparkSession, data_folder: str) -> DataFram
 def pseudonym_collisions(spark: SparkSession, data_folder: str) -> DataFrame:
     """How many players would be confused under pseudonyms of several lengths."""
     return privacy.pseudonym_collisions(load_responses(spark, data_folder))
+
+
+def answer_key_conflicts(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The answers that are marked right in some exports and wrong in others."""
+    return audits.answer_key_conflicts(load_responses(spark, data_folder))
+
+
+def straight_lined_polls(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Per test, the attempts that gave every statement the same rating, and their effect on the mean."""
+    return audits.straight_lined_polls(load_responses(spark, data_folder))
+
+
+def cleaning_impact(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How the headline figures move once copied files are dropped and name variants merged."""
+    return repairs.cleaning_impact(load_sheet_rows(spark, data_folder))

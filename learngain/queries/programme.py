@@ -52,3 +52,13 @@ def learner_segments(spark: SparkSession, data_folder: str) -> DataFrame:
 def predict_target_attainment(spark: SparkSession, data_folder: str) -> DataFrame:
     """Held-out enrolments' chance of reaching the target, predicted from the quiz before training."""
     return attainment.predict_target_attainment(load_enrolments(spark, data_folder))
+
+
+def normalised_gain(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The share of what was left to learn that each session's players learned."""
+    return sessions.normalised_gain(load_enrolments(spark, data_folder))
+
+
+def dropout_bias(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How much of each session's reported improvement is due to who sat each test."""
+    return sessions.dropout_bias(load_enrolments(spark, data_folder))

@@ -42,3 +42,8 @@ def ability_difficulty_fit(spark: SparkSession, data_folder: str) -> DataFrame:
 def suggest_question_topics(spark: SparkSession, data_folder: str) -> DataFrame:
     """Suggested topics for the questions that no keyword rule catches."""
     return topics.suggest_question_topics(load_responses(spark, data_folder))
+
+
+def question_fairness(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Whether each question is harder at one level of experience than for equally able others."""
+    return items.question_fairness(load_responses(spark, data_folder))

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from learngain.cli import main
-from learngain.settings import KeywordGroup
+from learngain.settings import Construct, Header, KeywordGroup, ScalePoint, Settings
 from learngain.sources import site_settings
 from tests.support import POST_FILE, PRE_FILE, read_report
 from tests.test_worked_example import example_records
@@ -80,3 +80,17 @@ def test_settings_files_give_typed_entries_and_refuse_unknown_names(tmp_path):
 def test_an_oversized_settings_table_is_refused(spark):
     with pytest.raises(ValueError, match="rows"):
         site_settings.with_stop_words(spark.range(site_settings.MAX_RULES + 1).selectExpr("string(id) AS word"))
+
+
+@pytest.mark.parametrize(
+    "mistake",
+    [
+        {"rating_scale": (ScalePoint("yes", 1, True), ScalePoint("yes", 2, True))},
+        {"headers": (Header("Player", "nickname"),)},
+        {"constructs": (Construct("role clarity", ("role",)),)},
+        {"confidence_step": 0},
+    ],
+)
+def test_contradictory_settings_are_refused_at_once(mistake):
+    with pytest.raises(ValueError):
+        Settings(**mistake)

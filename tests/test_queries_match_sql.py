@@ -12,11 +12,13 @@ QUERIES = all_queries()
 # These take another route once a lookup is too large to broadcast or a group spans several ranges.
 SIZE_DEPENDENT = [
     "answer_time_profile",
+    "cleaning_impact",
     "distractor_analysis",
     "duplicate_exports",
     "item_discrimination",
     "off_scale_answers",
     "player_name_variants",
+    "question_fairness",
     "question_list_report",
     "question_variant_clusters",
     "refresh_attempt_summary",

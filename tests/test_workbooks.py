@@ -1,18 +1,24 @@
 """Decoding workbooks. Every file here, the damaged ones included, is made up for the test."""
 
+import html
+import io
 import re
 import sys
+import zipfile
 from dataclasses import replace
 from itertools import groupby
 from types import SimpleNamespace
 
 import pyarrow as pa
+from pandas.io.parsers.readers import STR_NA_VALUES
 
 from learngain.operators.audits import header_audit
 from learngain.queries import loading
+from learngain.queries.inputs import load_export_files
 from learngain.schemas import CELL_COLUMNS, EXPORT_FILES
 from learngain.settings import DEFAULTS, HEADERS, Header
 from learngain.sources import workbooks, xlsx
+from learngain.sources.drop_folder import discover_exports
 from tests.awkward_data import awkward_tables
 from tests.support import PRE_FILE, column, frame, rows_of
 from tests.workbooks import Raw, export, file_record, workbook, zipped
@@ -153,11 +159,52 @@ def test_header_audit(spark):
     ]
 
 
-def test_no_export_of_the_test_data_is_both_loaded_and_rejected(spark, medium_folder):
-    found, rejected, loaded = (
-        {row.source_file for row in query(spark, medium_folder).select("source_file").distinct().collect()}
-        for query in (loading.discover_exports, loading.quarantine_exports, loading.ingest_workbooks_job)
+def read_by_patterns(content):
+    """A second reader that knows no XML, only the shapes found in the test data: {(row, column): text}."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: archive.read(name).decode() for name in archive.namelist()}
+
+    def text_of(xml):
+        return html.unescape(re.sub("<[^>]*>", "", xml))
+
+    link = re.search(r'r:id="(\w+)"', parts["xl/workbook.xml"])[1]
+    target = re.search(f'Id="{link}"[^>]*Target="(?:/xl/)?([^"]*)"', parts["xl/_rels/workbook.xml.rels"])[1]
+    sheet = re.findall("(?s)^.*</worksheet>", parts[f"xl/{target}"])[0]
+    shared = [text_of(item) for item in re.findall("(?s)<si>.*?</si>", parts.get("xl/sharedStrings.xml", ""))]
+    readers = {
+        "s": lambda text: shared[int(text)],
+        "b": lambda text: str(text == "1"),
+        "e": lambda text: None,
+        "": lambda text: f"{float(text):.15g}",
+    }
+    cells = re.findall(r'(?s)<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(?:<f>.*?</f>)?(.*?)</c>', sheet)
+    return {(int(row), letters): readers.get(kind, str)(text_of(xml)) for letters, row, kind, xml in cells}
+
+
+def expected_outcome(name, content):
+    """A file's reason for rejection, and its rows."""
+    base_name = name.rsplit("/")[-1].lower()
+    if base_name.endswith(".xlsx") and not zipfile.is_zipfile(io.BytesIO(content)):
+        return "not_zip", []
+    if not (re.search("rmf[0-9][0-9]", base_name) and re.search("pre|post", base_name)):
+        return "bad_name", []
+    try:
+        cells = read_by_patterns(content)
+    except (LookupError, zipfile.BadZipFile):
+        return "unreadable", []
+    places = {text: letters for (row, letters), text in reversed(cells.items()) if row == 1}
+    values = {place: text for place, text in cells.items() if text not in STR_NA_VALUES}
+    return None, [
+        (name, row, "Correct / Incorrect" in places, *[values.get((row, places.get(text))) for text, _ in HEADERS])
+        for row in range(2, max(cells)[0] + 1)
+    ]
+
+
+def test_the_exports_of_the_test_data_decode_as_a_second_reader_says(spark, medium_folder):
+    exports = discover_exports(load_export_files(spark, medium_folder)).collect()
+    outcomes = {file.source_file: expected_outcome(file.source_file, file.file_bytes) for file in exports}
+    rejects = {name: reason for name, (reason, _) in outcomes.items() if reason}
+    assert dict(loading.quarantine_exports(spark, medium_folder).collect()) == rejects
+    assert rows_of(loading.read_workbooks(spark, medium_folder)) == sorted(
+        row for _, rows in outcomes.values() for row in rows
     )
-    assert rejected and len(loaded) > len(found) / 2
-    assert not rejected & loaded
-    assert rejected | loaded <= found
