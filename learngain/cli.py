@@ -5,18 +5,28 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from learngain.plans import ingest, reexports, reports
 from learngain.queries import all_queries
+from learngain.schemas import SHEET_ROWS
 from learngain.session import build_session
 from learngain.settings import DEFAULTS, Settings
 from learngain.sinks.files import write_csv, write_table
 from learngain.sources.drop_folder import read_drop_folder, watch_drop_folder
 from learngain.sources.site_settings import read_settings
+from learngain.sources.tables import stream_table
+from learngain.streaming import summaries
 from learngain.streaming.ingest import stream_workbooks
 
 _WRITERS = {"parquet": write_table, "csv": write_csv}
+_LIVE_SUMMARIES = {
+    "attempts": summaries.live_attempt_summary,
+    "score_changes": summaries.live_score_change,
+    "ratings": summaries.live_likert_metrics,
+    "weekly_accuracy": summaries.live_weekly_topic_accuracy,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -25,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(args)
-    except (FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
@@ -71,6 +81,15 @@ def _merge(args: Namespace) -> None:
     reexports.refresh_attempt_summary(store, summary, settings).groupBy("change").count().show()
 
 
+def _live(args: Namespace) -> None:
+    """Bring a stored summary up to date with the sheet rows that have arrived since its last run."""
+    spark, settings = _start(args)
+    rows = stream_table(spark, args.data, "sheet_rows", SHEET_ROWS)
+    summary = _LIVE_SUMMARIES[args.summary](rows, f"{args.store}/{args.summary}", settings)
+    summary.start(args.every).awaitTermination()
+    summary.read().show(truncate=60)
+
+
 def _query(args: Namespace) -> None:
     """Run a named query over a folder of Parquet tables."""
     result = all_queries()[args.name](build_session(), args.data)
@@ -121,6 +140,12 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--store", required=True, help="folder of the sheet store; created if missing")
     merge.add_argument("--originals", help="Parquet table of sheet rows to start a new store with")
 
+    live = command("live", _live, configurable)
+    live.add_argument("summary", choices=_LIVE_SUMMARIES)
+    live.add_argument("--data", required=True, help="folder in whose sheet_rows.parquet new files arrive")
+    live.add_argument("--store", required=True, help="folder of the live summaries; created if missing")
+    live.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
+
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder that holds sheet_rows.parquet and the other tables")

@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs together, so that one job's tail does not idle the cluster."""
+"""Keeping all cores of the cluster busy."""
 
 from __future__ import annotations
 
@@ -7,13 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run the steps at the same time and return their results in order.
+    """Submit independent Spark jobs at the same time and return their results in order.
 
     Every step has ended by the time a failure is raised, so none is left writing in the background.
     """
@@ -21,3 +21,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inherit_job_group(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly over many tasks, ahead of a step that costs far more than their size tells Spark."""
+    spark = rows.sparkSession
+    n_shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(n_shuffle_partitions, spark.sparkContext.defaultParallelism))

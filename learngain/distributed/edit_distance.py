@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learngain.distributed.checkpoints import materialise
+from learngain.distributed.concurrency import spread_out
 from learngain.distributed.lookup import Lookup
 from learngain.functions.text import text_id
 
 MAX_DISTANCE = 2
 
-_PARTS_PER_SEGMENT = 6
+# A text starts with this many segments, and a crowded segment is divided into that many.
+_FIRST_PARTS, _LATER_PARTS = 6, 3
 
 # By how many characters the first and the second edit can lengthen the shorter text of a pair. A text is
 # filed once for each; with (0, 0) it is an anchor, which stands for the shorter text itself.
@@ -30,14 +32,12 @@ _GROWTHS = ((0, 0), (1, -1), (-1, 1), (0, 1), (1, 0), (1, 1))
 _IS_ANCHOR = "first_growth = 0 AND second_growth = 0"
 
 
-def close_pairs(texts: DataFrame, bucket_size: int = 128) -> DataFrame:
+def close_pairs(texts: DataFrame, bucket_size: int = 32) -> DataFrame:
     """Pairs ``text_a < text_b`` from the distinct, non-null column ``text``, with their ``distance``.
 
     ``bucket_size`` only says when a bucket is subdivided; the result does not depend on it.
     """
-    # Filing multiplies the rows by over a hundred, so they are spread over all cores beforehand.
-    parallelism = texts.sparkSession.sparkContext.defaultParallelism
-    numbered = materialise(texts.repartition(parallelism).select("text", text_id("text").alias("text_id")))
+    numbered = materialise(spread_out(texts).select("text", text_id("text").alias("text_id")))
 
     def side(name: str) -> DataFrame:
         return numbered.selectExpr(f"text_id AS {name}_id", f"text AS {name}_text")
@@ -63,8 +63,9 @@ def _candidates(numbered: DataFrame, bucket_size: int) -> DataFrame:
     )
     n_segments, found = 1, []
     while True:
-        n_segments *= _PARTS_PER_SEGMENT
-        entries = materialise(_file_in_buckets(_subdivide(pending), n_segments))
+        n_parts = _LATER_PARTS if found else _FIRST_PARTS
+        n_segments *= n_parts
+        entries = materialise(_file_in_buckets(_subdivide(pending, n_parts), n_segments))
         crowded = Lookup.of(
             entries.where(F.col("anchor_length") > n_segments)
             .groupBy("bucket")
@@ -75,13 +76,13 @@ def _candidates(numbered: DataFrame, bucket_size: int) -> DataFrame:
         if crowded.table.where("has_anchor").isEmpty():
             return reduce(DataFrame.union, found).distinct()
         refiled = crowded.join_onto(entries, ["bucket"], spread_by=["text_id"]).where("has_anchor")
-        pending = refiled.join(numbered, "text_id")
+        pending = spread_out(refiled.join(numbered, "text_id"))
 
 
-def _subdivide(entries: DataFrame) -> DataFrame:
+def _subdivide(entries: DataFrame, n_parts: int) -> DataFrame:
     """Replace each pair of cut segments by all ordered pairs of their parts."""
     for cut in ("first_cut", "second_cut"):
-        parts = f"sequence({cut} * {_PARTS_PER_SEGMENT}, ({cut} + 1) * {_PARTS_PER_SEGMENT} - 1)"
+        parts = f"sequence({cut} * {n_parts}, ({cut} + 1) * {n_parts} - 1)"
         entries = entries.withColumn(cut, F.explode(F.expr(parts)))
     return entries.where("first_cut <= second_cut")
 
@@ -92,13 +93,14 @@ def _file_in_buckets(entries: DataFrame, n_segments: int) -> DataFrame:
     def start(segment: str) -> str:
         return f"int(bigint({segment}) * anchor_length DIV {n_segments})"
 
-    first_end, second_start = start("first_cut + 1"), start("second_cut")
-    before = f"substr(text, 1, {start('first_cut')})"
+    first_start, first_end = start("first_cut"), start("first_cut + 1")
+    second_start, second_end = start("second_cut"), start("second_cut + 1")
+    before = f"substr(text, 1, {first_start})"
     between = f"substr(text, {first_end} + first_growth + 1, {second_start} - {first_end})"
-    after = f"right(text, anchor_length - {start('second_cut + 1')})"
+    after = f"right(text, anchor_length - {second_end})"
     return (
         entries.withColumn("anchor_length", F.expr("length(text) - first_growth - second_growth"))
-        .where("anchor_length >= 0")
+        .where(f"anchor_length = 0 OR ({first_start} < {first_end} AND {second_start} < {second_end})")
         .selectExpr(
             f"xxhash64(anchor_length, first_cut, second_cut, {before}, {between}, {after}) AS bucket",
             "text_id",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learngain.distributed.checkpoints import materialise
+from learngain.distributed.concurrency import spread_out
 from learngain.distributed.lookup import Lookup
 
 VALUES_PER_SHARD = 4096
@@ -78,7 +79,7 @@ def _shard_totals(dealt: DataFrame, n_resamples: int, seed: int) -> DataFrame:
     siblings = shards.groupBy("session").agg(F.expr("sort_array(collect_list(struct(shard, size))) AS siblings"))
     return (
         shards.join(siblings, "session")
-        .repartition(dealt.sparkSession.sparkContext.defaultParallelism)
+        .transform(spread_out)
         .mapInArrow(resample, "session string, totals array<double>")
         .select("session", F.posexplode("totals").alias("resample", "total"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from learngain.distributed.checkpoints import cached
+from learngain.distributed.checkpoints import cached, materialise
 from learngain.distributed.concurrency import concurrently
 from learngain.distributed.lookup import Lookup
 from learngain.operators.privacy import pseudonymise
@@ -28,11 +28,11 @@ def ingest_workbooks(files: DataFrame, output_folder: str, settings: Settings =
     Raises ``FileNotFoundError`` if no file is named like an export and ``ValueError`` if none can be read.
     Earlier responses are kept in both cases.
     """
-    with cached(workbooks.decode_workbooks(require_exports(files, settings), settings)) as blocks:
-        write_table(workbooks.rejected_files(blocks), f"{output_folder}/rejects")
-        if workbooks.sheet_headers(blocks).isEmpty():
-            raise ValueError(f"None of the workbooks could be read; the reasons are in {output_folder}/rejects.")
-        return write_table(_responses_of(blocks, settings), f"{output_folder}/responses")
+    blocks = materialise(workbooks.decode_workbooks(require_exports(files, settings), settings))
+    write_table(workbooks.rejected_files(blocks), f"{output_folder}/rejects")
+    if workbooks.sheet_headers(blocks).isEmpty():
+        raise ValueError(f"None of the workbooks could be read; the reasons are in {output_folder}/rejects.")
+    return write_table(_responses_of(blocks, settings), f"{output_folder}/responses")
 
 
 def _responses_of(blocks: DataFrame, settings: Settings) -> DataFrame:
@@ -88,14 +88,14 @@ class WorkbookStore:
         if new_files is None:
             return
         commit = max(handled, default=0) + 1
-        with cached(workbooks.decode_workbooks(new_files, self._settings)) as blocks:
-            concurrently(
-                files.sparkSession,
-                lambda: self._responses.write(_responses_of(blocks, self._settings), commit),
-                lambda: self._rejects.write(workbooks.rejected_files(blocks), commit),
-            )
-            label = F.lit(commit if load_run is None else load_run)
-            self._ledger.write(workbooks.file_statuses(blocks).withColumn("load_run", label), commit)
+        blocks = materialise(workbooks.decode_workbooks(new_files, self._settings))
+        concurrently(
+            files.sparkSession,
+            lambda: self._responses.write(_responses_of(blocks, self._settings), commit),
+            lambda: self._rejects.write(workbooks.rejected_files(blocks), commit),
+        )
+        label = F.lit(commit if load_run is None else load_run)
+        self._ledger.write(workbooks.file_statuses(blocks).withColumn("load_run", label), commit)
 
     def _committed(self, table: CommitFolder) -> DataFrame:
         return table.read(self._ledger.commits()).drop("commit")

@@ -7,7 +7,8 @@ WITH redundant AS (
 ),
 without_copies AS (SELECT * FROM normalise_responses ANTI JOIN redundant USING (source_file)),
 staged AS (
-    SELECT 'as_exported' AS stage, player AS person, session, timepoint, total_score, is_correct FROM normalise_responses
+    SELECT 'as_exported' AS stage, player AS person, session, timepoint, total_score, is_correct
+    FROM normalise_responses
     UNION ALL
     SELECT 'cleaned', coalesce(name_key, player), session, timepoint, total_score, is_correct
     FROM without_copies

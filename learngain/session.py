@@ -6,10 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Fixed when the session starts. Call-site capture makes building each column ten times slower.
+# Fixed when the session starts. The last three shorten planning: a report run compiles several hundred small
+# classes, and call-site capture makes building each column ten times slower.
 _START_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

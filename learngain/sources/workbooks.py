@@ -1,7 +1,7 @@
 """Loading workbooks in parallel into sheet rows, with a verdict on every file.
 
 :func:`decode_workbooks` opens each file once and gives blocks of raw cells. Rows, headers, rejects and
-the ledger are all views of those blocks, so cache them when more than one view is needed.
+the ledger are all views of those blocks, so materialise them when more than one view is needed.
 """
 
 from __future__ import annotations

@@ -45,11 +45,14 @@ class LiveTable:
         return self.read()
 
     def _store_batch(self, changed: DataFrame, batch_id: int) -> None:
-        if self._table.last_commit() == batch_id:
+        stored = self._table.last_commit()
+        if stored is None or stored < batch_id:
+            self._table.apply(batch_id, changed)
+        elif stored == batch_id:
             # Stored just before a stop. The batch must still run, for Spark to rebuild its own state.
             changed.write.format("noop").mode("append").save()
         else:
-            self._table.apply(batch_id, changed)
+            raise ValueError(f"The table in {self._folder} is ahead of its stream; rebuild it in a new folder.")
 
 
 def live_attempt_summary(rows: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:

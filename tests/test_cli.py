@@ -55,6 +55,13 @@ def test_merge_builds_the_summary(small_folder, tmp_path, capsys):
     assert "insert" in capsys.readouterr().out
 
 
+def test_live_with_nothing_new_leaves_the_summary_as_it_is(small_folder, tmp_path, capsys):
+    for _ in range(2):
+        run("live", "score_changes", "--data", small_folder, "--store", tmp_path)
+        assert "only showing top" in capsys.readouterr().out
+    assert [path.name for path in (tmp_path / "score_changes" / "changes").iterdir()] == ["commit=0"]
+
+
 def test_a_listed_query_can_be_written_as_csv(small_folder, tmp_path, capsys):
     run("list")
     assert "target_attainment" in capsys.readouterr().out
