@@ -101,8 +101,7 @@ def _query(args: Namespace) -> None:
 
 def _list(_: Namespace) -> None:
     """List the named queries."""
-    for name, query in all_queries().items():
-        print(f"{name:32}{query.__doc__}")
+    print("\n".join(f"{name:32}{query.__doc__}" for name, query in all_queries().items()))
 
 
 def _start(args: Namespace) -> tuple[SparkSession, Settings]:

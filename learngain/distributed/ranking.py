@@ -10,14 +10,25 @@ from pyspark.sql import functions as F
 from learngain.distributed.checkpoints import materialise
 
 
-def top_rows(rows: DataFrame, n: int, order_by: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
+def number_few(rows: DataFrame, ascending: Sequence[Column | str]) -> DataFrame:
+    """Add ``position``, from 1, and ``n_listed`` to a table whose length does not depend on the data's size."""
+    entry = F.struct(F.struct(*ascending).alias("sort_key"), F.struct(*rows.columns).alias("row"))
+    return (
+        rows.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(F.size("entries").alias("n_listed"), F.posexplode("entries.row"))
+        .selectExpr("col.*", "pos + 1 AS position", "n_listed")
+    )
+
+
+def top_rows(rows: DataFrame, n: int, ascending: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows, overall or ``per`` group, numbered from 1 in a new ``position`` column.
 
     Spark applies the limit in every task before it shuffles, so at most ``n`` rows of a group leave each.
     """
-    candidates = rows if per else rows.orderBy(*order_by).limit(n)
-    position = F.row_number().over(Window.partitionBy(*per).orderBy(*order_by))
-    return candidates.withColumn("position", position).where(F.col("position") <= n)
+    if not per:
+        return number_few(rows.orderBy(*ascending).limit(n), ascending).drop("n_listed")
+    position = F.row_number().over(Window.partitionBy(*per).orderBy(*ascending))
+    return rows.withColumn("position", position).where(F.col("position") <= n)
 
 
 def running_totals(
@@ -29,11 +40,13 @@ def running_totals(
     then corrected by what the group has in other ranges. ``per`` columns must not be null, and
     ``order_by`` must tell the rows of a group apart.
     """
-    piece = ["_range", *per]
+    group = list(per) or ["_only_group"]
+    piece = ["_range", *group]
     # Range bounds come from a sample, so they are fixed by a checkpoint before being read twice.
-    ranged = materialise(rows.repartitionByRange(*per, *order_by).withColumn("_range", F.spark_partition_id()))
+    placement = {"_range": F.spark_partition_id(), "_only_group": F.lit(True)}
+    ranged = materialise(rows.repartitionByRange(*per, *order_by).withColumns(placement))
 
-    whole_group = Window.partitionBy(*per)
+    whole_group = Window.partitionBy(*group)
     earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first and the last group of a range can continue elsewhere: at most two rows per range.
     split_groups = (

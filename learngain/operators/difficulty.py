@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learngain.distributed.checkpoints import materialise
-from learngain.distributed.ranking import top_rows
+from learngain.distributed.ranking import number_few, top_rows
 from learngain.functions.numbers import percent, round2, rounded_percent
 from learngain.operators.tally import before_and_after, poll_questions, roll_up
 from learngain.settings import DEFAULTS, Settings
@@ -59,23 +59,26 @@ def lowest_questions(tally: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return lowest.select("position", "question", round2(F.col("pct_correct")).alias("pct_correct"))
 
 
-def domain_difficulty(tally: DataFrame) -> DataFrame:
-    """Topics from hardest to easiest by rounded percent correct, both timepoints pooled."""
-    # The unpartitioned window sees one row per configured topic.
+def _ranked_topics(tally: DataFrame) -> DataFrame:
     return (
         roll_up(tally, "topic")
         .where("n_answers > 0")
         .select("topic", "n_answers", rounded_percent("n_correct", "n_answers").alias("pct_correct"))
-        .select(F.row_number().over(Window.orderBy("pct_correct", "topic")).alias("position"), "*")
+        .transform(number_few, ["pct_correct", "topic"])
     )
 
 
+def domain_difficulty(tally: DataFrame) -> DataFrame:
+    """Topics from hardest to easiest by rounded percent correct, both timepoints pooled."""
+    return _ranked_topics(tally).select("position", "topic", "n_answers", "pct_correct")
+
+
 def extreme_domains(tally: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Both ends of :func:`domain_difficulty`. Each list ascends, and a topic can be on both."""
     n = settings.n_extreme_domains
     return (
-        domain_difficulty(tally)
-        .withColumn("n_skipped", F.expr(f"int(greatest(count(*) OVER () - {n}, 0))"))
+        _ranked_topics(tally)
+        .withColumn("n_skipped", F.greatest(F.col("n_listed") - n, F.lit(0)))
         .selectExpr(
             "stack(2, 'hardest', position, 'easiest', position - n_skipped) AS (kind, position)",
             "topic",

@@ -68,14 +68,14 @@ class Summaries(NamedTuple):
 class _Section(NamedTuple):
     """Figures of one table. ``names`` maps a column to its name, which ``subject`` expressions fill in.
 
-    Rows are listed by the integer expression ``rank``, then by the text expression ``rank_text``.
+    Rows are listed by the integer expression ``rank``, then by the text expressions ``rank_texts``.
     """
 
     table: DataFrame
     names: Mapping[str, str]
     subject: Sequence[str] = ()
     rank: str = "0"
-    rank_text: str = "''"
+    rank_texts: Sequence[str] = ()
 
 
 def summarise(responses: DataFrame, settings: Settings = DEFAULTS, enrolments: DataFrame | None = None) -> Summaries:
@@ -100,7 +100,7 @@ def summarise(responses: DataFrame, settings: Settings = DEFAULTS, enrolments: D
 def metrics_summary(summaries: Summaries, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per figure: ``section``, ``position``, ``metric`` and either ``value`` or ``value_text``."""
     stacked = [_stack(number, section) for number, section in enumerate(_sections(summaries, settings), start=1)]
-    position = F.row_number().over(Window.partitionBy("section").orderBy("rank", "rank_text", "pos"))
+    position = F.row_number().over(Window.partitionBy("section").orderBy("rank", "rank_texts", "pos"))
     return reduce(DataFrame.unionByName, stacked).select("section", position.alias("position"), "col.*")
 
 
@@ -116,7 +116,7 @@ def _sections(summaries: Summaries, settings: Settings) -> list[_Section]:
     return [
         _Section(headline, _SCORE_NAMES),
         _Section(headline, _TARGET_NAMES),
-        _Section(difficulty.topic_improvement(tally), _TOPIC_NAMES, ["topic"], rank_text="topic"),
+        _Section(difficulty.topic_improvement(tally), _TOPIC_NAMES, ["topic"], rank_texts=["topic"]),
         _rating_section(group_ratings, settings, closing=False),
         _Section(attainment.where(confidence_asked), _CONFIDENCE_NAMES),
         _Section(difficulty.lowest_questions(tally, settings), _LOWEST_QUESTION_NAMES, ["question"], rank="position"),
@@ -131,14 +131,17 @@ def _sections(summaries: Summaries, settings: Settings) -> list[_Section]:
             extreme_questions,
             _EXTREME_QUESTION_NAMES,
             ["initcap(kind)", "session", "timepoint"],
-            rank="row_number() OVER (ORDER BY session, timepoint, kind DESC)",
+            rank_texts=["session", "timepoint", "if(kind = 'hardest', 'first', 'second')"],
         ),
         _Section(attitudes.role_rating_improved(players), _ROLE_NAMES),
         _Section(attitudes.confidence_change(players).where(confidence_asked), _CONFIDENCE_CHANGE_NAMES),
         _Section(summaries.planned_changes.where("n_rows > 0"), _PLANNED_CHANGE_NAMES),
         _rating_section(group_ratings, settings, closing=True),
         _Section(
-            summaries.proficiency, _PROFICIENCY_NAMES, [f"'{settings.proficiency_pct:g}'", "topic"], rank_text="topic"
+            summaries.proficiency,
+            _PROFICIENCY_NAMES,
+            [f"'{settings.proficiency_pct:g}'", "topic"],
+            rank_texts=["topic"],
         ),
     ]
 
@@ -160,7 +163,9 @@ def _stack(number: int, section: _Section) -> DataFrame:
         )
         for column, name in section.names.items()
     ]
-    ranked = section.table.selectExpr(
-        "*", f"{number} AS section", f"int({section.rank}) AS rank", f"{section.rank_text} AS rank_text"
+    return section.table.select(
+        F.expr(f"{number} AS section"),
+        F.expr(f"int({section.rank}) AS rank"),
+        F.expr(f"CAST(array({', '.join(section.rank_texts)}) AS ARRAY<STRING>) AS rank_texts"),
+        F.posexplode(F.array(*figures)),
     )
-    return ranked.select("section", "rank", "rank_text", F.posexplode(F.array(*figures)))

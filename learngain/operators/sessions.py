@@ -111,7 +111,7 @@ def session_leaderboard(enrolments: DataFrame, n_places: int = 10) -> DataFrame:
             "session", "player", "stack(2, 'score', final_score_post, 'gain', score_change) AS (board, points)"
         ).where("points IS NOT NULL")
     )
-    best_points = top_rows(entries.groupBy(*board, "points").count(), n_places, [F.desc("points")], per=board)
+    best_points = top_rows(entries.groupBy(*board, "points").count(), n_places, [F.negative("points")], per=board)
     n_ahead = F.sum("count").over(Window.partitionBy(*board).orderBy("position")) - F.col("count")
     places = best_points.select(*board, "points", (n_ahead + 1).alias("place")).where(F.col("place") <= n_places)
     placed = Lookup.of(places).join_onto(entries, [*board, "points"], spread_by=["player"])

@@ -35,7 +35,7 @@ def top_words(
 ) -> DataFrame:
     """The most frequent words of a text column, overall or ``per`` group; ties go by word."""
     counts = word_counts(rows, settings, text, per)
-    ranked = top_rows(counts, settings.n_top_words, [F.desc("count"), "word"], per)
+    ranked = top_rows(counts, settings.n_top_words, [F.negative("count"), "word"], per)
     return ranked.select(*per, "position", "word", "count")
 
 
@@ -55,5 +55,5 @@ def distinctive_session_words(responses: DataFrame, settings: Settings = DEFAULT
         .where("n_using < n_sessions")
         .withColumn("weight", F.expr("round(count * ln(n_sessions / n_using), 6)"))
     )
-    ranked = top_rows(weighted, n, [F.desc("weight"), "word"], per=["session"])
+    ranked = top_rows(weighted, n, [F.negative("weight"), "word"], per=["session"])
     return ranked.select("session", "position", "word", "count", "weight")

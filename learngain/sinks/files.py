@@ -25,13 +25,14 @@ def write_csv(table: DataFrame, path: str, headers: Mapping[str, str] | None = N
     Null is an empty field and empty text is a pair of quotes. Nothing is trimmed.
     """
     dialect = {"header": True, "escape": '"', "lineSep": "\n"}
-    table.withColumnsRenamed(dict(headers or {})).write.options(**dialect).csv(
+    headed = table.withColumnsRenamed(dict(headers or {}))
+    headed.write.options(**dialect).csv(
         path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     # An empty field is null whatever this option says; by default, empty text in quotes would be too.
     never_written = uuid.uuid4().hex
-    reader = table.sparkSession.read.schema(table.schema).options(**dialect)
-    return reader.csv(path, multiLine=True, nullValue=never_written)
+    reader = table.sparkSession.read.schema(headed.schema).options(**dialect)
+    return reader.csv(path, multiLine=True, nullValue=never_written).toDF(*table.columns)
 
 
 def write_question_list(catalog: DataFrame, path: str) -> DataFrame:
