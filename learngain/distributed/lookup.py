@@ -13,7 +13,8 @@ from learngain.distributed.checkpoints import materialise, scratch_folder
 from learngain.distributed.filesystem import size_in_bytes
 
 SHARD = "_shard"
-ROWS_PER_SHARD = 200_000
+ROWS_PER_SHARD = 10_000
+_MAX_SHARDS_PER_KEY = 100_000
 
 # Keys beyond the busiest this many are joined unsalted. None of them holds even 1/200,000 of the rows.
 _MAX_SALTED_KEYS = 200_000
@@ -68,7 +69,7 @@ class KeyShards:
         self._key_hash = F.xxhash64(*on)
         self._busy_keys = materialise(
             rows.groupBy(self._key_hash.alias("_key_hash"))
-            .agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_n_shards"))
+            .agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SHARD}), {_MAX_SHARDS_PER_KEY}) AS _n_shards"))
             .where("_n_shards > 1")
             .orderBy(F.desc("_n_shards"), "_key_hash")
             .limit(_MAX_SALTED_KEYS)

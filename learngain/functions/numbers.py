@@ -7,13 +7,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own cast also accepts '12d', '5f', 'NaN' and 'Infinity'.
+# Spark's own cast also accepts '12d', '5f', '0x1p3', 'NaN' and 'Infinity'.
 _DECIMAL_NUMBER = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 
 
 def parse_number(cell: Column) -> Column:
     """The finite decimal number that a text cell spells."""
-    value = F.when(cell.rlike(_DECIMAL_NUMBER), cell.try_cast("double"))
+    # Nothing that the cast wrongly accepts starts with 1 to 9 and ends in a digit, so most cells skip the regex.
+    is_ordinary = (cell >= "1") & (cell < ":") & F.right(cell, F.lit(1)).between("0", "9")
+    value = F.when(is_ordinary | cell.rlike(_DECIMAL_NUMBER), cell.try_cast("double"))
     # The remainder keeps a finite value as it is and turns an overflow into NaN, parsing only once.
     return F.nanvl(value % math.inf, F.lit(None))
 

@@ -40,6 +40,14 @@ CELL_COLUMNS = (
 REQUIRED_COLUMNS = ("player", "question", "total_score", "answer_time_sec")
 FREE_TEXT_COLUMNS = ("open_text", "intended_application", "planned_change")
 
+# RFC 4180 as Spark options. By default Spark escapes with backslashes, trims fields, and drops a NUL beside a quote.
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def layout(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""

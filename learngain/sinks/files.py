@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learngain.schemas import CSV_DIALECT
+
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write Parquet."""
@@ -24,11 +26,9 @@ def write_csv(table: DataFrame, path: str, headers: Mapping[str, str] | None = N
 
     Null is an empty field and empty text is a pair of quotes. Nothing is trimmed.
     """
-    dialect = {"header": True, "escape": '"', "lineSep": "\n"}
+    dialect = {**CSV_DIALECT, "header": True, "lineSep": "\n"}
     headed = table.withColumnsRenamed(dict(headers or {}))
-    headed.write.options(**dialect).csv(
-        path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    headed.write.options(**dialect).csv(path, mode="overwrite")
     # An empty field is null whatever this option says; by default, empty text in quotes would be too.
     never_written = uuid.uuid4().hex
     reader = table.sparkSession.read.schema(headed.schema).options(**dialect)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from learngain.distributed.lookup import Lookup
-from learngain.schemas import CELL_COLUMNS, DECODED_ROWS, layout
+from learngain.schemas import CELL_COLUMNS, CSV_DIALECT, DECODED_ROWS, layout
 
 _FIELDS = DECODED_ROWS.names
 _TEXT_RECORDS = layout(**dict.fromkeys([*_FIELDS, "unparsed"], StringType()))
@@ -20,7 +20,7 @@ _TEXT_RECORDS = layout(**dict.fromkeys([*_FIELDS, "unparsed"], StringType()))
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every file as text, headers included, with its ``csv_file`` and ``record_order``."""
     reader = spark.read.schema(_TEXT_RECORDS).options(
-        escape='"', multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord="unparsed"
+        **CSV_DIALECT, multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord="unparsed"
     )
     # Spreadsheet programs put a byte order mark before the first header.
     names = [rf"trim(LEADING '\uFEFF' FROM {field}) <=> '{field}'" for field in _FIELDS]
@@ -57,6 +57,5 @@ def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = judged.where("reason IS NULL").select(
         "source_file", source_row.alias("source_row"), has_outcome.alias("has_outcome"), *CELL_COLUMNS
     )
-    as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    record = F.coalesce("unparsed", F.to_csv(F.struct(*_FIELDS), as_written))
+    record = F.coalesce("unparsed", F.to_csv(F.struct(*_FIELDS), CSV_DIALECT))
     return rows, judged.where("reason IS NOT NULL").select("csv_file", "reason", record.alias("record"))

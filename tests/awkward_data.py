@@ -45,7 +45,7 @@ PLAYERS = [
     *['say "hi", Bo', "back\\slash\\", "two\nlines", "carriage\rreturn", "both\r\nkinds", "cy", "dee", "eli"],
 ]
 QUIZ_QUESTIONS = [
-    *[None, "", "?", "Which RMF roles accept risk?", "which rmf roles accept risk?", "Which RMF roles acept risk"],
+    *[None, "", "\r", "Which RMF roles accept risk?", "which rmf roles accept risk?", "Which RMF roles acept risk"],
     *["Does FIPS 199 set security categorization?", "What is FIPS 199?", "What is FIPS  199 ?", "What is FIPS-199?"],
     *["Who owns the System Description?", "Read this.\n\n002: Then answer", "🦊 or ｚ?", "ｚ or 🦊?", "100% of C++ (a_b)"],
 ]

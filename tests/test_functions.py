@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+from itertools import product
 
 import numpy as np
 from hypothesis import given, settings
@@ -28,6 +29,13 @@ def test_only_plain_finite_numbers_are_parsed(spark):
     assert_maps(spark, numbers.parse_number, parsed | dict.fromkeys(refused))
 
 
+def test_every_short_spelling_is_parsed_as_the_grammar_says(spark):
+    cells = ["".join(letters) for length in range(1, 6) for letters in product("019.e-+ dxp", repeat=length)]
+    grammar = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)? *")
+    expected = [float(cell) if grammar.fullmatch(cell) and math.isfinite(float(cell)) else None for cell in cells]
+    assert evaluate(spark, numbers.parse_number, cells) == expected
+
+
 def test_a_very_long_cell_is_refused_without_backtracking(spark):
     assert evaluate(spark, numbers.parse_number, ["1" * 1_000_000 + "x"]) == [None]
 

@@ -1,6 +1,7 @@
 """The loading jobs: folders, failures, reruns and stops. All files are made up for the tests."""
 
 import csv
+import random
 from datetime import timedelta
 
 import pytest
@@ -77,6 +78,8 @@ def write_csv_file(path, records, encoding="utf-8", line_end="\n"):
 
 def test_text_in_csv_exports_is_kept_to_the_character(spark, tmp_path):
     texts = [" a ", "a,b", 'a"b', '"', '""', "a\\", '\\"', "a\rb", "a\r\nb", "\n", "007", "null", "NaN", "#x", "é🦊", ""]
+    chance = random.Random(0)
+    texts += ["".join(chance.choices("\"',\\\r\n\t #\0a", k=6)) for _ in range(20_000)]
     records = [csv_record(number, text) for number, text in enumerate(texts)]
     write_csv_file(tmp_path / "in" / "rows.csv", [DECODED_ROWS.names, *records])
     stored = ingest_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))

@@ -1,11 +1,14 @@
 """The files that the reporting job leaves behind, read without Spark."""
 
+import random
+
 import pytest
 
 from learngain.plans.reports import report_from_sheet_rows
 from learngain.queries import sql
+from learngain.sinks.files import write_csv
 from learngain.sources.tables import read_table
-from tests.support import assert_same_rows, read_report, rows_of, run_sql
+from tests.support import assert_same_rows, read_report, rows_of, run_sql, table
 
 # For each report: the statement that gives its rows, a condition on them, and the column summed.
 CONTROLS = {
@@ -93,3 +96,14 @@ def test_a_missing_required_column_is_named(spark, awkward_folder, tmp_path):
     rows = read_table(spark, awkward_folder, "sheet_rows").drop("player", "answer_time_sec", "team")
     with pytest.raises(ValueError, match="player, answer_time_sec"):
         report_from_sheet_rows(rows, str(tmp_path))
+
+
+def test_any_text_survives_a_csv_report(spark, tmp_path):
+    # Random strings, made up from every character that means something to a CSV parser.
+    chance = random.Random(0)
+    texts = [None, *["".join(chance.choices("\"',\\\r\n\t #\0aé🦊", k=chance.randint(0, 6))) for _ in range(30_000)]]
+    original = table(spark, first=texts, number=range(len(texts)), last=texts[::-1])
+    assert rows_of(write_csv(original, str(tmp_path / "report"))) == rows_of(original)
+    assert sorted(read_report(tmp_path / "report")[1]) == sorted(
+        [first or "", str(number), last or ""] for first, number, last in original.collect()
+    )
