@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -33,6 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Missing or unusable input ends it with a one-line message and status 1."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         args.run(args)
     except (AnalysisException, FileNotFoundError, ValueError) as problem:
@@ -126,7 +128,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--file-table", help="Parquet table of workbook files")
     source.add_argument("--sheet-rows", help="Parquet table of decoded sheet rows")
     source.add_argument("--csv-folder", help="folder of sheet rows as CSV")
-    source.add_argument("--store", help="response store that the load command fills")
+    source.add_argument("--store", help="response store that the load command filled under the same settings")
     report.add_argument("--output", required=True, help="folder for the reports; created if missing")
 
     load = command("load", _load, configurable)

@@ -114,9 +114,10 @@ def _file_in_buckets(entries: DataFrame, n_segments: int) -> DataFrame:
 
 
 def _bucket_mates(entries: DataFrame) -> DataFrame:
+    """Pair each bucket's anchors with its other texts. The hint keeps Spark from guessing that they are few."""
     anchors = entries.where(_IS_ANCHOR).selectExpr("bucket", "text_id AS anchor_id")
     return (
-        entries.join(anchors.hint("shuffle_hash"), "bucket")
+        entries.join(anchors.hint("merge"), "bucket")
         .where("anchor_id != text_id")
         .selectExpr("least(anchor_id, text_id) AS left_id", "greatest(anchor_id, text_id) AS right_id")
     )

@@ -90,14 +90,15 @@ def _fit(cells: DataFrame, unknowns: DataFrame) -> DataFrame:
     )
     items_fit_broadcast = start.where("is_item").count() * _BROADCAST_BYTES_PER_VALUE <= broadcast_limit(spark)
 
-    # Partitioned by learner once, so that each pass sends the abilities to the cells and not the reverse.
+    # Partitioned and sorted by learner once, so that each pass sends the abilities to the cells and not the reverse.
     shards = KeyShards(cells, ["learner"])
-    with cached(shards.spread(cells, ["item"]).repartition("learner", SHARD)) as placed:
+    place = ["learner", SHARD]
+    with cached(shards.spread(cells, ["item"]).repartition(*place).sortWithinPartitions(*place)) as placed:
 
         def visit(trial: DataFrame) -> _Point:
             abilities = shards.repeat(trial.where("NOT is_item").selectExpr("id AS learner", "value AS ability"))
             items = Lookup(trial.where("is_item").selectExpr("id AS item", "value AS difficulty"), items_fit_broadcast)
-            with_ability = placed.join(abilities.hint("shuffle_hash"), ["learner", SHARD]).drop(SHARD)
+            with_ability = placed.join(abilities.hint("merge"), place).drop(SHARD)
             return _measure(_differentiate(items.join_onto(with_ability, ["item"], spread_by=["learner"]), trial))
 
         point, step_size = visit(start), 1.0
@@ -124,7 +125,7 @@ def _differentiate(cells: DataFrame, trial: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.expr("sum(sign * excess) AS pull"), *[F.sum(name).alias(name) for name in ("information", "surprise")])
     )
-    return from_cells.join(trial.hint("shuffle_hash"), "id").selectExpr(
+    return from_cells.join(trial.hint("merge"), "id").selectExpr(
         "id",
         "is_item",
         "value",

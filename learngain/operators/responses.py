@@ -124,9 +124,9 @@ def normalise_responses(rows: DataFrame, settings: Settings = DEFAULTS, keep: Se
     return pseudonymise(responses, settings) if settings.hide_players else responses
 
 
-def match_keywords(rows: DataFrame, keywords: Iterable[str]) -> DataFrame:
-    """Keep the rows whose question contains any of the keywords, in any case."""
-    return rows.where(contains_any(F.lower("question"), keywords))
+def match_keywords(rows: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Keep the rows whose question contains any of the keywords, in any case. Without keywords, any question does."""
+    return rows.where(contains_any(F.lower("question"), keywords or [""]))
 
 
 def select_rows(

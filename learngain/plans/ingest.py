@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
@@ -21,6 +23,15 @@ from learngain.sources.drop_folder import discover_exports, require_exports
 
 LEDGER = layout(source_file=StringType(), load_run=IntegerType(), status=StringType(), n_rows=LongType())
 
+_log = logging.getLogger(__name__)
+
+
+def record_rejects(rejects: DataFrame, path: str) -> None:
+    """Replace the table of what was set aside, and log a warning with the count for each ``reason``."""
+    counts = sorted(write_table(rejects, path).groupBy("reason").count().collect())
+    if counts:
+        _log.warning("Set aside in %s: %s", path, ", ".join(f"{n} {reason}" for reason, n in counts))
+
 
 def ingest_workbooks(files: DataFrame, output_folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the tables ``responses`` and ``rejects`` from a file table, and return the responses.
@@ -29,7 +40,7 @@ def ingest_workbooks(files: DataFrame, output_folder: str, settings: Settings =
     Earlier responses are kept in both cases.
     """
     blocks = materialise(workbooks.decode_workbooks(require_exports(files, settings), settings))
-    write_table(workbooks.rejected_files(blocks), f"{output_folder}/rejects")
+    record_rejects(workbooks.rejected_files(blocks), f"{output_folder}/rejects")
     if workbooks.sheet_headers(blocks).isEmpty():
         raise ValueError(f"None of the workbooks could be read; the reasons are in {output_folder}/rejects.")
     return write_table(_responses_of(blocks, settings), f"{output_folder}/responses")
@@ -43,7 +54,7 @@ def ingest_csv(spark: SparkSession, csv_folder: str, output_folder: str, setting
     """Replace the tables ``responses`` and ``rejected_records`` from CSV exports, and return the responses."""
     with cached(read_csv_records(spark, csv_folder)) as records:
         rows, rejects = split_records(records)
-        write_table(rejects, f"{output_folder}/rejected_records")
+        record_rejects(rejects, f"{output_folder}/rejected_records")
         return write_table(normalise_responses(rows, settings), f"{output_folder}/responses")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -13,16 +14,19 @@ from learngain.operators.audits import export_tags
 from learngain.operators.catalog import question_catalog
 from learngain.operators.metrics import metrics_summary, summarise
 from learngain.operators.participants import PROFILE_TEXTS, enrolment_profiles, participant_wide
+from learngain.operators.ratings import assign_groups
 from learngain.operators.responses import normalise_responses
 from learngain.operators.scores import WIDE_SUMMARY_COLUMNS, attempts_at, percentile_rank, with_outcomes
 from learngain.operators.words import top_words
-from learngain.plans.ingest import ingest_workbooks
+from learngain.plans.ingest import ingest_workbooks, record_rejects
 from learngain.schemas import ENROLMENT, POST, PRE, REQUIRED_COLUMNS, ROW_KEY
 from learngain.settings import DEFAULTS, Settings
-from learngain.sinks.files import write_csv, write_question_list, write_table
+from learngain.sinks.files import write_csv, write_question_list
 from learngain.sources.tables import require_columns
 from learngain.sources.xlsx import BAD_NAME
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ReportFolder:
@@ -86,7 +90,8 @@ def write_reports(responses: DataFrame, output_folder: str, settings: Settings =
         ("metrics_summary", "value", lambda: folder.write_metrics(metrics_summary(summaries, settings))),
         ("top_words", "count", lambda: folder.write_top_words(top_words(responses, settings))),
     ]
-    stored = concurrently(responses.sparkSession, *[write for _, _, write in reports])
+    check_keywords = partial(_warn_of_unmatched_groups, summaries.tally, settings)
+    *stored, _ = concurrently(responses.sparkSession, *[write for _, _, write in reports], check_keywords)
     totals = [
         table.selectExpr(
             f"'{name}' AS report",
@@ -98,6 +103,14 @@ def write_reports(responses: DataFrame, output_folder: str, settings: Settings =
     return reduce(DataFrame.union, totals)
 
 
+def _warn_of_unmatched_groups(tally: DataFrame, settings: Settings) -> None:
+    """Such a group has no rows in the metric table, which usually means that a statement was reworded."""
+    (matched,) = assign_groups(tally, settings.keyword_groups).selectExpr("collect_set(group_id)").first()
+    for group in settings.keyword_groups:
+        if group.group_id not in matched:
+            _log.warning("No question matches the keyword group %s: %s", group.group_id, ", ".join(group.keywords))
+
+
 def _participant_control_column(settings: Settings) -> str:
     has_confidence = any(construct.name == "confidence" for construct in settings.constructs)
     return "confidence_post" if has_confidence else "final_score_post"
@@ -117,7 +130,7 @@ def report_from_sheet_rows(rows: DataFrame, output_folder: str, settings: Settin
     rejects = export_tags(rows, settings).where("NOT accepted").selectExpr("source_file", f"'{BAD_NAME}' AS reason")
     _, totals = concurrently(
         rows.sparkSession,
-        lambda: write_table(rejects, f"{output_folder}/rejects"),
+        lambda: record_rejects(rejects, f"{output_folder}/rejects"),
         lambda: write_reports(normalise_responses(rows, settings), output_folder, settings),
     )
     return totals

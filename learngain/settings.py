@@ -33,8 +33,8 @@ class ScalePoint(NamedTuple):
 class KeywordGroup(NamedTuple):
     """Poll statements that are reported together because they contain one of ``keywords``.
 
-    Groups marked ``confidence`` feed the confidence benchmark. Groups marked ``closing`` rate the
-    training as a whole and come at the end of the metric table.
+    A group without keywords takes every statement. Groups marked ``confidence`` feed the confidence
+    benchmark. Groups marked ``closing`` rate the training as a whole and come at the end of the metric table.
     """
 
     group_id: str

@@ -31,11 +31,13 @@ def settings_file(folder, **overrides):
     return folder / "settings.json"
 
 
-def test_report_turns_workbooks_into_pseudonymised_reports(drop, tmp_path, capsys):
+def test_report_turns_workbooks_into_pseudonymised_reports(drop, tmp_path, capsys, caplog):
     settings = settings_file(tmp_path, hide_players=True, report_prefix="site_", target_score=5000)
     run("report", "--drop-folder", drop, "--output", tmp_path / "out", "--settings", settings)
 
     assert re.search(r"wide_summary *\|4 *\|5000.0", capsys.readouterr().out)
+    unmatched = re.findall(r"keyword group (\w+)", caplog.text)
+    assert unmatched == ["practical", "usefulness", "new_learning", "recommendation"]
     metrics = dict(read_report(tmp_path / "out" / "site_metrics_summary.csv")[1])
     assert metrics["Average percentage\u2011point improvement"] == "1333.33"
     assert metrics["Percentage of participants meeting target proficiency after training"] == "50.0"

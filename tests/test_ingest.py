@@ -16,7 +16,7 @@ from tests.workbooks import export, file_record, put_files
 ANN, BOB = export([{"player": "ann"}]), export([{"player": "bob"}, {"player": "bob"}])
 
 
-def test_a_folder_tree_is_loaded_under_relative_paths_and_a_rerun_replaces_it(spark, tmp_path):
+def test_a_folder_tree_is_loaded_under_relative_paths_and_a_rerun_replaces_it(spark, tmp_path, caplog):
     drop, output = tmp_path / "prep 100% é", str(tmp_path / "new" / "output")
     nested = f"site 1/50%/é#/{POST_FILE}"
     put_files(drop, {PRE_FILE: ANN, nested: BOB, "a/rmf02 pre kahoot.xlsx": b"text", "notes.txt": b"text"})
@@ -24,6 +24,7 @@ def test_a_folder_tree_is_loaded_under_relative_paths_and_a_rerun_replaces_it(sp
         stored = ingest_workbooks(read_drop_folder(spark, f"{drop}/"), output)
     assert rows_of(stored.select("source_file", "timepoint")) == [(PRE_FILE, "pre"), (nested, "post"), (nested, "post")]
     assert rows_of(spark.read.parquet(f"{output}/rejects")) == [("a/rmf02 pre kahoot.xlsx", "not_zip")]
+    assert "1 not_zip" in caplog.text
 
 
 def test_a_run_without_usable_files_fails_and_keeps_earlier_responses(spark, tmp_path):

@@ -42,6 +42,7 @@ def test_rows_can_be_sliced_by_kind_timepoint_and_keyword(spark):
     assert column(select_rows(mixed, kind="knowledge"), "source_row") == [3]
     assert column(select_rows(mixed, kind="rating", timepoint="post"), "source_row") == [4]
     assert column(match_keywords(mixed, ["Role", "when"]), "source_row") == [2]
+    assert column(match_keywords(mixed, []), "source_row") == [2, 3]
 
 
 def test_attempts_without_questions_have_zero_counts_and_unnamed_rows_no_attempt(spark):
