@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learngain.distributed.checkpoints import materialise
+from learngain.functions.numbers import varies
 from learngain.functions.text import is_held_out
 from learngain.settings import DEFAULTS, Settings
 
-_SESSION_SLOTS = 512
+_SESSION_SLOTS = 2048
 
 # The ridge penalty weighs as much as this many enrolments, which reins in the effects of small sessions.
 _PRIOR = 5
@@ -21,21 +23,26 @@ def predict_target_attainment(enrolments: DataFrame, settings: Settings = DEFAUL
     """For the enrolments of a held-out quarter of the players: the outcome and its predicted probability.
 
     A logistic regression on the session and the attempt before training is fitted to the other players.
-    Where they all had the same outcome, the smoothed share of successes is predicted for everybody.
+    Where they all had the same outcome or the same start, their smoothed share of successes is predicted.
     """
     paired = enrolments.where("score_change IS NOT NULL").withColumnRenamed("meets_target_after", "met_target")
     examples = materialise(_with_features(paired, settings).select("player", "session", "met_target", "features"))
     training, held_out = examples.where(~is_held_out("player")), examples.where(is_held_out("player"))
 
-    n_training, n_met = training.selectExpr("count(*)", "count_if(met_target = 1)").first()
-    if 0 < n_met < n_training:
-        # Reweighted least squares needs a handful of passes where LogisticRegression's solver needs fifty.
-        regression = GeneralizedLinearRegression(family="binomial", labelCol="met_target", regParam=_PRIOR / n_training)
-        held_out = regression.fit(training).transform(held_out)
-        probability = F.col("prediction")
+    n_training, n_met, features_vary = training.select(
+        F.count("*"), F.count_if(F.col("met_target") == 1), varies(F.xxhash64("features"))
+    ).first()
+    if features_vary and 0 < n_met < n_training:
+        # Reweighted least squares needs a handful of passes where LogisticRegression's solver needs fifty,
+        # but it cannot solve for a constant feature, such as an unused session slot.
+        varying = VarianceThresholdSelector(outputCol="varying")
+        regression = GeneralizedLinearRegression(
+            family="binomial", featuresCol="varying", labelCol="met_target", regParam=_PRIOR / n_training
+        )
+        predicted = Pipeline(stages=[varying, regression]).fit(training).transform(held_out)
     else:
-        probability = F.lit((n_met + 1) / (n_training + 2))
-    return held_out.select("player", "session", "met_target", F.round(probability, 6).alias("probability"))
+        predicted = held_out.withColumn("prediction", F.lit((n_met + 1) / (n_training + 2)))
+    return predicted.select("player", "session", "met_target", F.round("prediction", 6).alias("probability"))
 
 
 def _with_features(enrolments: DataFrame, settings: Settings) -> DataFrame:

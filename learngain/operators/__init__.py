@@ -1,5 +1,7 @@
 """Analyses as functions from DataFrames to a DataFrame, which compose with ``DataFrame.transform``.
 
+Most only build a plan. Those that read an intermediate table twice, or must know its size, compute it when called.
+
 The words used throughout:
 
 response

@@ -107,12 +107,12 @@ def running_total_audit(responses: DataFrame, tolerance: float = 0.5) -> DataFra
 def duplicate_exports(rows: DataFrame) -> DataFrame:
     """Files with the same rows as another file, each with the first path of its group of copies.
 
-    Files are compared by row count and a 192-bit fingerprint that is folded together row by row, so
+    Files are compared by row count and a 128-bit fingerprint that is folded together row by row, so
     cells are never shuffled and files are never paired.
     """
     # The hash function skips nulls, so it is told separately which cells are null.
     content = ["source_row", "has_outcome", *CELL_COLUMNS, *[F.isnull(cell) for cell in CELL_COLUMNS]]
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), *content)).alias(f"hash_{seed}") for seed in range(3)]
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), *content)).alias(f"hash_{seed}") for seed in range(2)]
     files = materialise(rows.groupBy("source_file").agg(F.expr("count(*) AS n_rows"), *fingerprint))
 
     identity = files.drop("source_file").columns

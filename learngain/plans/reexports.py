@@ -31,7 +31,8 @@ class SheetStore:
 
     A merge writes the new rows first and then lists their versions. That second write switches all files
     at once, so none is ever half replaced. Rows of losing versions stay on disk, because the rest of a
-    delivery can still arrive and make it win.
+    delivery can still arrive and make it win. To be rid of them once all deliveries are complete, start a
+    new store with what :meth:`read` gives.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -44,9 +45,9 @@ class SheetStore:
         return self._versions.commits()
 
     def start_with(self, sheet_rows: DataFrame) -> None:
-        """Store the original rows, unless the store has been started already."""
+        """Store the original rows, one version of each file, unless the store has been started already."""
         if not self.commits():
-            self._commit(sheet_rows.withColumn("delivery_id", F.lit(None).cast("long")), 0)
+            self._commit(sheet_rows, 0)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Add delivered rows in any order and any portions. Rows that were seen before change nothing."""

@@ -152,6 +152,15 @@ def test_attainment_never_learns_from_held_out_outcomes(spark):
     assert rows_of(predicted) == [("hal", "01", 1, 0.25)]
 
 
+@pytest.mark.parametrize(("starts", "lowest", "highest"), [((50, 50, 50), 0.5, 0.5), ((0, 1e300, 9000), 0.5, 1)])
+def test_attainment_copes_with_identical_and_with_absurd_scores(spark, starts, lowest, highest):
+    after = {"ann": "100", "bob": "7000", "hal": "9000"}
+    rows = [{"player": player, "total_score": str(start)} for player, start in zip(after, starts, strict=True)]
+    rows += [{"player": player, "total_score": total, "source_file": POST_FILE} for player, total in after.items()]
+    (predicted,) = attainment.predict_target_attainment(enrolment_scores(responses(spark, rows))).collect()
+    assert lowest <= predicted.probability <= highest
+
+
 def test_suggested_topics_agree_with_the_rules_on_held_out_questions(spark, medium_folder):
     suggestions = topics.suggest_question_topics(load_responses(spark, medium_folder)).collect()
     held_out = [row for row in suggestions if row.rule_topic != "Other"]

@@ -49,6 +49,15 @@ def test_the_rest_of_a_losing_delivery_can_make_it_win(spark, store):
     assert column(store.read(), "player") == ["first part", "second part"]
 
 
+def test_a_store_started_from_another_keeps_only_winners_and_still_knows_their_versions(spark, store, tmp_path):
+    store.merge(delivery(spark, 2, ["new"]))
+    compacted = SheetStore(spark, str(tmp_path / "compacted"))
+    compacted.start_with(store.read())
+    assert spark.read.parquet(str(tmp_path / "compacted" / "rows")).count() == 1
+    compacted.merge(delivery(spark, 2, ["new"]).union(delivery(spark, 1, ["outdated"])))
+    assert column(compacted.read(), "player") == ["new"]
+
+
 def test_refreshing_after_each_portion_equals_one_merge_and_a_full_rebuild(spark, awkward_folder, tmp_path):
     store = SheetStore(spark, str(tmp_path / "sheets"))
     summary = attempt_summary_table(spark, str(tmp_path / "summary"))
