@@ -79,8 +79,8 @@ def _first_legacy_sheet(content: bytes) -> list[Cells]:
 
 
 def _first_sheet(archive: zipfile.ZipFile) -> list[Cells]:
-    """The rows of the leftmost worksheet, from row 1 through the last one that holds anything."""
-    (workbook,) = _linked_parts(archive, "", "officeDocument").values()
+    """The leftmost worksheet, as wide as its row 1 and down to the last row that holds anything."""
+    (workbook,) = _linked_parts(archive, "", "officeDocument").values() or ["xl/workbook.xml"]
     root = ElementTree.fromstring(archive.read(workbook))
     ns = root.tag.removesuffix("workbook")
     worksheets = _linked_parts(archive, workbook, "worksheet")
@@ -99,14 +99,15 @@ def _first_sheet(archive: zipfile.ZipFile) -> list[Cells]:
         if not 1 <= number <= _LAST_POSSIBLE_ROW:
             raise ValueError(f"Row {number} lies outside a worksheet.")
         if cells := _cells(row, ns, shared):
-            filled[number] = cells
+            filled[number] = cells[: len(filled.get(1, cells))]
     return [filled.get(number, []) for number in range(1, max(filled, default=0) + 1)]
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
     """The archive members of one kind that ``part`` links to, by link id."""
     folder, name = posixpath.split(part)
-    links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+    listing = posixpath.join(folder, "_rels", f"{name}.rels")
+    links = ElementTree.fromstring(archive.read(listing)) if listing in archive.namelist() else []
     return {
         link.get("Id"): posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
         for link in links
@@ -158,7 +159,9 @@ def _joined_runs(text: Element, ns: str) -> str:
 
 
 def _shortest_decimal(stored: str) -> str:
-    if stored.lstrip("-").isdigit():
-        return str(int(stored))
-    shortest = repr(float(stored) + 0.0)
+    """Whole numbers lose their point, and none has an exponent. What is no number stays as it is."""
+    try:
+        shortest = repr(int(stored) if stored.lstrip("-").isdigit() else float(stored) + 0.0)
+    except ValueError:
+        return stored
     return format(Decimal(shortest), "f") if "e" in shortest else shortest.removesuffix(".0")

@@ -105,9 +105,11 @@ def awkward_tables(seed=0):
 
 
 def write_tables(folder, tables):
-    """Write a data folder; tables that are not given are empty."""
+    """Write a data folder with rows in no meaningful order; tables that are not given are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        records = tables.get(name, [])
+        shuffled = random.Random(0).sample(records, len(records))
+        pq.write_table(pa.Table.from_pylist(shuffled, schema), folder / f"{name}.parquet")
     return str(folder)
 
 

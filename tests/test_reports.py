@@ -5,7 +5,7 @@ import random
 import pytest
 
 from learngain.plans.reports import report_from_sheet_rows
-from learngain.queries import sql
+from learngain.queries import loading, reports, sql
 from learngain.sinks.files import write_csv
 from learngain.sources.tables import read_table
 from tests.support import assert_same_rows, read_report, rows_of, run_sql, table
@@ -36,12 +36,20 @@ def expected(folder, name, select="*", rest=""):
     return run_sql(folder, f"SELECT {select} FROM ({sql.statement(name)}) {rest}")[1]
 
 
-def test_control_totals(totals, awkward_folder):
-    sums = [
-        expected(awkward_folder, name, f"'{report}', count(*), sum({summed})::DOUBLE", f"WHERE {condition}")[0]
+def expected_totals(folder):
+    return [
+        expected(folder, name, f"'{report}', count(*), coalesce(sum({summed}), 0)::DOUBLE", f"WHERE {condition}")[0]
         for report, (name, condition, summed) in CONTROLS.items()
     ]
-    assert_same_rows(totals, sums)
+
+
+def test_control_totals(totals, awkward_folder):
+    assert_same_rows(totals, expected_totals(awkward_folder))
+
+
+def test_reports_from_workbooks_are_those_of_their_decoded_rows(spark, medium_folder, tmp_path):
+    loading.read_workbooks(spark, medium_folder).write.parquet(str(tmp_path / "sheet_rows.parquet"))
+    assert_same_rows(reports.assessment_report_job(spark, medium_folder).collect(), expected_totals(tmp_path))
 
 
 def test_the_question_list_is_numbered_text_with_blank_lines(output, awkward_folder):

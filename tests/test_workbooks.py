@@ -56,6 +56,7 @@ def test_every_kind_of_cell_becomes_text(spark):
         (Raw("n", "<v>1E-7</v>"), "0.0000001"),
         (Raw("n", "<v>1.5E+20</v>"), "150000000000000000000"),
         (Raw("n", "<v>-0.0</v>"), "0"),
+        (Raw("n", "<v>1,250</v>"), "1,250"),
         (9_007_199_254_740_993, "9007199254740993"),
         (Raw("b", "<v>1</v>"), "True"),
         (Raw("b", "<v>0</v>"), "False"),
