@@ -8,7 +8,7 @@ players themselves finishes the job in a few passes.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from learngain.distributed.checkpoints import materialise
@@ -25,6 +25,7 @@ _UNSETTLED_SHARE = 0.005
 
 # Means are rounded to this many digits, so that the order of summation cannot tip a tie.
 _DIGITS = 12
+_ROUNDING_DISTANCE = 1e-22
 
 
 def learner_segments(responses: DataFrame, settings: Settings = DEFAULTS, n_segments: int = 4) -> DataFrame:
@@ -98,29 +99,37 @@ def _refine(points: DataFrame, centres: np.ndarray, n_segments: int) -> np.ndarr
     """Lloyd's iteration over all players. A missing segment is founded at the worst-served point."""
     previous = None
     for _ in range(_MAX_PASSES):
-        former_segment = F.lit(-1) if previous is None else _nearest(previous)["segment"]
-        segments = sorted(
-            points.select(*_AXES, former_segment.alias("former"), F.inline(F.array(_nearest(centres))))
-            .groupBy("segment")
-            .agg(
-                F.expr("count(*) AS n"),
-                F.expr("count_if(segment != former) AS n_moved"),
-                F.max(F.struct("distance", F.array(*_AXES))).alias("farthest"),
-                _mean_point(),
-            )
-            .collect()
-        )
+        segments = _describe_segments(points, centres, previous)
+        # The centres are the means of the previous segments, so few moves show those to have settled.
         if sum(row.n_moved for row in segments) <= _UNSETTLED_SHARE * sum(row.n for row in segments):
             return previous
         means = np.round([row.mean for row in segments], _DIGITS)
         distance, outlier = max(row.farthest for row in segments)
-        if len(means) < n_segments and distance > 10.0 ** (2 - 2 * _DIGITS):
+        if len(means) < n_segments and distance > _ROUNDING_DISTANCE:
             previous, centres = None, np.vstack([means, outlier])
+        elif len(means) < len(centres):
+            previous, centres = None, means
         else:
-            previous, centres = centres if len(means) == len(centres) else None, means
+            previous, centres = centres, means
     return centres
 
 
+def _describe_segments(points: DataFrame, centres: np.ndarray, previous: np.ndarray | None) -> list[Row]:
+    """For each centre that has players: their number, mean and farthest point, and how many are new to it."""
+    former_segment = F.lit(-1) if previous is None else _nearest(previous)["segment"]
+    return sorted(
+        points.select(*_AXES, former_segment.alias("former"), F.inline(F.array(_nearest(centres))))
+        .groupBy("segment")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("count_if(segment != former) AS n_moved"),
+            F.max(F.struct("distance", F.array(*_AXES))).alias("farthest"),
+            _mean_point(),
+        )
+        .collect()
+    )
+
+
 def _mean_point() -> Column:
     return F.array(*[F.avg(axis) for axis in _AXES]).alias("mean")
 

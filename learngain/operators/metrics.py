@@ -68,14 +68,14 @@ class Summaries(NamedTuple):
 class _Section(NamedTuple):
     """Figures of one table. ``names`` maps a column to its name, which ``subject`` expressions fill in.
 
-    Rows are listed by the integer expression ``rank``, then by the text expressions ``rank_texts``.
+    Rows are listed by the text expressions ``rank_texts``, then by the integer expression ``rank``.
     """
 
     table: DataFrame
     names: Mapping[str, str]
     subject: Sequence[str] = ()
-    rank: str = "0"
     rank_texts: Sequence[str] = ()
+    rank: str = "0"
 
 
 def summarise(responses: DataFrame, settings: Settings = DEFAULTS, enrolments: DataFrame | None = None) -> Summaries:
@@ -100,7 +100,7 @@ def summarise(responses: DataFrame, settings: Settings = DEFAULTS, enrolments: D
 def metrics_summary(summaries: Summaries, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per figure: ``section``, ``position``, ``metric`` and either ``value`` or ``value_text``."""
     stacked = [_stack(number, section) for number, section in enumerate(_sections(summaries, settings), start=1)]
-    position = F.row_number().over(Window.partitionBy("section").orderBy("rank", "rank_texts", "pos"))
+    position = F.row_number().over(Window.partitionBy("section").orderBy("rank_texts", "rank", "pos"))
     return reduce(DataFrame.unionByName, stacked).select("section", position.alias("position"), "col.*")
 
 
@@ -131,7 +131,8 @@ def _sections(summaries: Summaries, settings: Settings) -> list[_Section]:
             extreme_questions,
             _EXTREME_QUESTION_NAMES,
             ["initcap(kind)", "session", "timepoint"],
-            rank_texts=["session", "timepoint", "if(kind = 'hardest', 'first', 'second')"],
+            rank_texts=["session", "timepoint"],
+            rank="if(kind = 'hardest', 1, 2)",
         ),
         _Section(attitudes.role_rating_improved(players), _ROLE_NAMES),
         _Section(attitudes.confidence_change(players).where(confidence_asked), _CONFIDENCE_CHANGE_NAMES),

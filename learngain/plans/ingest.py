@@ -73,8 +73,8 @@ class WorkbookStore:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.folder = folder
         self._settings = settings
-        self._responses = CommitFolder(spark, f"{folder}/responses", RESPONSES)
-        self._rejects = CommitFolder(spark, f"{folder}/rejects", REJECTS)
+        self._responses = CommitFolder(spark, f"{folder}/loaded_responses", RESPONSES)
+        self._rejects = CommitFolder(spark, f"{folder}/rejected_files", REJECTS)
         self._ledger = CommitFolder(spark, f"{folder}/ledger", LEDGER)
 
     def responses(self) -> DataFrame:
@@ -113,9 +113,14 @@ class WorkbookStore:
 
     def _not_yet_handled(self, exports: DataFrame) -> DataFrame | None:
         """Names alone are compared with the ledger. Files older than every new one are not even opened."""
-        new = Lookup.of(exports.select("source_file", "modified_at").join(self.ledger(), "source_file", "left_anti"))
+        name = ["source_file"]
+        offered, known = Lookup.of(exports.select(*name, "modified_at")), self.ledger()
+        if offered.fits_broadcast:
+            # A stream's small batch must not shuffle the whole ledger each time.
+            known = offered.join_onto(known, name, spread_by=name, how="left_semi")
+        new = Lookup.of(offered.table.join(known, name, "left_anti"))
         (oldest,) = new.table.selectExpr("string(min(modified_at))").first()
         if oldest is None:
             return None
         recent = exports.where(F.col("modified_at") >= F.lit(oldest).cast(exports.schema["modified_at"].dataType))
-        return new.select("source_file").join_onto(recent, ["source_file"], spread_by=["source_file"], how="left_semi")
+        return new.join_onto(recent, name, spread_by=name, how="left_semi")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -68,6 +70,19 @@ class ReportFolder:
         return f"{self.path}/{self.settings.report_prefix}{name}.csv"
 
 
+class _Report(NamedTuple):
+    name: str
+    control_column: str
+    write: Callable[[], DataFrame]
+
+    def write_and_total(self) -> DataFrame:
+        return self.write().selectExpr(
+            f"'{self.name}' AS report",
+            "count(*) AS n_rows",
+            f"coalesce(sum(try_cast({self.control_column} AS DOUBLE)), 0D) AS control_total",
+        )
+
+
 def write_reports(responses: DataFrame, output_folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace all seven reports, and return each one's ``n_rows`` and ``control_total`` as read back."""
     folder = ReportFolder(output_folder, settings)
@@ -80,26 +95,20 @@ def write_reports(responses: DataFrame, output_folder: str, settings: Settings =
     def participant_summary() -> DataFrame:
         return folder.write_player_table(participant_wide(enrolments, settings), "participant_summary")
 
-    # Each report's name, the column summed as its control total, and the step that writes it.
     reports = [
-        ("question_list", "ordinal", lambda: folder.write_question_list(question_catalog(summaries.tally))),
-        ("pre_summary", "final_score", partial(folder.write_attempts, enrolments, PRE)),
-        ("post_summary", "final_score", partial(folder.write_attempts, enrolments, POST)),
-        ("wide_summary", "score_change", wide_summary),
-        ("participant_summary", _participant_control_column(settings), participant_summary),
-        ("metrics_summary", "value", lambda: folder.write_metrics(metrics_summary(summaries, settings))),
-        ("top_words", "count", lambda: folder.write_top_words(top_words(responses, settings))),
-    ]
-    check_keywords = partial(_warn_of_unmatched_groups, summaries.tally, settings)
-    *stored, _ = concurrently(responses.sparkSession, *[write for _, _, write in reports], check_keywords)
-    totals = [
-        table.selectExpr(
-            f"'{name}' AS report",
-            "count(*) AS n_rows",
-            f"coalesce(sum(try_cast({summed} AS DOUBLE)), 0D) AS control_total",
-        )
-        for (name, summed, _), table in zip(reports, stored, strict=True)
+        _Report("question_list", "ordinal", lambda: folder.write_question_list(question_catalog(summaries.tally))),
+        _Report("pre_summary", "final_score", lambda: folder.write_attempts(enrolments, PRE)),
+        _Report("post_summary", "final_score", lambda: folder.write_attempts(enrolments, POST)),
+        _Report("wide_summary", "score_change", wide_summary),
+        _Report("participant_summary", _participant_control_column(settings), participant_summary),
+        _Report("metrics_summary", "value", lambda: folder.write_metrics(metrics_summary(summaries, settings))),
+        _Report("top_words", "count", lambda: folder.write_top_words(top_words(responses, settings))),
     ]
+    *totals, _ = concurrently(
+        responses.sparkSession,
+        *[report.write_and_total for report in reports],
+        lambda: _warn_of_unmatched_groups(summaries.tally, settings),
+    )
     return reduce(DataFrame.union, totals)
 
 

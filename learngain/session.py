@@ -6,13 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Fixed when the session starts. The last three shorten planning: a report run compiles several hundred small
+# Fixed when the session starts. The last two shorten planning: a report run compiles several hundred small
 # classes, and call-site capture makes building each column ten times slower.
 _START_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -29,7 +28,7 @@ _SQL_DEFAULTS = {
 
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. SQL options set by the cluster or in ``options`` are left as they are."""
+    """Start or reuse a session. ``options`` override everything here, and the cluster's override the SQL defaults."""
     builder = SparkSession.builder.appName("learngain").config(map={**_START_OPTIONS, **(options or {})})
     spark = builder.getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
