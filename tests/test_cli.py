@@ -1,16 +1,13 @@
-"""The command line, end to end, and the settings that it reads."""
+"""The command line, end to end."""
 
-import json
 import re
 
 import pytest
 
 from learngain.cli import main
-from learngain.settings import Construct, Header, KeywordGroup, ScalePoint, Settings
-from learngain.sources import site_settings
-from tests.support import POST_FILE, PRE_FILE, read_report
-from tests.test_worked_example import example_records
+from tests.support import POST_FILE, PRE_FILE, read_report, settings_file
 from tests.workbooks import export, put_files
+from tests.worked_example import example_records
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -26,11 +23,6 @@ def drop(tmp_path):
     return tmp_path / "drop"
 
 
-def settings_file(folder, **overrides):
-    (folder / "settings.json").write_text(json.dumps(overrides))
-    return folder / "settings.json"
-
-
 def test_report_turns_workbooks_into_pseudonymised_reports(drop, tmp_path, capsys, caplog):
     settings = settings_file(tmp_path, hide_players=True, report_prefix="site_", target_score=5000)
     run("report", "--drop-folder", drop, "--output", tmp_path / "out", "--settings", settings)
@@ -76,30 +68,3 @@ def test_missing_input_ends_with_a_short_message(tmp_path, capsys, source, messa
     with pytest.raises(SystemExit, match="1"):
         run("report", source, tmp_path, "--output", tmp_path / "out")
     assert message in capsys.readouterr().err
-
-
-def test_settings_files_give_typed_entries_and_refuse_unknown_names(tmp_path):
-    group = {"group_id": "venue", "label": "the venue", "keywords": ["room"], "closing": True}
-    settings = site_settings.read_settings(settings_file(tmp_path, keyword_groups=[group]))
-    assert settings.keyword_groups == (KeywordGroup("venue", "the venue", ("room",), closing=True),)
-    with pytest.raises(ValueError, match="target_scor"):
-        site_settings.read_settings(settings_file(tmp_path, target_scor=1))
-
-
-def test_an_oversized_settings_table_is_refused(spark):
-    with pytest.raises(ValueError, match="rows"):
-        site_settings.with_stop_words(spark.range(site_settings.MAX_RULES + 1).selectExpr("string(id) AS word"))
-
-
-@pytest.mark.parametrize(
-    "mistake",
-    [
-        {"rating_scale": (ScalePoint("yes", 1, True), ScalePoint("yes", 2, True))},
-        {"headers": (Header("Player", "nickname"),)},
-        {"constructs": (Construct("role clarity", ("role",)),)},
-        {"confidence_step": 0},
-    ],
-)
-def test_contradictory_settings_are_refused_at_once(mistake):
-    with pytest.raises(ValueError):
-        Settings(**mistake)
