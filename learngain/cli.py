@@ -17,7 +17,7 @@ from learngain.settings import DEFAULTS, Settings
 from learngain.sinks.files import write_csv, write_table
 from learngain.sources.drop_folder import read_drop_folder, watch_drop_folder
 from learngain.sources.site_settings import read_settings
-from learngain.sources.tables import stream_table
+from learngain.sources.tables import stream_parquet
 from learngain.streaming import summaries
 from learngain.streaming.ingest import stream_workbooks
 
@@ -86,7 +86,7 @@ def _merge(args: Namespace) -> None:
 def _live(args: Namespace) -> None:
     """Bring a stored summary up to date with the sheet rows that have arrived since its last run."""
     spark, settings = _start(args)
-    rows = stream_table(spark, args.data, "sheet_rows", SHEET_ROWS)
+    rows = stream_parquet(spark, args.sheet_rows, SHEET_ROWS)
     summary = _LIVE_SUMMARIES[args.summary](rows, f"{args.store}/{args.summary}", settings)
     summary.start(args.every).awaitTermination()
     summary.read().show(truncate=60)
@@ -143,7 +143,7 @@ def _parser() -> ArgumentParser:
 
     live = command("live", _live, configurable)
     live.add_argument("summary", choices=_LIVE_SUMMARIES)
-    live.add_argument("--data", required=True, help="folder in whose sheet_rows.parquet new files arrive")
+    live.add_argument("--sheet-rows", required=True, help="folder in which Parquet files of sheet rows arrive")
     live.add_argument("--store", required=True, help="folder of the live summaries; created if missing")
     live.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
 

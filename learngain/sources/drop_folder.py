@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from learngain.distributed import filesystem
 from learngain.functions.file_names import base_name, is_export, workbook_extension
 from learngain.settings import DEFAULTS, Settings
+from learngain.sources.tables import ANY_FILE_AGE
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -27,9 +28,8 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
 def watch_drop_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """:func:`read_drop_folder` as a stream of the files that arrive."""
     root = _existing_root(spark, folder)
-    # A copied workbook keeps its old modification time, and must not be ignored for that.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_file_table(reader.load(root, format="binaryFile", schema=_BINARY_FILES), root)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return _as_file_table(reader.load(root, format="binaryFile", schema=_BINARY_FILES, recursiveFileLookup=True), root)
 
 
 def _existing_root(spark: SparkSession, folder: str) -> str:

@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from learngain.distributed import filesystem
+
+# A copied file can keep its old modification time, and a stream must not ignore it for that.
+ANY_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
     """Read a table as it is now."""
     return spark.read.parquet(f"{data_folder}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_folder: str, name: str, schema: StructType, files_per_batch: int = 10_000
-) -> DataFrame:
-    """Read a table as a stream that takes in each of its files once, as they arrive."""
+def stream_table(spark: SparkSession, data_folder: str, name: str, schema: StructType) -> DataFrame:
+    """Read a table as a stream."""
+    return stream_parquet(spark, f"{data_folder}/{name}.parquet", schema)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
+    """Read a Parquet file, or each file of a folder as it arrives, exactly once."""
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"The table {path} does not exist.")
     # A stream's path must be a folder or a pattern. The braces make it a pattern, which a file can match.
-    pattern = f"{data_folder}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    folder, name = posixpath.split(path.rstrip("/"))
+    pattern = posixpath.join(folder, f"{{{name}}}")
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(pattern)
 
 
 def require_columns(table: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -51,7 +51,7 @@ def test_merge_builds_the_summary(small_folder, tmp_path, capsys):
 
 def test_live_with_nothing_new_leaves_the_summary_as_it_is(small_folder, tmp_path, capsys):
     for _ in range(2):
-        run("live", "score_changes", "--data", small_folder, "--store", tmp_path)
+        run("live", "score_changes", "--sheet-rows", f"{small_folder}/sheet_rows.parquet", "--store", tmp_path)
         assert "only showing top" in capsys.readouterr().out
     assert [path.name for path in (tmp_path / "score_changes" / "changes").iterdir()] == ["commit=0"]
 

@@ -14,7 +14,7 @@ from learngain.plans.reexports import SheetStore
 from learngain.queries import loading, sql, streams
 from learngain.schemas import DELIVERED_ROWS, SHEET_ROWS
 from learngain.sources.drop_folder import watch_drop_folder
-from learngain.sources.tables import stream_table
+from learngain.sources.tables import stream_parquet
 from learngain.streaming import summaries
 from learngain.streaming.ingest import stream_reexports, stream_workbooks
 from tests.awkward_data import SCHEMAS, awkward_tables, write_tables
@@ -22,15 +22,20 @@ from tests.stops import stop_after_writing, stop_before_writing
 from tests.support import POST_FILE, PRE_FILE, assert_same_rows, rows_of, run_sql
 from tests.workbooks import export, put_files
 
+LONG_AGO = (86_400, 86_400)
+
 
 def arrivals(folder, name, n_portions=3):
-    """Shuffle an awkward table; each step of the generator lands the next portion as a file."""
+    """Shuffle an awkward table; each step of the generator lands a portion as a file, the last with an old date."""
     records = awkward_tables()[name]
     random.Random(1).shuffle(records)
     (folder / f"{name}.parquet").mkdir()
     for portion in range(n_portions):
         rows = pa.Table.from_pylist(records[portion::n_portions], SCHEMAS[name])
-        pq.write_table(rows, folder / f"{name}.parquet" / f"{portion}.parquet")
+        path = folder / f"{name}.parquet" / f"{portion}.parquet"
+        pq.write_table(rows, path)
+        if portion == n_portions - 1:
+            os.utime(path, LONG_AGO)
         yield
 
 
@@ -56,7 +61,8 @@ def run_with_a_stop(portions, start, stop):
 )
 def test_a_live_summary_survives_a_stop(spark, awkward_folder, tmp_path, build, name, stop):
     def live():
-        return build(stream_table(spark, str(tmp_path), "sheet_rows", SHEET_ROWS, 1), str(tmp_path / "live"))
+        rows = stream_parquet(spark, f"{tmp_path}/sheet_rows.parquet/", SHEET_ROWS, files_per_batch=1)
+        return build(rows, str(tmp_path / "live"))
 
     run_with_a_stop(arrivals(tmp_path, "sheet_rows"), lambda: live().start(), stop("changes"))
     assert_same_rows(live().read().collect(), run_sql(awkward_folder, sql.statement(name))[1])
@@ -66,7 +72,8 @@ def test_split_and_retried_deliveries_leave_the_newest_version(spark, tmp_path,
     store = SheetStore(spark, str(tmp_path / "sheets"))
 
     def start():
-        return stream_reexports(stream_table(spark, str(tmp_path), "reexport_rows", DELIVERED_ROWS, 1), store)
+        deliveries = stream_parquet(spark, f"{tmp_path}/reexport_rows.parquet", DELIVERED_ROWS, files_per_batch=1)
+        return stream_reexports(deliveries, store)
 
     run_with_a_stop(arrivals(tmp_path, "reexport_rows"), start, stop_after_writing("versions"))
     whole = write_tables(tmp_path_factory.mktemp("whole"), {"reexport_rows": awkward_tables()["reexport_rows"]})
@@ -83,7 +90,7 @@ def test_a_watched_folder_loads_each_workbook_once(spark, tmp_path):
         put_files(drop, {f"site 1/{PRE_FILE}": export([{"player": "ann"}]), PRE_FILE: b"not a workbook"})
         yield
         put_files(drop, {POST_FILE: export([{"player": "bob"}])})
-        os.utime(drop / POST_FILE, (86_400, 86_400))
+        os.utime(drop / POST_FILE, LONG_AGO)
         yield
 
     run_with_a_stop(
@@ -98,3 +105,8 @@ def test_streamed_and_batch_workbook_loads_agree(spark, medium_folder):
     batch = count_responses(loading.ingest_workbooks_job(spark, medium_folder), "session", "timepoint")
     streamed = streams.stream_workbook_ingest(spark, medium_folder)
     assert rows_of(streamed.drop("n_files")) == rows_of(batch.drop("rating_sum", "n_agree"))
+
+
+def test_a_mistyped_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_parquet(spark, str(tmp_path / "missing"), SHEET_ROWS)
