@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_OPTION = "spark.checkpoint.dir"
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
+_SHUFFLE_CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing_folder = threading.Lock()
+_switching_cleanup = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,9 +39,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialise(table: DataFrame) -> DataFrame:
-    """Compute a table now, once, for a plan that reads it several times."""
-    shared_folder(table.sparkSession)
-    return table.checkpoint()
+    """Compute a table now, once, for a plan that reads it several times.
+
+    The shuffle files on the way to it are released at once, since nothing is recomputed from them.
+    """
+    spark = table.sparkSession
+    shared_folder(spark)
+    # Spark reads the option when a DataFrame is created, so it is switched on for that moment only.
+    with _switching_cleanup:
+        before = spark.conf.get(_SHUFFLE_CLEANUP_OPTION)
+        spark.conf.set(_SHUFFLE_CLEANUP_OPTION, "true")
+        try:
+            self_cleaning = table.select("*")
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP_OPTION, before)
+    return self_cleaning.checkpoint()
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,31 +10,47 @@ from pyspark.sql import functions as F
 from learngain.distributed.checkpoints import materialise
 from learngain.distributed.lookup import Lookup
 
+# Groups of copies are mostly stars, which these passes collapse at once. They do little for a chain.
+_STAR_PASSES = (0, 2)
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame, spread_by: Sequence[str] = ("node",)) -> DataFrame:
     """Add to each row of ``nodes`` a ``component``: one ``node`` that stands for all it is linked with.
 
-    ``edges`` has two columns of nodes. In each pass every node merges into the neighbour that comes first
-    in a freshly hashed order. That shrinks even a long chain by a constant factor, so the number of
-    passes grows with the logarithm of the largest component.
+    ``edges`` has two columns of nodes; where one end is a hub, naming it first saves passes. In most passes
+    every node merges into the neighbour that comes first in a freshly hashed order. That shrinks even a long
+    chain by a constant factor, so the number of passes grows with the logarithm of the largest component.
+    Where many rows have the same node, ``spread_by`` names columns that tell them apart.
     """
+    edges = materialise(edges.toDF("a", "b").where("a != b"))
+    passes: list[Lookup] = []
+    while not edges.isEmpty():
+        merges = Lookup.of(_into_hubs(edges) if len(passes) in _STAR_PASSES else _into_neighbours(edges, len(passes)))
+        contracted = _follow(_follow(edges, "a", merges, ["b"]), "b", merges, ["a"])
+        edges = materialise(contracted.where("a != b").distinct())
+        passes.append(merges)
+
+    # Merges are composed from the last, smallest pass backwards, so all nodes are joined only once.
+    while len(passes) > 1:
+        later = passes.pop()
+        passes[-1] = Lookup.of(_follow(passes[-1].table, "merged", later, ["member"]))
     labelled = nodes.withColumn("component", F.col("node"))
-    edges = materialise(edges.toDF("a", "b"))
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merges = Lookup.of(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (member, neighbour)")
-            .groupBy("member")
-            .agg(F.min_by("neighbour", F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour")).alias("merged"))
-        )
-        labelled = _follow(labelled, "component", merges, spread_by="node")
-        contracted = _follow(_follow(edges, "a", merges, spread_by="b"), "b", merges, spread_by="a")
-        edges = materialise(contracted.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    return labelled
-
-
-def _follow(rows: DataFrame, column: str, merges: Lookup, spread_by: str) -> DataFrame:
+    return _follow(labelled, "component", passes[0], spread_by) if passes else labelled
+
+
+def _into_hubs(edges: DataFrame) -> DataFrame:
+    """Merge every node that some edge names second into a node named before it."""
+    ends = edges.selectExpr("stack(2, b, a, a, NULL) AS (member, hub)")
+    return ends.groupBy("member").agg(F.expr("coalesce(min(hub), member) AS merged"))
+
+
+def _into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (member, neighbour)")
+    return ends.groupBy("member").agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS merged"))
+
+
+def _follow(rows: DataFrame, column: str, merges: Lookup, spread_by: Sequence[str]) -> DataFrame:
     """Replace the nodes in ``column`` by those that they were merged into."""
-    joined = merges.select(F.col("member").alias(column), "merged").join_onto(rows, [column], [spread_by], "left")
-    return joined.withColumn(column, F.coalesce("merged", column)).select(*rows.columns)
+    successors = merges.select(F.col("member").alias(column), F.col("merged").alias("_successor"))
+    joined = successors.join_onto(rows, [column], spread_by, "left")
+    return joined.withColumn(column, F.coalesce("_successor", column)).select(*rows.columns)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """A PyArrow file system that Python tasks can be handed, and the path as it is spelled there."""
+    return FileSystem.from_uri(quote(qualified(spark, path).replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = _locate(spark, path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from learngain.distributed.checkpoints import materialise, scratch_folder
 from learngain.distributed.filesystem import size_in_bytes
 
-SHARD = "_shard"
+SHARD, N_SHARDS = "_shard", "_n_shards"
 ROWS_PER_SHARD = 10_000
 _MAX_SHARDS_PER_KEY = 100_000
 
@@ -57,37 +57,44 @@ class Lookup:
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
-        shards = KeyShards(rows, on)
-        repeated = shards.repeat(self.table).hint("merge")
-        return shards.spread(rows, spread_by).join(repeated, [*on, SHARD], how).drop(SHARD)
+        return KeyShards(rows, on).join(rows, self.table, spread_by, how)
 
 
 class KeyShards:
     """Salting for a shuffle join: each busy key of ``rows`` is cut into as many shards as its rows need."""
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, on: Sequence[str], rows_per_shard: int | None = None) -> None:
+        self._on = list(on)
         self._key_hash = F.xxhash64(*on)
+        n_shards = f"least(ceil(count(*) / {rows_per_shard or ROWS_PER_SHARD}), {_MAX_SHARDS_PER_KEY})"
         self._busy_keys = materialise(
             rows.groupBy(self._key_hash.alias("_key_hash"))
-            .agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SHARD}), {_MAX_SHARDS_PER_KEY}) AS _n_shards"))
-            .where("_n_shards > 1")
-            .orderBy(F.desc("_n_shards"), "_key_hash")
+            .agg(F.expr(n_shards).alias(N_SHARDS))
+            .where(F.col(N_SHARDS) > 1)
+            .orderBy(F.desc(N_SHARDS), "_key_hash")
             .limit(_MAX_SALTED_KEYS)
         )
         self._any_busy = not self._busy_keys.isEmpty()
 
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join a table with one row per key onto these rows, or any subset of them, shard by shard."""
+        repeated = self.repeat(lookup).hint("merge")
+        return self.spread(rows, spread_by).join(repeated, [*self._on, SHARD], how).drop(SHARD)
+
     def spread(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Put each row in one of its key's shards. Hashing, unlike chance, gives a retried task the same."""
-        return self._with_shard(rows, F.pmod(F.xxhash64(*spread_by), F.col("_n_shards")))
+        return self._with_shard(rows, F.pmod(F.xxhash64(*spread_by), F.col(N_SHARDS)))
 
     def repeat(self, lookup: DataFrame) -> DataFrame:
         """Copy each row into all of its key's shards."""
-        return self._with_shard(lookup, F.expr("explode(sequence(0L, _n_shards - 1))"))
+        return self._with_shard(lookup, F.expr(f"explode(sequence(0L, {N_SHARDS} - 1))"))
+
+    def counted(self, side: DataFrame) -> DataFrame:
+        """Add the number of shards of each row's key as the column ``N_SHARDS``."""
+        if not self._any_busy:
+            return side.withColumn(N_SHARDS, F.lit(1).cast("bigint"))
+        matched = side.join(F.broadcast(self._busy_keys), self._key_hash == F.col("_key_hash"), "left")
+        return matched.drop("_key_hash").fillna(1, [N_SHARDS])
 
     def _with_shard(self, side: DataFrame, shard: Column) -> DataFrame:
-        if self._any_busy:
-            matched = side.join(F.broadcast(self._busy_keys), self._key_hash == F.col("_key_hash"), "left")
-            sized = matched.fillna(1, ["_n_shards"])
-        else:
-            sized = side.withColumn("_n_shards", F.lit(1))
-        return sized.select(*side.columns, shard.alias(SHARD))
+        return self.counted(side).select(*side.columns, shard.alias(SHARD))
