@@ -56,6 +56,15 @@ def materialise(table: DataFrame) -> DataFrame:
     return self_cleaning.checkpoint()
 
 
+def materialise_pass(table: DataFrame) -> DataFrame:
+    """:func:`materialise` for a loop that joins a table with itself.
+
+    A checkpoint keeps Spark's size estimate, whose digits would double in every pass until planning stalls.
+    """
+    stored, spark = materialise(table)._jdf, table.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.javaRDD(), stored.schema()), spark)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a ``with`` block. Its lineage is kept, so lost parts are recomputed."""

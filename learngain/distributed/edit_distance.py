@@ -7,6 +7,7 @@ when two segments are cut out, and only texts that share a bucket are compared.
 Questions written from one template agree on most of their length and crowd some buckets. A crowded
 bucket is not compared: its two segments are subdivided and its texts filed again, until buckets are
 small or segments are single characters. This loses no pair and keeps the work close to linear.
+A bucket that is still large then holds a family of near-equal texts, and is compared block against block.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from learngain.distributed.checkpoints import materialise
 from learngain.distributed.concurrency import spread_out
 from learngain.distributed.lookup import Lookup
+from learngain.distributed.tiles import TILE, tile_groups
 from learngain.functions.text import text_id
 
 MAX_DISTANCE = 2
@@ -35,7 +37,7 @@ _IS_ANCHOR = "first_growth = 0 AND second_growth = 0"
 def close_pairs(texts: DataFrame, bucket_size: int = 32) -> DataFrame:
     """Pairs ``text_a < text_b`` from the distinct, non-null column ``text``, with their ``distance``.
 
-    ``bucket_size`` only says when a bucket is subdivided; the result does not depend on it.
+    ``bucket_size`` only says when a bucket is subdivided or cut into blocks; the result does not depend on it.
     """
     numbered = materialise(spread_out(texts).select("text", text_id("text").alias("text_id")))
 
@@ -43,7 +45,7 @@ def close_pairs(texts: DataFrame, bucket_size: int = 32) -> DataFrame:
         return numbered.selectExpr(f"text_id AS {name}_id", f"text AS {name}_text")
 
     return (
-        _candidates(numbered, bucket_size)
+        _bucket_mates(_tiled_entries(numbered, bucket_size))
         .join(side("left"), "left_id")
         .join(side("right"), "right_id")
         .select(
@@ -55,8 +57,8 @@ def close_pairs(texts: DataFrame, bucket_size: int = 32) -> DataFrame:
     )
 
 
-def _candidates(numbered: DataFrame, bucket_size: int) -> DataFrame:
-    """The distinct pairs of text ids that share an uncrowded bucket at some level of subdivision."""
+def _tiled_entries(numbered: DataFrame, bucket_size: int) -> DataFrame:
+    """Each text once in every tile that it has in a bucket which is not subdivided further."""
     growths = ", ".join(f"struct{growth}" for growth in _GROWTHS)
     pending = numbered.selectExpr(
         "*", "0 AS first_cut", "0 AS second_cut", f"inline(array({growths})) AS (first_growth, second_growth)"
@@ -72,11 +74,13 @@ def _candidates(numbered: DataFrame, bucket_size: int) -> DataFrame:
             .agg(F.count("*").alias("n_entries"), F.expr(f"any({_IS_ANCHOR}) AS has_anchor"))
             .where(F.col("n_entries") > bucket_size)
         )
-        found.append(_bucket_mates(crowded.join_onto(entries, ["bucket"], spread_by=["text_id"], how="left_anti")))
+        found.append(crowded.join_onto(entries, ["bucket"], spread_by=["text_id"], how="left_anti"))
         if crowded.table.where("has_anchor").isEmpty():
-            return reduce(DataFrame.union, found).distinct()
+            break
         refiled = crowded.join_onto(entries, ["bucket"], spread_by=["text_id"]).where("has_anchor")
         pending = spread_out(refiled.join(numbered, "text_id"))
+    filed = reduce(DataFrame.union, found).groupBy("bucket", "text_id").agg(F.expr(f"any({_IS_ANCHOR}) AS is_anchor"))
+    return tile_groups(materialise(filed), ["bucket"], ["text_id"], bucket_size)
 
 
 def _subdivide(entries: DataFrame, n_parts: int) -> DataFrame:
@@ -114,10 +118,12 @@ def _file_in_buckets(entries: DataFrame, n_segments: int) -> DataFrame:
 
 
 def _bucket_mates(entries: DataFrame) -> DataFrame:
-    """Pair each bucket's anchors with its other texts. The hint keeps Spark from guessing that they are few."""
-    anchors = entries.where(_IS_ANCHOR).selectExpr("bucket", "text_id AS anchor_id")
+    """The distinct pairs of an anchor and another text of its bucket. The hint keeps Spark from guessing at few."""
+    tile = ["bucket", *TILE]
+    anchors = entries.where("is_anchor").selectExpr(*tile, "text_id AS anchor_id", "block AS anchor_block")
     return (
-        entries.join(anchors.hint("merge"), "bucket")
-        .where("anchor_id != text_id")
+        entries.join(anchors.hint("merge"), tile)
+        .where("(block != anchor_block OR low_block = high_block) AND (NOT is_anchor OR anchor_id < text_id)")
         .selectExpr("least(anchor_id, text_id) AS left_id", "greatest(anchor_id, text_id) AS right_id")
+        .distinct()
     )

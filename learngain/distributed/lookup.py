@@ -76,10 +76,17 @@ class KeyShards:
         )
         self._any_busy = not self._busy_keys.isEmpty()
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        spread_by: Sequence[str],
+        how: str = "inner",
+        also_on: Sequence[str] = (),
+    ) -> DataFrame:
         """Join a table with one row per key onto these rows, or any subset of them, shard by shard."""
         repeated = self.repeat(lookup).hint("merge")
-        return self.spread(rows, spread_by).join(repeated, [*self._on, SHARD], how).drop(SHARD)
+        return self.spread(rows, spread_by).join(repeated, [*self._on, *also_on, SHARD], how).drop(SHARD)
 
     def spread(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Put each row in one of its key's shards. Hashing, unlike chance, gives a retried task the same."""

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learngain.distributed.checkpoints import cached, materialise
-from learngain.distributed.lookup import SHARD, KeyShards, Lookup, broadcast_limit
+from learngain.distributed.checkpoints import cached, materialise, materialise_pass
+from learngain.distributed.lookup import SHARD, KeyShards, broadcast_limit
 from learngain.functions.text import text_id
 from learngain.operators.tally import count_responses
 
@@ -89,6 +89,11 @@ def _fit(cells: DataFrame, unknowns: DataFrame) -> DataFrame:
         f"{no_history} AS turns",
     )
     items_fit_broadcast = start.where("is_item").count() * _BROADCAST_BYTES_PER_VALUE <= broadcast_limit(spark)
+    item_shards = None if items_fit_broadcast else KeyShards(cells, ["item"])
+
+    def with_difficulty(rows: DataFrame, trial: DataFrame) -> DataFrame:
+        items = trial.where("is_item").selectExpr("id AS item", "value AS difficulty")
+        return item_shards.join(rows, items, ["learner"]) if item_shards else rows.join(F.broadcast(items), "item")
 
     # Partitioned and sorted by learner once, so that each pass sends the abilities to the cells and not the reverse.
     shards = KeyShards(cells, ["learner"])
@@ -97,9 +102,8 @@ def _fit(cells: DataFrame, unknowns: DataFrame) -> DataFrame:
 
         def visit(trial: DataFrame) -> _Point:
             abilities = shards.repeat(trial.where("NOT is_item").selectExpr("id AS learner", "value AS ability"))
-            items = Lookup(trial.where("is_item").selectExpr("id AS item", "value AS difficulty"), items_fit_broadcast)
             with_ability = placed.join(abilities.hint("merge"), place).drop(SHARD)
-            return _measure(_differentiate(items.join_onto(with_ability, ["item"], spread_by=["learner"]), trial))
+            return _measure(_differentiate(with_difficulty(with_ability, trial), trial))
 
         point, step_size = visit(start), 1.0
         for _ in range(_MAX_PASSES):
@@ -149,7 +153,7 @@ def _measure(values: DataFrame) -> _Point:
             dots += np.inner(basis, basis)
         yield pa.record_batch({"loss": [loss], "largest": [largest], "dots": [dots.ravel()]})
 
-    stored = Lookup.of(values).table
+    stored = materialise_pass(values)
     vectors = stored.selectExpr("loss", "gradient", *[f"{vector} AS b{index}" for index, vector in enumerate(_BASIS)])
     parts = vectors.mapInArrow(summarise, "loss double, largest double, dots array<double>").collect()
     dot_products = sum((np.reshape(part.dots, (width, width)) for part in parts), np.zeros((width, width)))

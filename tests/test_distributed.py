@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from learngain.distributed.checkpoints import scratch_folder, shared_folder
+from learngain.distributed.checkpoints import materialise_pass, scratch_folder, shared_folder
 from learngain.distributed.components import connected_components
 from learngain.distributed.concurrency import concurrently
-from learngain.distributed.edit_distance import close_pairs
+from learngain.distributed.edit_distance import _tiled_entries, close_pairs
 from learngain.distributed.lookup import SHARD, KeyShards, Lookup
 from learngain.distributed.ranking import running_totals
+from learngain.distributed.tiles import TILE
 from tests.support import rows_of, table
 
 
@@ -80,6 +81,21 @@ def test_close_pairs_equal_a_comparison_of_all_pairs(spark, bucket_size):
     assert rows_of(close_pairs(table(spark, text=list(texts)), bucket_size)) == expected
 
 
+def test_no_join_key_holds_a_whole_family_of_near_equal_texts(spark):
+    texts = sorted(f"Room {chr(0x4E00 + number)}?" for number in range(300))
+    entries = _tiled_entries(table(spark, text=texts, text_id=range(300)), bucket_size=32)
+    assert entries.groupBy("bucket", *TILE).count().agg(F.max("count")).first()[0] < 100
+    assert rows_of(close_pairs(table(spark, text=texts))) == [(*pair, 1) for pair in combinations(texts, 2)]
+
+
+def test_size_estimates_do_not_grow_from_pass_to_pass(spark):
+    rows, estimates = spark.range(3), set()
+    for _ in range(3):
+        rows = materialise_pass(rows.join(rows, "id"))
+        estimates.add(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    assert len(estimates) == 1 and rows.count() == 3
+
+
 def test_edits_at_both_ends_of_a_long_text_are_found(spark):
     body = "".join(random.Random(0).choices("abc ", k=20_000))
     found = close_pairs(table(spark, text=[f"x{body}y", body, f"{body}zzz"])).collect()
