@@ -111,7 +111,7 @@ def _refine(points: DataFrame, centres: np.ndarray, n_segments: int) -> np.ndarr
             previous, centres = None, means
         else:
             previous, centres = centres, means
-    return centres
+    raise RuntimeError(f"The segments did not settle in {_MAX_PASSES} passes.")
 
 
 def _describe_segments(points: DataFrame, centres: np.ndarray, previous: np.ndarray | None) -> list[Row]:

@@ -1,34 +1,35 @@
-"""Recurring themes in open-text feedback, by a biterm topic model (Yan, Guo, Lan and Cheng, WWW 2013).
+"""Recurring themes in open-text feedback, by a mixture of unigrams (Nigam, McCallum, Thrun and Mitchell, 2000).
 
-Comments are too short to have topic mixtures of their own, so the model explains which words occur
-together instead. Spark reduces all comments to one co-occurrence matrix of fixed size in a single pass,
-the themes are fitted to that matrix, and a second pass weighs every comment against them.
+Comments are short, so each is taken to be about one theme. Expectation maximisation alternates between two
+tables, the comments' beliefs in each theme and the words' weights in each, joined through one row per comment and
+word. Neither is collected, so the vocabulary has no limit. Several starts run side by side and the best goes on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learngain.distributed.checkpoints import materialise
+from learngain.distributed.checkpoints import materialise, materialise_pass
+from learngain.distributed.lookup import KeyShards, Lookup
+from learngain.distributed.ranking import top_rows
 from learngain.functions.text import split_words
 from learngain.settings import DEFAULTS, Settings
 
-_RESULT = "session string, theme int, top_words string, n_comments bigint, share double"
+UNASSIGNED = "(unassigned)"
+
+_N_STARTS = 8
+_N_TRIAL_PASSES = 5
 
-_VOCABULARY_SIZE = 500
-_MIN_COMMENTS_PER_WORD = 2
-_N_STARTS = 6
-_N_ITERATIONS = 120
+# The fit has settled once a pass gains less than this share of the log-likelihood.
+_TOLERANCE = 1e-3
 
 # Keeps one stray word from ruling out a theme that the rest of a comment speaks for.
 _BACKGROUND_SHARE = 0.05
 
+# Keeps a theme that has lost all its comments from dividing by zero.
+_FLOOR = 1e-9
+
 # Pronouns and fillers. Word counts show them, but they say nothing about a comment's subject.
 _FILLER_WORDS = tuple("i me my we us our you your he she they their so too very but not are has have did out".split())
 
@@ -38,115 +39,117 @@ def feedback_themes(
 ) -> DataFrame:
     """One row per session and theme, with themes numbered from the most to the least talked about.
 
-    ``top_words`` describes the theme, ``n_comments`` counts the session's comments that are mainly about
-    it, and ``share`` is its part of all of them, adding up to 1 per session. A comment that an attempt
-    repeats on several rows counts once, and one without any recurring word not at all.
+    ``top_words`` describes the theme, ``n_comments`` counts the session's comments that are mainly about it, and
+    ``share`` is its part of all of them. Comments that share no word with any other fit no theme, and are counted in
+    a row with a null theme. So ``n_comments`` adds up to all of a session's comments and ``share`` to 1. A comment
+    that a player repeats on several rows of one file counts once.
     """
-    comments = materialise(_comments(responses, settings))
-    vocabulary = _vocabulary(comments)
-    cooccurrence = _cooccurrence(comments, vocabulary)
-    if not cooccurrence.any():
-        return responses.sparkSession.createDataFrame([], _RESULT)
-
-    joint = _fit(cooccurrence, n_themes)
-    # A telling word is both frequent in the theme and particular to it.
-    relevance = joint**2 / joint.sum(axis=1, keepdims=True)
-    most_telling = np.argsort(-relevance, axis=0, kind="stable")[:n_top_words]
-    labels = [", ".join(vocabulary[index] for index in theme) for theme in most_telling.T]
-    return (
-        _weigh_comments(comments, vocabulary, joint)
-        .select("session", "n", "main_theme", F.posexplode("beliefs").alias("theme", "belief"))
+    themes = range(n_themes)
+    comments = _comments(responses, settings)
+    beliefs = _fit(comments, themes)
+    sizes = beliefs.agg(*_each(themes, "coalesce(round(sum(n * belief_{k}), 6), 0)")).first()
+    by_size = sorted(themes, key=lambda theme: -sizes[theme])
+
+    ordered = beliefs.select("comment", F.array(*_each(by_size, "round(belief_{k}, 9)")).alias("beliefs"))
+    counted = (
+        comments.join(ordered.hint("merge"), "comment", "left")
+        .select("session", "n", "beliefs", F.posexplode_outer("beliefs").alias("theme", "belief"))
         .groupBy("session", "theme")
         .agg(
-            F.expr("sum(if(theme = main_theme, n, 0)) AS n_comments"),
-            F.expr("round(sum(n * belief) / sum(n), 6) AS share"),
+            F.expr("sum(if(theme <=> array_position(beliefs, array_max(beliefs)) - 1, n, 0)) AS n_comments"),
+            F.expr("sum(n * coalesce(belief, 1)) AS part"),
         )
-        .select("session", "theme", F.get(F.lit(labels), F.col("theme")).alias("top_words"), "n_comments", "share")
+        .withColumn("share", F.round(F.col("part") / F.sum("n_comments").over(Window.partitionBy("session")), 6))
     )
+    described = counted.join(F.broadcast(_top_words(beliefs, by_size, n_top_words)), "theme", "left")
+    top_words = F.when(F.isnull("theme"), UNASSIGNED).otherwise(F.col("top_words"))
+    return described.select("session", "theme", top_words.alias("top_words"), "n_comments", "share")
+
+
+def _each(themes: range | list[int], template: str) -> list[Column]:
+    return [F.expr(template.format(k=theme)) for theme in themes]
 
 
 def _comments(responses: DataFrame, settings: Settings) -> DataFrame:
-    """The distinct ``words`` of each text written in a session, and the number ``n`` of attempts that wrote it."""
+    """The distinct ``words`` of each text written in a session, and the number ``n`` of times that it was written."""
     ignored = F.lit([word.lower() for word in (*settings.stop_words, *_FILLER_WORDS)])
     words = F.filter(F.array_except(split_words("open_text"), ignored), lambda word: word.rlike(r"\p{L}"))
-    return (
+    return materialise(
         responses.where("open_text IS NOT NULL")
         .groupBy("session", "open_text")
-        .agg(F.count_distinct(F.struct("player", "timepoint")).alias("n"))
-        .select("session", "n", words.alias("words"))
+        .agg(F.count_distinct(F.struct("source_file", "player")).alias("n"))
+        .select("session", F.monotonically_increasing_id().alias("comment"), "n", words.alias("words"))
     )
 
 
-def _vocabulary(comments: DataFrame) -> list[str]:
-    usage = comments.select("n", F.explode("words").alias("word")).groupBy("word").agg(F.sum("n").alias("n"))
-    commonest = usage.where(F.col("n") >= _MIN_COMMENTS_PER_WORD).orderBy(F.desc("n"), "word").take(_VOCABULARY_SIZE)
-    return [row.word for row in commonest]
-
-
-def _incidence_builder(vocabulary: list[str]) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """A function for tasks that turns a batch of comments into a comment-by-word matrix of 0 and 1."""
-
-    def incidence(batch: pa.RecordBatch) -> np.ndarray:
-        columns = pc.index_in(batch["words"].flatten(), pa.array(vocabulary, pa.string()))
-        rows = pc.list_parent_indices(batch["words"]).filter(columns.is_valid())
-        matrix = np.zeros((batch.num_rows, len(vocabulary)))
-        matrix[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
-        return matrix
-
-    return incidence
-
-
-def _cooccurrence(comments: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often two words share a comment. Each word spreads one unit over its partners, however many."""
-    incidence, size = _incidence_builder(vocabulary), len(vocabulary)
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            present = incidence(batch)
-            weights = batch["n"].to_numpy() / np.maximum(present.sum(axis=1) - 1, 1)
-            total += (present.T * weights) @ present
-        np.fill_diagonal(total, 0)
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "weight": total.ravel()[cells]})
-
-    summed = comments.mapInArrow(accumulate, "cell bigint, weight double").groupBy("cell").sum("weight").toArrow()
-    matrix = np.zeros((size, size))
-    # Rounding hides the order in which partitions were added up.
-    matrix.flat[summed[0].to_numpy()] = summed[1].to_numpy().round(6)
-    return matrix
-
-
-def _fit(cooccurrence: np.ndarray, n_themes: int) -> np.ndarray:
-    """The joint probability of word and theme, by expectation maximisation from several seeded starts."""
-    observed = cooccurrence / cooccurrence.sum()
-    floor = 1e-30
-
-    def run(seed: int) -> tuple[float, np.ndarray]:
-        noise = np.random.default_rng(seed).uniform(1, 3, (len(observed), n_themes))
-        joint = observed.sum(axis=1, keepdims=True) * noise
-        for _ in range(_N_ITERATIONS):
-            word_given_theme = joint / joint.sum(axis=0)
-            expected = word_given_theme @ joint.T + floor
-            joint = joint * ((observed / expected) @ word_given_theme) + floor
-        return (observed * np.log(expected)).sum(), joint
-
-    _, best = max(map(run, range(_N_STARTS)), key=lambda outcome: outcome[0])
-    return best[:, np.argsort(-best.sum(axis=0), kind="stable")]
+def _fit(comments: DataFrame, themes: range) -> DataFrame:
+    """The ``belief_<theme>`` of every comment that has a recurring word."""
+    mentions = comments.select("comment", "n", F.explode("words").alias("word"))
+    shards = KeyShards(mentions, ["word"])
+    recurring = mentions.groupBy("word").agg(F.sum("n").alias("n_uses")).where("n_uses > 1")
+    linked = shards.join(mentions, recurring, ["comment"]).groupBy("comment", "n")
+    beliefs = materialise(
+        linked.agg(F.sort_array(F.collect_list("word")).alias("words"))
+        .withColumn("start", F.explode(F.lit(list(range(_N_STARTS)))))
+        .select("*", *_each(themes, f"double(pmod(xxhash64(start, words), {len(themes)}) = {{k}}) AS belief_{{k}}"))
+    )
+    if beliefs.isEmpty():
+        return beliefs
+
+    for _ in range(_N_TRIAL_PASSES):
+        beliefs = _improve(beliefs, themes, shards)
+    likelihood, start = _best_start(beliefs)
+    beliefs, gain = beliefs.where(F.col("start") == start), float("inf")
+    while gain > _TOLERANCE * abs(likelihood):
+        beliefs = _improve(beliefs, themes, shards)
+        gain = _best_start(beliefs)[0] - likelihood
+        likelihood += gain
+    return beliefs
+
+
+def _best_start(beliefs: DataFrame) -> tuple[float, int]:
+    """The highest mean log-likelihood and its start. Rounding hides the order in which it was summed."""
+    likelihoods = beliefs.groupBy("start").agg(F.expr("round(sum(n * log_likelihood) / sum(n), 6)")).collect()
+    return max((likelihood, start) for start, likelihood in likelihoods)
+
+
+def _word_weights(beliefs: DataFrame, themes: range | list[int]) -> DataFrame:
+    mentions = beliefs.withColumn("word", F.explode("words"))
+    return mentions.groupBy("start", "word").agg(
+        F.sum("n").alias("n_uses"), *_each(themes, "sum(n * belief_{k}) AS weight_{k}")
+    )
 
 
-def _weigh_comments(comments: DataFrame, vocabulary: list[str], joint: np.ndarray) -> DataFrame:
-    """Each comment's ``beliefs``, the posterior probabilities of the themes, and its ``main_theme``."""
-    incidence = _incidence_builder(vocabulary)
-    prior, background = joint.sum(axis=0), joint.sum(axis=1, keepdims=True)
-    evidence = np.log((1 - _BACKGROUND_SHARE) * joint / prior + _BACKGROUND_SHARE * background)
+def _improve(beliefs: DataFrame, themes: range, shards: KeyShards) -> DataFrame:
+    """One pass: weigh the words by the beliefs, then take new beliefs from the words."""
+    totals = beliefs.groupBy("start").agg(
+        F.expr("sum(n * size(words)) AS all_uses"),
+        *_each(themes, f"sum(n * size(words) * belief_{{k}}) + {_FLOOR} AS total_{{k}}"),
+        *_each(themes, f"ln(sum(n * belief_{{k}}) / sum(n) + {_FLOOR}) AS prior_{{k}}"),
+    )
+    chance = f"{1 - _BACKGROUND_SHARE}D * weight_{{k}} / total_{{k}} + {_BACKGROUND_SHARE}D * n_uses / all_uses"
+    evidence = (
+        _word_weights(beliefs, themes)
+        .join(F.broadcast(totals), "start")
+        .select("start", "word", *_each(themes, f"ln({chance}) AS evidence_{{k}}"), *_each(themes, "prior_{k}"))
+    )
+    mentions = beliefs.select("start", "comment", "n", F.explode("words").alias("word"))
+    scores = _each(themes, "score_{k}")
+    highest = F.array_max(F.array(*scores))
+    posterior = _each(themes, "exp(score_{k} - log_likelihood) AS belief_{k}")
+    return materialise_pass(
+        shards.join(mentions, evidence, ["comment"], also_on=["start"])
+        .groupBy("start", "comment", "n")
+        .agg(F.collect_list("word").alias("words"), *_each(themes, "max(prior_{k}) + sum(evidence_{k}) AS score_{k}"))
+        .withColumn("log_likelihood", highest + F.ln(sum(F.exp(score - highest) for score in scores)))
+        .select("start", "comment", "n", "words", "log_likelihood", *posterior)
+    )
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            present = incidence(batch)
-            scores = present @ evidence + np.log(prior)
-            beliefs = np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
-            weighed = {"session": batch["session"], "n": batch["n"], "main_theme": scores.argmax(axis=1)}
-            yield pa.record_batch({**weighed, "beliefs": beliefs.tolist()}).filter(present.any(axis=1))
 
-    return comments.mapInArrow(weigh, "session string, n bigint, main_theme bigint, beliefs array<double>")
+def _top_words(beliefs: DataFrame, themes: list[int], n_top_words: int) -> DataFrame:
+    """Each theme's most telling words, which are both frequent in it and particular to it."""
+    relevance = F.array(*_each(themes, "round(weight_{k} * weight_{k} / n_uses, 6)"))
+    rated = _word_weights(beliefs, themes).select("word", F.posexplode(relevance).alias("theme", "relevance"))
+    best = top_rows(rated, n_top_words, [F.negative("relevance"), "word"], per=["theme"])
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word"))).getField("word")
+    return best.groupBy("theme").agg(F.array_join(in_order, ", ").alias("top_words"))

@@ -121,10 +121,17 @@ def test_few_or_close_points_still_fill_the_segments(spark, n_right, n_segments)
         ]
     ]
     players = segments.learner_segments(responses(spark, rows)).collect()
+    assert [row[1:4] for row in sorted(players)] == [(right / 100, 0, 2 / 3) for right in n_right]
     assert {row.segment for row in players} == set(range(n_segments))
     assert len({(row.knew, row.segment) for row in players}) == n_segments
 
 
+def test_segments_that_do_not_settle_are_an_error(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.learner_segments(load_responses(spark, small_folder))
+
+
 def area_under_curve(scores, outcomes):
     return (np.sign(scores[outcomes == 1, None] - scores[outcomes == 0]).mean() + 1) / 2
 
@@ -200,7 +207,22 @@ def test_planted_themes_and_their_shares_are_recovered(spark):
     assert found == rows_of(themes.feedback_themes(given.repartition(5), n_themes=3, n_top_words=4))
 
     subject_of = {frozenset(words): subject for subject, words in planted.items()}
-    assert len(found) == 6
+    subject_of[frozenset([themes.UNASSIGNED])] = None
+    subjects["01"] += [None, None]
+    assert len(found) == 7
     for session, _, top_words, n_comments, share in found:
         expected = Counter(subjects[session])[subject_of[frozenset(top_words.split(", "))]]
         assert (n_comments, share) == (expected, pytest.approx(expected / len(subjects[session]), abs=0.01))
+
+
+def test_a_small_foreign_session_survives_among_thousands_of_commoner_words(spark):
+    common = [" ".join(f"word{10 * number + place}" for place in range(10)) for number in range(600)]
+    rows = [{"source_file": f"{room}/rmf01_post", "open_text": text} for text in common for room in "abc"]
+    french = ["salle froide", "salle bruyante", "rythme lent", "rythme rapide", "merci"]
+    rows += [{"source_file": "rmf02_post", "open_text": text} for text in french]
+    found = themes.feedback_themes(responses(spark, rows)).collect()
+    for session, n_comments, n_unassigned in (("01", 1800, 0), ("02", 5, 1)):
+        own = [row for row in found if row.session == session]
+        assert sum(row.n_comments for row in own) == n_comments
+        assert sum(row.n_comments for row in own if row.theme is None) == n_unassigned
+        assert sum(row.share for row in own) == pytest.approx(1, abs=1e-5)
