@@ -18,7 +18,7 @@ def player_ratings(responses: DataFrame, settings: Settings = DEFAULTS) -> DataF
     Side by side it holds the mean ``confidence`` rating, the mean ``role`` rating and ``role_counts``:
     how often each point of the scale, lowest first, was given to a role statement.
     """
-    confidence_keywords = [keyword for group in settings.confidence_groups for keyword in group.keywords]
+    confidence_keywords = [keyword for group in settings.confidence_groups for keyword in group.search_terms]
     scores = sorted({point.score for point in settings.rating_scale})
     lowered, rating = F.col("lowered_question"), F.col("likert_score")
 
@@ -30,15 +30,16 @@ def player_ratings(responses: DataFrame, settings: Settings = DEFAULTS) -> DataF
             "role_counts": F.array(*[F.count_if(role == score) for score in scores]).cast("array<bigint>"),
         }
 
+    relevant = F.struct(
+        F.when(contains_any(lowered, confidence_keywords), rating).alias("confidence_rating"),
+        F.when(contains_any(lowered, settings.role_keywords), rating).alias("role_rating"),
+    )
+    # The generator keeps the filter from searching for the keywords a second time.
     return (
         select_rows(responses, kind="rating")
         .transform(lower_question)
-        .select(
-            "player",
-            "timepoint",
-            F.when(contains_any(lowered, confidence_keywords), rating).alias("confidence_rating"),
-            F.when(contains_any(lowered, settings.role_keywords), rating).alias("role_rating"),
-        )
+        .select("player", "timepoint", F.inline(F.array(relevant)))
+        .where("confidence_rating IS NOT NULL OR role_rating IS NOT NULL")
         .groupBy("player")
         .agg(*side_by_side(measures))
     )

@@ -24,6 +24,9 @@ _QUANTILE_ACCURACY = 10_000
 _SEARCH_DEPTH = 8
 _N_CUTS = 2**_SEARCH_DEPTH - 1
 
+# The tasks' word sketches are merged in this many groups first, so that no one task has to merge them all.
+_SKETCH_BRANCHES = 512
+
 
 def approx_participant_counts(responses: DataFrame) -> DataFrame:
     """Distinct players by session and export month, with 'all' for the subtotals.
@@ -109,7 +112,12 @@ def approx_frequent_words(
     n_tracked = max(math.ceil(10 / max_error), n_candidates)
     return (
         explode_words(responses, "open_text", settings)
-        .selectExpr("count(*) AS n_words", f"approx_top_k(word, {n_candidates}, {n_tracked}) AS candidates")
+        .withColumn("branch", F.spark_partition_id() % _SKETCH_BRANCHES)
+        .groupBy("branch")
+        .agg(F.expr("count(*) AS n_words"), F.expr(f"approx_top_k_accumulate(word, {n_tracked}) AS sketch"))
+        .groupBy(F.lit(True))
+        .agg(F.expr("sum(n_words) AS n_words"), F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"))
+        .selectExpr("n_words", f"approx_top_k_estimate(sketch, {n_candidates}) AS candidates")
         .select("n_words", F.inline("candidates"))
         .where(F.col("count") >= F.col("n_words") * admitted_share)
         .selectExpr("item AS word", "count AS est_count")

@@ -19,7 +19,7 @@ RATING_FIGURES = ("avg_before", "avg_after", "pct_increase", "pct_agree_before",
 
 def _matching_groups(groups: Iterable[KeywordGroup]) -> Column:
     lowered = F.col("lowered_question")
-    candidates = [F.when(contains_any(lowered, group.keywords or [""]), group.group_id) for group in groups]
+    candidates = [F.when(contains_any(lowered, group.search_terms), group.group_id) for group in groups]
     return F.array_compact(F.array(*candidates).cast("array<string>"))
 
 

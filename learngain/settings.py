@@ -43,6 +43,11 @@ class KeywordGroup(NamedTuple):
     confidence: bool = False
     closing: bool = False
 
+    @property
+    def search_terms(self) -> tuple[str, ...]:
+        """The keywords, or else the empty text, which every statement contains."""
+        return self.keywords or ("",)
+
 
 class Construct(NamedTuple):
     """A column of the participant summary: the mean rating of statements with one of ``keywords``."""
@@ -130,7 +135,8 @@ class Settings:
 
     Keywords match as literal substrings, whatever their case. ``session_pattern`` is a regular
     expression over the lower-cased file name whose first group is the session. With ``hide_players``,
-    names become pseudonyms as responses are built, so no response table or report holds them.
+    names become pseudonyms as responses are built, so no response table or report holds them. With
+    ``sort_across_files``, player reports are in order from their first part file to their last, for one more shuffle.
     """
 
     file_token: str = "kahoot"
@@ -157,6 +163,7 @@ class Settings:
     n_extreme_domains: int = 3
     n_top_words: int = 20
     report_prefix: str = "RMF_"
+    sort_across_files: bool = False
 
     def __post_init__(self) -> None:
         names = {

@@ -38,9 +38,13 @@ def write_csv(table: DataFrame, path: str, headers: Mapping[str, str] | None = N
 def write_question_list(catalog: DataFrame, path: str) -> DataFrame:
     """Write a materialised catalog's entries in order as UTF-8 text, each followed by a blank line.
 
-    Questions may hold blank lines themselves, so the text cannot be parsed back. What is returned are
-    the catalog's rows whose first line is found in it.
+    Questions may hold blank lines themselves, so the text cannot be parsed back. Instead a checksum of all stored
+    lines is compared with the catalog's, and reading the returned rows fails if any line is missing, cut or doubled.
     """
-    catalog.orderBy("ordinal").select(F.concat("entry", F.lit("\n"))).write.mode("overwrite").text(path, lineSep="\n")
-    numbered_lines = catalog.sparkSession.read.text(path, lineSep="\n").where(F.col("value").rlike("^[0-9]+: "))
-    return catalog.join(numbered_lines, F.substring_index("entry", "\n", 1) == F.col("value"), "left_semi")
+    entry = F.concat("entry", F.lit("\n"))
+    catalog.orderBy("ordinal").select(entry).write.mode("overwrite").text(path, lineSep="\n")
+    checksum = F.sum(F.xxhash64("value").cast("decimal(38,0)"))
+    stored = catalog.sparkSession.read.text(path, lineSep="\n").select(checksum)
+    intended = catalog.select(F.explode(F.split(entry, "\n")).alias("value")).select(checksum)
+    verdict = F.assert_true(stored.scalar().eqNullSafe(intended.scalar()), f"The list in {path} was not stored whole.")
+    return catalog.where(verdict.isNull())

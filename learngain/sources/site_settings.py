@@ -26,10 +26,10 @@ _ENTRY_TYPES = {
 
 def _rules(table: DataFrame, *columns: str) -> list[Row]:
     """The distinct rows of a settings table, sorted by the given columns."""
-    rows = table.select(*columns).take(MAX_RULES + 1)
+    rows = table.select(*columns).distinct().take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
-        raise ValueError(f"The settings table with columns {', '.join(columns)} has over {MAX_RULES} rows.")
-    return sorted(set(rows))
+        raise ValueError(f"The settings table with columns {', '.join(columns)} has over {MAX_RULES} distinct rows.")
+    return sorted(rows)
 
 
 def with_topic_rules(table: DataFrame, settings: Settings = DEFAULTS) -> Settings:

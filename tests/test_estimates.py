@@ -35,6 +35,12 @@ def test_participant_counts(spark, folder):
         assert estimate.n_players == pytest.approx(truth[3], rel=0.03, abs=1)
 
 
+def test_participant_counts_far_beyond_the_exact_range_of_the_sketch(spark):
+    columns = "string(id DIV 2) AS player", "'01' AS session", "TIMESTAMP_NTZ '2025-03-03' AS exported_at"
+    estimated = estimates.approx_participant_counts(spark.range(200_000).selectExpr(*columns)).collect()
+    assert [row.n_players for row in estimated] == [pytest.approx(100_000, rel=0.03)] * 4
+
+
 def test_percentile_ranks(spark, folder):
     columns = "player, session, final_score_pre, final_score_post, percentile_before, percentile_after"
     _, exact = run_sql(folder, f"SELECT {columns} FROM ({sql.statement('wide_summary_report')})")

@@ -76,6 +76,13 @@ def test_the_confidence_target_rounds_up(spark, n_strong, target):
     assert ratings.confidence_target(question_tally(rated)).first().target == target
 
 
+def test_a_confidence_group_without_keywords_takes_every_statement_everywhere(spark):
+    settings = replace(DEFAULTS, keyword_groups=(KeywordGroup("all", "confidence", (), confidence=True),))
+    rated = responses(spark, [{"source_file": POST_FILE, "player": "ann", "question": "Any", "answer": "Agree"}])
+    assert ratings.confidence_target(question_tally(rated), settings).first().target == 3
+    assert attitudes.player_ratings(rated, settings).first().confidence_post == 3
+
+
 def test_in_a_tied_test_the_first_question_is_both_hardest_and_easiest(spark):
     tally = question_tally(responses(spark, [{"question": question} for question in ("a", "B", "c")]))
     extremes = difficulty.extreme_questions(tally).select("kind", "question")

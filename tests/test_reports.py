@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
 from learngain.plans.reports import report_from_sheet_rows
 from learngain.queries import loading, reports, sql
-from learngain.sinks.files import write_csv
+from learngain.sinks.files import write_csv, write_question_list
 from learngain.sources.tables import read_table
 from tests.support import assert_same_rows, read_report, rows_of, run_sql, table
 
@@ -115,3 +117,15 @@ def test_any_text_survives_a_csv_report(spark, tmp_path):
     assert sorted(read_report(tmp_path / "report")[1]) == sorted(
         [first or "", str(number), last or ""] for first, number, last in original.collect()
     )
+
+
+def test_a_doubled_entry_in_the_stored_question_list_is_noticed(spark, tmp_path, monkeypatch):
+    write = DataFrameWriter.text
+
+    def write_twice(writer, path, **options):
+        write(writer, path, **options)
+        write(writer.mode("append"), path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "text", write_twice)
+    with pytest.raises(SparkRuntimeException, match="not stored whole"):
+        write_question_list(spark.sql("SELECT 1 AS ordinal, '001: Why?' AS entry"), str(tmp_path)).collect()

@@ -20,6 +20,11 @@ def test_an_oversized_settings_table_is_refused(spark):
         site_settings.with_stop_words(spark.range(site_settings.MAX_RULES + 1).selectExpr("string(id) AS word"))
 
 
+def test_repeated_settings_rows_count_once(spark):
+    repeated = spark.range(site_settings.MAX_RULES + 1).selectExpr("'the' AS word")
+    assert site_settings.with_stop_words(repeated).stop_words == ("the",)
+
+
 @pytest.mark.parametrize(
     "mistake",
     [
