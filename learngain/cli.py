@@ -15,11 +15,11 @@ from learngain.schemas import SHEET_ROWS
 from learngain.session import build_session
 from learngain.settings import DEFAULTS, Settings
 from learngain.sinks.files import write_csv, write_table
-from learngain.sources.drop_folder import read_drop_folder, watch_drop_folder
+from learngain.sources.drop_folder import read_drop_folder
 from learngain.sources.site_settings import read_settings
 from learngain.sources.tables import stream_parquet
 from learngain.streaming import summaries
-from learngain.streaming.ingest import stream_workbooks
+from learngain.streaming.ingest import watch_drop_folder
 
 _WRITERS = {"parquet": write_table, "csv": write_csv}
 _LIVE_SUMMARIES = {
@@ -66,21 +66,27 @@ def _load(args: Namespace) -> None:
     spark, settings = _start(args)
     store = ingest.WorkbookStore(spark, args.store, settings)
     if args.every:
-        stream_workbooks(watch_drop_folder(spark, args.drop_folder), store, args.every).awaitTermination()
+        watch_drop_folder(spark, args.drop_folder, store, args.every).awaitTermination()
     else:
         store.load_new(read_drop_folder(spark, args.drop_folder))
     store.ledger().groupBy("status").count().show()
 
 
+def _inventory(args: Namespace) -> None:
+    """Load a drop folder and account for every file in it as ignored, rejected or loaded."""
+    spark, settings = _start(args)
+    ingest.take_inventory(spark, args.drop_folder, args.output, settings).groupBy("status").count().show()
+
+
 def _merge(args: Namespace) -> None:
     """Merge re-exported sheets into a store and bring its attempt summary up to date."""
     spark, settings = _start(args)
-    store = reexports.SheetStore(spark, args.store)
+    store = reexports.SheetStore(spark, args.store, settings)
     if args.originals:
         store.start_with(spark.read.parquet(args.originals))
     store.merge(spark.read.parquet(args.deliveries))
     summary = reexports.attempt_summary_table(spark, f"{args.store}/attempt_summary")
-    reexports.refresh_attempt_summary(store, summary, settings).groupBy("change").count().show()
+    reexports.refresh_attempt_summary(store, summary).groupBy("change").count().show()
 
 
 def _live(args: Namespace) -> None:
@@ -136,6 +142,10 @@ def _parser() -> ArgumentParser:
     load.add_argument("--store", required=True, help="folder of the response store; created if missing")
     load.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
 
+    inventory = command("inventory", _inventory, configurable)
+    inventory.add_argument("--drop-folder", required=True, help="folder tree of workbooks")
+    inventory.add_argument("--output", required=True, help="folder for the responses and the inventory")
+
     merge = command("merge", _merge, configurable)
     merge.add_argument("--deliveries", required=True, help="Parquet table of sheet rows with a delivery_id")
     merge.add_argument("--store", required=True, help="folder of the sheet store; created if missing")

@@ -1,7 +1,8 @@
-"""Read-only questions about paths on any file system that Spark can reach."""
+"""Paths and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+from contextlib import closing
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -20,9 +21,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that Python tasks can open with PyArrow."""
+    return quote(qualified(spark, path).replace("s3a://", "s3://", 1), safe="/:@")
+
+
 def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
     """A PyArrow file system that Python tasks can be handed, and the path as it is spelled there."""
-    return FileSystem.from_uri(quote(qualified(spark, path).replace("s3a://", "s3://", 1), safe="/:@"))
+    return FileSystem.from_uri(task_uri(spark, path))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -37,7 +43,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
-    filesystem, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as file:
+        return file.readAllBytes().decode()

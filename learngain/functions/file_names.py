@@ -21,10 +21,18 @@ def workbook_extension(name: Column) -> Column:
     return F.when(name.endswith(".xlsx"), "xlsx").when(name.endswith(".xls"), "xls")
 
 
+def reason_to_ignore(name: Column, token: str) -> Column:
+    """The first of 'not_workbook', 'lock_file' and 'other_name' that applies; null for an export."""
+    return (
+        F.when(workbook_extension(name).isNull(), "not_workbook")
+        .when(name.startswith(_LOCK_FILE_PREFIX), "lock_file")
+        .when(~name.contains(token.lower()), "other_name")
+    )
+
+
 def is_export(name: Column, token: str) -> Column:
     """Whether this is a workbook named with ``token``, and not a spreadsheet program's lock file."""
-    is_workbook = workbook_extension(name).isNotNull() & ~name.startswith(_LOCK_FILE_PREFIX)
-    return is_workbook & name.contains(token.lower())
+    return reason_to_ignore(name, token).isNull()
 
 
 def session_of(name: Column, pattern: str) -> Column:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from learngain.distributed.checkpoints import cached, materialise
+from learngain.distributed.checkpoints import materialise
 from learngain.distributed.concurrency import concurrently
 from learngain.distributed.lookup import Lookup
+from learngain.functions.file_names import base_name, reason_to_ignore
 from learngain.operators.privacy import pseudonymise
 from learngain.operators.responses import normalise_responses
 from learngain.schemas import REJECTS, RESPONSES, layout
@@ -19,7 +20,7 @@ from learngain.sinks.commits import CommitFolder
 from learngain.sinks.files import write_table
 from learngain.sources import workbooks
 from learngain.sources.csv_exports import read_csv_records, split_records
-from learngain.sources.drop_folder import discover_exports, require_exports
+from learngain.sources.drop_folder import discover_exports, read_drop_folder, require_exports
 
 LEDGER = layout(source_file=StringType(), load_run=IntegerType(), status=StringType(), n_rows=LongType())
 
@@ -40,10 +41,38 @@ def ingest_workbooks(files: DataFrame, output_folder: str, settings: Settings =
     Earlier responses are kept in both cases.
     """
     blocks = materialise(workbooks.decode_workbooks(require_exports(files, settings), settings))
-    record_rejects(workbooks.rejected_files(blocks), f"{output_folder}/rejects")
-    if workbooks.sheet_headers(blocks).isEmpty():
-        raise ValueError(f"None of the workbooks could be read; the reasons are in {output_folder}/rejects.")
-    return write_table(_responses_of(blocks, settings), f"{output_folder}/responses")
+
+    def write_responses() -> DataFrame:
+        if workbooks.sheet_headers(blocks).isEmpty():
+            raise ValueError(f"None of the workbooks could be read; the reasons are in {output_folder}/rejects.")
+        return write_table(_responses_of(blocks, settings), f"{output_folder}/responses")
+
+    responses, *_ = concurrently(
+        files.sparkSession,
+        write_responses,
+        lambda: record_rejects(workbooks.rejected_files(blocks), f"{output_folder}/rejects"),
+        lambda: workbooks.warn_of_missing_decoder(blocks),
+    )
+    return responses
+
+
+def take_inventory(spark: SparkSession, folder: str, output_folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replace the tables ``responses`` and ``inventory`` from a drop folder, and return the inventory.
+
+    It accounts for every file by ``path``, ``size_bytes``, ``n_rows`` and ``status``: why its name rules it out, why
+    it was rejected, or 'loaded'. A file that its name rules out is never opened.
+    """
+    files = read_drop_folder(spark, folder)
+    blocks = materialise(workbooks.decode_workbooks(files, settings))
+    workbooks.warn_of_missing_decoder(blocks)
+    write_table(_responses_of(blocks, settings), f"{output_folder}/responses")
+    inventory = files.join(workbooks.file_statuses(blocks).hint("merge"), "source_file", "left").select(
+        F.col("source_file").alias("path"),
+        "size_bytes",
+        F.coalesce("status", reason_to_ignore(base_name("source_file"), settings.file_token)).alias("status"),
+        F.expr("coalesce(n_rows, 0) AS n_rows"),
+    )
+    return write_table(inventory, f"{output_folder}/inventory")
 
 
 def _responses_of(blocks: DataFrame, settings: Settings) -> DataFrame:
@@ -52,10 +81,9 @@ def _responses_of(blocks: DataFrame, settings: Settings) -> DataFrame:
 
 def ingest_csv(spark: SparkSession, csv_folder: str, output_folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the tables ``responses`` and ``rejected_records`` from CSV exports, and return the responses."""
-    with cached(read_csv_records(spark, csv_folder)) as records:
-        rows, rejects = split_records(records)
-        record_rejects(rejects, f"{output_folder}/rejected_records")
-        return write_table(normalise_responses(rows, settings), f"{output_folder}/responses")
+    rows, rejects = split_records(materialise(read_csv_records(spark, csv_folder)))
+    record_rejects(rejects, f"{output_folder}/rejected_records")
+    return write_table(normalise_responses(rows, settings), f"{output_folder}/responses")
 
 
 def share_responses(responses: DataFrame, output_folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -94,22 +122,24 @@ class WorkbookStore:
 
         ``load_run`` labels them in the ledger. By default, loads are numbered from 1.
         """
-        handled = self._ledger.commits()
-        new_files = self._not_yet_handled(discover_exports(files, self._settings)) if handled else files
+        commit = self._ledger.last() + 1
+        new_files = self._not_yet_handled(discover_exports(files, self._settings)) if commit > 1 else files
         if new_files is None:
             return
-        commit = max(handled, default=0) + 1
         blocks = materialise(workbooks.decode_workbooks(new_files, self._settings))
         concurrently(
             files.sparkSession,
             lambda: self._responses.write(_responses_of(blocks, self._settings), commit),
             lambda: self._rejects.write(workbooks.rejected_files(blocks), commit),
+            lambda: workbooks.warn_of_missing_decoder(blocks),
         )
         label = F.lit(commit if load_run is None else load_run)
         self._ledger.write(workbooks.file_statuses(blocks).withColumn("load_run", label), commit)
+        for table in (self._responses, self._rejects, self._ledger):
+            table.pack(commit)
 
     def _committed(self, table: CommitFolder) -> DataFrame:
-        return table.read(self._ledger.commits()).drop("commit")
+        return table.read(self._ledger.last()).drop("commit")
 
     def _not_yet_handled(self, exports: DataFrame) -> DataFrame | None:
         """Names alone are compared with the ledger. Files older than every new one are not even opened."""

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from learngain.distributed.checkpoints import materialise
 from learngain.distributed.lookup import Lookup
-from learngain.operators.responses import normalise_responses
+from learngain.operators.responses import normalise_responses, tag_exports
 from learngain.operators.scores import knowledge_summary
-from learngain.schemas import ATTEMPT, ATTEMPT_SUMMARY, DELIVERED_ROWS, ROW_KEY
+from learngain.schemas import ATTEMPT, ATTEMPT_SUMMARY, DELIVERED_ROWS, ROW_KEY, layout
 from learngain.settings import DEFAULTS, Settings
 from learngain.sinks.commits import CommitFolder, KeyedTable
 
 _VERSION = ("source_file", "delivery_id")
 _VERSION_ROW = (*_VERSION, "source_row")
-_VERSIONS = StructType([DELIVERED_ROWS[name] for name in (*_VERSION, "exported_at")])
+_ROWS = StructType([*DELIVERED_ROWS, *layout(test=StringType())])
+_SETTLED_ROWS = StructType([*_ROWS, *layout(standing=StringType())])
+_VERSIONS = StructType([*[_ROWS[name] for name in (*_VERSION, "test", "exported_at")], *layout(merged_in=LongType())])
 _REPORTED_MEASURES = ("final_score", "total_questions", "num_correct")
 
 
@@ -29,69 +32,122 @@ class SheetStore:
     A version is one delivery of a file, or the file's original rows, whose ``delivery_id`` is null. The
     version exported last wins, then the one with the greatest ``delivery_id``.
 
-    A merge writes the new rows first and then lists their versions. That second write switches all files
-    at once, so none is ever half replaced. Rows of losing versions stay on disk, because the rest of a
-    delivery can still arrive and make it win. To be rid of them once all deliveries are complete, start a
-    new store with what :meth:`read` gives.
+    A merge writes the new rows first and then lists their versions. That second write switches all files at once,
+    so none is ever half replaced. Readers lay the files delivered since over the last snapshot. A new snapshot is
+    taken when those become too many to broadcast, so reading never shuffles the store. It sets losing versions
+    apart, where they are read only if the rest of such a delivery arrives and makes it win.
+
+    Rows are partitioned by ``test``, their session and timepoint, so always open a store with the same settings.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.folder = folder
-        self._rows = CommitFolder(spark, f"{folder}/rows", DELIVERED_ROWS)
+        self.settings = settings
+        self._rows = CommitFolder(spark, f"{folder}/rows", _ROWS, ["test"], ROW_KEY)
+        self._snapshots = CommitFolder(spark, f"{folder}/snapshots", _SETTLED_ROWS, ["standing", "test"], ROW_KEY)
         self._versions = CommitFolder(spark, f"{folder}/versions", _VERSIONS)
 
-    def commits(self) -> list[int]:
-        """The numbers of the finished merges."""
-        return self._versions.commits()
+    def last_commit(self) -> int:
+        """The number of finished merges, counting the start as one."""
+        return self._versions.last()
 
     def start_with(self, sheet_rows: DataFrame) -> None:
         """Store the original rows, one version of each file, unless the store has been started already."""
-        if not self.commits():
-            self._commit(sheet_rows, 0)
+        if not self.last_commit():
+            self._snapshots.write(self._with_test(sheet_rows).withColumn("standing", F.lit("won")), 1, label=1)
+            self._finish_start()
 
     def merge(self, deliveries: DataFrame) -> None:
         """Add delivered rows in any order and any portions. Rows that were seen before change nothing."""
-        commits = self.commits()
-        new_rows = deliveries.dropDuplicates(list(_VERSION_ROW))
-        if overlapping := self._commits_holding(deliveries, commits):
-            new_rows = new_rows.join(self._rows.read(overlapping), list(_VERSION_ROW), "left_anti")
-        self._commit(new_rows, max(commits, default=-1) + 1)
-
-    def read(self) -> DataFrame:
-        """The rows of each file's winning version."""
-        commits = self.commits()
-        # Only files with several versions need looking up. A null id sorts first, so it loses every tie.
-        winners = (
-            self._versions.read(commits)
+        self._finish_start()
+        commit = self.last_commit() + 1
+        self._rows.write(self._unseen(self._with_test(deliveries.dropDuplicates(list(_VERSION_ROW)))), commit)
+        written = self._rows.read(commit, after=commit - 1)
+        if not written.isEmpty():
+            self._list_versions(written, commit)
+            self._rows.pack(commit)
+            self._versions.pack(commit)
+            if not self._recent_winners().fits_broadcast:
+                self.compact()
+
+    def compact(self) -> None:
+        """Take a snapshot now. If that is stopped, the one before it stays in use."""
+        if self._n_settled() < self.last_commit():
+            judged = self._judged(self._stored_rows(with_losers=True), self._recent_winners())
+            self._snapshots.write(judged, self._snapshots.last() + 1, label=self.last_commit())
+
+    def read(self, tests: Collection[str] | None = None) -> DataFrame:
+        """The rows of each file's winning version, in the whole store or only in some of its partitions."""
+        if self._n_settled() >= self.last_commit():
+            return self._stored_rows(tests).select(*DELIVERED_ROWS.names)
+        winners = self._recent_winners()
+        rows = self._stored_rows(tests, with_losers=not winners.table.where("winner.straddles").isEmpty())
+        return self._judged(rows, winners).where("standing = 'won'").select(*DELIVERED_ROWS.names)
+
+    def touched_after(self, commit: int) -> tuple[list[str], DataFrame]:
+        """Of the files delivered after the given merge: their tests, and the rows of every version, winning or not."""
+        files = Lookup.of(self._versions.read(self.last_commit(), commit).select("source_file", "test").distinct())
+        (tests,) = files.table.agg(F.collect_set("test")).first()
+        rows = self._stored_rows(tests, with_losers=True)
+        return tests, files.join_onto(rows, ["source_file"], _VERSION_ROW, "left_semi")
+
+    def _with_test(self, rows: DataFrame) -> DataFrame:
+        test = F.expr("coalesce(concat(session, '-', timepoint), 'unknown') AS test")
+        return tag_exports(rows.to(DELIVERED_ROWS), self.settings).select(*DELIVERED_ROWS.names, test)
+
+    def _finish_start(self) -> None:
+        """The original rows count from the moment that they are stored, even if a stop came before their listing."""
+        if self._snapshots.is_finished(1) and not self._versions.is_finished(1):
+            self._list_versions(self._snapshots.read(1), 1)
+
+    def _list_versions(self, rows: DataFrame, commit: int) -> None:
+        versions = rows.groupBy(*_VERSION, "test").agg(F.max("exported_at").alias("exported_at"))
+        self._versions.write(versions.withColumn("merged_in", F.lit(commit).cast("bigint")), commit)
+
+    def _n_settled(self) -> int:
+        """How many merges the last snapshot covers."""
+        snapshot = self._snapshots.last()
+        return self._snapshots.label(snapshot) if snapshot else 0
+
+    def _stored_rows(
+        self, tests: Collection[str] | None = None, with_losers: bool = False, after: int = 0
+    ) -> DataFrame:
+        """The last snapshot and the rows merged since; the former only if it covers a merge later than ``after``."""
+        snapshot, n_settled = self._snapshots.last(), self._n_settled()
+        settled = self._snapshots.read(snapshot, after=snapshot - 1 if n_settled > after else snapshot)
+        recent = self._rows.read(self.last_commit(), after=max(n_settled, after))
+        rows = (settled if with_losers else settled.where("standing = 'won'")).unionByName(recent, True)
+        return rows if tests is None else rows.where(F.col("test").isin(list(tests)))
+
+    def _recent_winners(self) -> Lookup:
+        """The ``winner`` of each file delivered since the last snapshot. A null id sorts first and so loses ties."""
+        n_settled, versions = self._n_settled(), self._versions.read(self.last_commit())
+        recent = self._versions.read(self.last_commit(), after=n_settled)
+        straddles = F.expr(f"min(merged_in) <= {n_settled} AND max(merged_in) > {n_settled} AS straddles")
+        return Lookup.of(
+            versions.join(recent, "source_file", "left_semi")
+            .groupBy(*_VERSION)
+            .agg(F.max("exported_at").alias("exported_at"), straddles)
             .groupBy("source_file")
-            .agg(F.max(F.struct("exported_at", "delivery_id")).alias("winner"), F.count("*").alias("n_listed"))
-            .where("n_listed > 1")
-        )
-        return (
-            Lookup.of(winners)
-            .join_onto(self._rows.read(commits), ["source_file"], spread_by=_VERSION_ROW, how="left")
-            .where("winner IS NULL OR delivery_id <=> winner.delivery_id")
-            .select(*DELIVERED_ROWS.names)
+            .agg(F.max(F.struct("exported_at", "delivery_id", "straddles")).alias("winner"))
         )
 
-    def rows_touched_after(self, commit: int) -> DataFrame:
-        """The rows of every version, winning or not, of the files delivered after the given merge."""
-        commits = self.commits()
-        files = self._versions.read([later for later in commits if later > commit]).select("source_file").distinct()
-        return Lookup.of(files).join_onto(self._rows.read(commits), ["source_file"], _VERSION_ROW, "left_semi")
-
-    def _commits_holding(self, deliveries: DataFrame, commits: list[int]) -> list[int]:
-        """The merges that already brought a part of these deliveries; no others are searched for repeats."""
-        if not commits:
-            return []
-        known = self._versions.read(commits).join(deliveries.select(*_VERSION).distinct(), list(_VERSION), "left_semi")
-        return known.agg(F.collect_set("commit")).first()[0]
-
-    def _commit(self, rows: DataFrame, commit: int) -> None:
-        self._rows.write(rows.to(DELIVERED_ROWS), commit)
-        written = self._rows.read([commit])
-        if not written.isEmpty():
-            self._versions.write(written.groupBy(*_VERSION).agg(F.max("exported_at").alias("exported_at")), commit)
+    def _judged(self, rows: DataFrame, winners: Lookup) -> DataFrame:
+        standing = F.expr("if(winner IS NULL, standing, if(delivery_id <=> winner.delivery_id, 'won', 'lost'))")
+        return winners.join_onto(rows, ["source_file"], _VERSION_ROW, "left").withColumn("standing", standing)
+
+    def _unseen(self, deliveries: DataFrame) -> DataFrame:
+        """Repeats are sought only in the tests, and from the first merge on, that hold a part of these deliveries."""
+        if not self.last_commit():
+            return deliveries
+        offered = deliveries.select(*_VERSION).distinct()
+        known = Lookup.of(self._versions.read(self.last_commit()).join(offered, list(_VERSION), "left_semi"))
+        tests, first_merge = known.table.agg(F.collect_set("test"), F.min("merged_in")).first()
+        if not tests:
+            return deliveries
+        searched = self._stored_rows(tests, with_losers=True, after=first_merge - 1).select(*_VERSION_ROW)
+        seen = known.join_onto(searched, _VERSION, _VERSION_ROW, "left_semi")
+        return deliveries.join(seen, list(_VERSION_ROW), "left_anti")
 
 
 def attempt_summary_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -99,25 +155,24 @@ def attempt_summary_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, ATTEMPT_SUMMARY, ATTEMPT)
 
 
-def refresh_attempt_summary(store: SheetStore, summary: KeyedTable, settings: Settings = DEFAULTS) -> DataFrame:
+def refresh_attempt_summary(store: SheetStore, summary: KeyedTable) -> DataFrame:
     """Bring the summary level with the store, and return the attempts whose results changed.
 
-    Only attempts with a row in some version of a newly delivered file are scored again, on all their
-    files. The summary's commits carry the numbers of the merges they reflect, so a refresh can be
-    repeated at any time.
+    Only attempts with a row in some version of a newly delivered file are scored again, on all their files, and
+    only the partitions of their tests are read. The summary's commits carry the numbers of the merges they reflect,
+    so a refresh can be repeated at any time.
     """
     before = summary.read()
-    reflected, latest = summary.last_commit(), max(store.commits(), default=None)
+    reflected, latest = summary.last_commit() or 0, store.last_commit()
     if reflected == latest:
         return changed_attempts(before, before).limit(0)
-
-    responses = normalise_responses(store.read(), settings)
-    if reflected is None:
-        summary.apply(latest, knowledge_summary(responses))
+    if not reflected:
+        summary.apply(latest, knowledge_summary(normalise_responses(store.read(), store.settings)))
         return changed_attempts(before, summary.read())
 
-    touched_rows = normalise_responses(store.rows_touched_after(reflected), settings)
-    touched = Lookup.of(touched_rows.select(*ATTEMPT).dropna().distinct())
+    tests, touched_rows = store.touched_after(reflected)
+    touched = Lookup.of(normalise_responses(touched_rows, store.settings).select(*ATTEMPT).dropna().distinct())
+    responses = normalise_responses(store.read(tests), store.settings)
     old = touched.join_onto(before, ATTEMPT, spread_by=ATTEMPT, how="left_semi")
     new = materialise(knowledge_summary(touched.join_onto(responses, ATTEMPT, spread_by=ROW_KEY, how="left_semi")))
     summary.apply(latest, upserts=new, deletes=old.join(new, list(ATTEMPT), "left_anti"))

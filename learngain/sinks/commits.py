@@ -1,13 +1,13 @@
 """Parquet tables that change by adding numbered folders, so that a stopped job never leaves half a change.
 
-Each change goes to ``<table>/commit=<n>`` and counts once Spark has put its ``_SUCCESS`` marker there.
-An unfinished folder is invisible and is overwritten by the next attempt. A change costs what it writes,
-whatever the size of the table. A table must have only one writer at a time.
+Each change goes to a folder ``commit=<n>`` and counts once Spark has put its ``_SUCCESS`` marker there. An
+unfinished folder is invisible and is overwritten by the next attempt. Commits are numbered from 1 without gaps, so
+the last is found by bisection and no folder is ever listed. A table must have only one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,40 +17,93 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from learngain.distributed import filesystem
 from learngain.schemas import layout
 
-_MARKER = re.compile(r"/commit=([0-9]+)/_SUCCESS$")
+FAN_IN = 8
 
 
 class CommitFolder:
-    """The numbered folders of one table."""
+    """The numbered folders of one table, each optionally partitioned and sorted.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    ``span=<k>/commit=<n>`` holds the rows of the k commits up to n. Every ``FAN_IN`` folders are packed into one of
+    the next span, so both the folders that a read opens and the times that a row is rewritten grow only with the
+    logarithm of the history. A stop while packing loses nothing: readers then use the smaller folders.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._partition_by = list(partition_by)
+        self._order = [*partition_by, *sort_by]
+
+    def is_finished(self, commit: int, span: int = 1) -> bool:
+        """Whether a folder has been written to its end."""
+        return filesystem.exists(self._spark, f"{self._folder(commit, span)}/_SUCCESS")
+
+    def last(self) -> int:
+        """The number of the last finished commit, or 0."""
+        beyond = 1
+        while self.is_finished(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda commit: not self.is_finished(commit))
+
+    def write(self, rows: DataFrame, commit: int, label: int | None = None) -> None:
+        """Write the folder with the given number. ``label`` is any number that the caller wants kept with it."""
+        if label is not None:
+            filesystem.write_text(self._spark, f"{self._path}/_labels/{commit}", str(label))
+        self._write(rows, commit, span=1)
+
+    def label(self, commit: int) -> int:
+        """The label that a finished commit was written with."""
+        return int(filesystem.read_text(self._spark, f"{self._path}/_labels/{commit}"))
+
+    def pack(self, commit: int) -> None:
+        """Write the larger folders that end at this commit. Call it only once the commit is final."""
+        span = FAN_IN
+        while commit % span == 0:
+            self._write(self.read(commit, after=commit - span), commit, span)
+            span *= FAN_IN
+
+    def read(self, last: int, after: int = 0) -> DataFrame:
+        """The rows of the commits after one and up to another. ``commit`` is the last in each row's folder."""
+        folders = []
+        while last > max(after, 0):
+            span = 1
+            while last % (span * FAN_IN) == 0:
+                span *= FAN_IN
+            while span > 1 and not (last - span >= after and self.is_finished(last, span)):
+                span //= FAN_IN
+            folders.append(self._folder(last, span))
+            last -= span
+        reader = self._spark.read.schema(StructType([*self._schema, *layout(span=LongType(), commit=LongType())]))
+        if folders:
+            reader = reader.option("basePath", self._path)
+        return reader.parquet(*folders).select(*self._schema.names, "commit")
 
-    def commits(self) -> list[int]:
-        """The numbers of the finished folders, in ascending order."""
-        markers = filesystem.glob(self._spark, f"{self._path}/commit=*/_SUCCESS")
-        return sorted(int(_MARKER.search(marker).group(1)) for marker in markers)
-
-    def write(self, rows: DataFrame, commit: int) -> None:
-        """Write the folder with the given number."""
-        writer = rows.select(*self._schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._path}/commit={commit}", mode="overwrite")
+    def _write(self, rows: DataFrame, commit: int, span: int) -> None:
+        rows = rows.select(*self._schema.names)
+        if self._partition_by or span > 1:
+            rows = rows.hint("rebalance", *self._partition_by)
+        if self._order:
+            rows = rows.sortWithinPartitions(*self._order)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(commit, span), mode="overwrite", partitionBy=self._partition_by)
 
-    def read(self, commits: Sequence[int]) -> DataFrame:
-        """The rows of the given folders, each with its ``commit``."""
-        reader = self._spark.read.schema(StructType([*self._schema, *layout(commit=LongType())]))
-        if commits:
-            reader = reader.option("basePath", self._path)
-        return reader.parquet(*[f"{self._path}/commit={commit}" for commit in commits])
+    def _folder(self, commit: int, span: int) -> str:
+        return f"{self._path}/span={span}/commit={commit}"
 
 
 class KeyedTable:
     """A table with one row per non-null key, changed by upserts and deletes.
 
     Readers lay later changes over the last snapshot. A new snapshot is written every ``snapshot_every``
-    changes, which keeps reads short; older folders are then unused and may be expired.
+    changes, which keeps reads short.
     """
 
     def __init__(
@@ -64,31 +117,37 @@ class KeyedTable:
         self._snapshot_every = snapshot_every
 
     def last_commit(self) -> int | None:
-        """The number of the last change applied, or ``None`` for a new table."""
-        return max(self._changes.commits() + self._snapshots.commits(), default=None)
+        """The number under which the last change was applied, or ``None`` for a new table."""
+        last = self._changes.last()
+        return self._changes.label(last) if last else None
 
     def apply(self, commit: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """In one step, insert or replace the ``upserts`` and remove the other keys listed in ``deletes``."""
+        """In one step, insert or replace the ``upserts`` and remove the other keys listed in ``deletes``.
+
+        ``commit`` is the caller's own number for the change, such as that of a batch, and may skip.
+        """
         changes = upserts.withColumn("deleted", F.lit(False))
         if deletes is not None:
             removals = deletes.select(*self._key, F.lit(True).alias("deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._changes.write(changes, commit)
-        if len(self._base_and_later_commits()[1]) >= self._snapshot_every:
-            self._snapshots.write(self.read().withColumn("deleted", F.lit(False)), commit)
+        number = self._changes.last() + 1
+        self._changes.write(changes, number, label=commit)
+        snapshot, n_covered = self._last_snapshot()
+        if number - n_covered >= self._snapshot_every:
+            self._snapshots.write(self.read().withColumn("deleted", F.lit(False)), snapshot + 1, label=number)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not alter the returned DataFrame."""
-        current, later_commits = self._base_and_later_commits()
-        if later_commits:
-            later = self._changes.read(later_commits)
+        (snapshot, n_covered), last = self._last_snapshot(), self._changes.last()
+        current = self._snapshots.read(snapshot, after=snapshot - 1) if snapshot else self._changes.read(min(last, 1))
+        if last > n_covered:
+            later = self._changes.read(last, after=n_covered)
             newest_first = Window.partitionBy(*self._key).orderBy(F.desc("commit"))
             newest = later.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
             current = current.join(later, self._key, "left_anti").unionByName(newest)
         return current.where("NOT deleted").select(*self._columns)
 
-    def _base_and_later_commits(self) -> tuple[DataFrame, list[int]]:
-        changes, snapshots = self._changes.commits(), self._snapshots.commits()
-        if not snapshots:
-            return self._changes.read(changes[:1]), changes[1:]
-        return self._snapshots.read(snapshots[-1:]), [commit for commit in changes if commit > snapshots[-1]]
+    def _last_snapshot(self) -> tuple[int, int]:
+        """Its number and how many changes it covers. Until there is one, the first change serves as such."""
+        snapshot = self._snapshots.last()
+        return snapshot, self._snapshots.label(snapshot) if snapshot else 1

@@ -1,61 +1,47 @@
 """Reading sheet rows that arrive as CSV files instead of workbooks.
 
 Files are UTF-8 and follow RFC 4180. Each starts with a header that names the columns of
-:data:`learngain.schemas.DECODED_ROWS` in order.
+:data:`learngain.schemas.DECODED_ROWS` in order. Spark's own reader lets one unclosed quote swallow the records
+after it and fails on a very wide record, so each file is streamed through a stricter reader in a task.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from learngain.distributed.lookup import Lookup
-from learngain.schemas import CELL_COLUMNS, CSV_DIALECT, DECODED_ROWS, layout
+from learngain.distributed import filesystem
+from learngain.distributed.concurrency import spread_out
+from learngain.functions.file_names import base_name
+from learngain.schemas import CELL_COLUMNS, CSV_DIALECT, DECODED_ROWS
+from learngain.sources import folder_tasks
+from learngain.sources.drop_folder import read_drop_folder
 
 _FIELDS = DECODED_ROWS.names
-_TEXT_RECORDS = layout(**dict.fromkeys([*_FIELDS, "unparsed"], StringType()))
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every file as text, headers included, with its ``csv_file`` and ``record_order``."""
-    reader = spark.read.schema(_TEXT_RECORDS).options(
-        **CSV_DIALECT, multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord="unparsed"
-    )
-    # Spreadsheet programs put a byte order mark before the first header.
-    names = [rf"trim(LEADING '\uFEFF' FROM {field}) <=> '{field}'" for field in _FIELDS]
-    return reader.csv(folder).selectExpr(
-        "*",
-        "_metadata.file_path AS csv_file",
-        "monotonically_increasing_id() AS record_order",
-        f"unparsed IS NULL AND {' AND '.join(names)} AS is_header",
-    )
+    """Every record of every ``.csv`` file below a folder, compressed or not, with its ``csv_file``."""
+    files = read_drop_folder(spark, folder).where(base_name("source_file").rlike(r"\.csv(\.gz|\.bz2|\.zst)?\z"))
+    read = partial(folder_tasks.read_csv_files, root_uri=filesystem.task_uri(spark, folder), header=_FIELDS)
+    return spread_out(files.select("source_file")).mapInArrow(read, from_arrow_schema(folder_tasks.CSV_RECORDS))
 
 
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split cached records into typed sheet rows and rejects of ``csv_file``, ``reason`` and ``record``.
+    """Split materialised records into typed sheet rows and rejects of ``csv_file``, ``reason`` and ``record``.
 
     The reasons are 'bad_header' for all records of a file that does not start with the expected header,
-    'bad_field_count', and 'bad_key' where the file, row number or outcome flag is missing or unreadable.
+    'bad_quoting', 'bad_field_count', and 'bad_key' where the file, row number or outcome flag is missing or unreadable.
     """
-    misheaded_files = (
-        records.groupBy("csv_file")
-        .agg(F.min_by("is_header", "record_order").alias("starts_with_header"))
-        .where("NOT starts_with_header")
-    )
     source_row, has_outcome = F.col("source_row").try_cast("long"), F.col("has_outcome").try_cast("boolean")
-    reason = (
-        F.when(~F.col("starts_with_header"), "bad_header")
-        .when(F.isnotnull("unparsed"), "bad_field_count")
-        .when(F.isnull("source_file") | source_row.isNull() | has_outcome.isNull(), "bad_key")
-    )
-    judged = (
-        Lookup.of(misheaded_files)
-        .join_onto(records.where("NOT is_header"), ["csv_file"], spread_by=["record_order"], how="left")
-        .withColumn("reason", reason)
-    )
+    bad_key = F.when(F.isnull("source_file") | source_row.isNull() | has_outcome.isNull(), "bad_key")
+    cells = [f"nullif(fields[{index}], '') AS {field}" for index, field in enumerate(_FIELDS)]
+    judged = records.selectExpr("*", *cells).withColumn("reason", F.coalesce("reason", bad_key))
     rows = judged.where("reason IS NULL").select(
         "source_file", source_row.alias("source_row"), has_outcome.alias("has_outcome"), *CELL_COLUMNS
     )
-    record = F.coalesce("unparsed", F.to_csv(F.struct(*_FIELDS), CSV_DIALECT))
+    record = F.coalesce("record", F.to_csv(F.struct(*_FIELDS), CSV_DIALECT))
     return rows, judged.where("reason IS NOT NULL").select("csv_file", "reason", record.alias("record"))

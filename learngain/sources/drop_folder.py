@@ -1,50 +1,45 @@
 """Finding the quiz workbooks among the files of a drop folder.
 
-A file table has the columns ``source_file`` (a relative path), ``modified_at``, ``size_bytes`` and
-``file_bytes``. It is read from a folder tree here, or from Parquet where small files have been packed.
+A file table has the columns ``source_file`` (a relative path), ``modified_at`` and ``size_bytes``. One packed into
+Parquet also holds the ``file_bytes``; one listed from a folder tree names that ``drop_folder`` instead.
 """
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from learngain.distributed import filesystem
+from learngain.distributed.checkpoints import materialise
+from learngain.distributed.concurrency import spread_out
 from learngain.functions.file_names import base_name, is_export, workbook_extension
 from learngain.settings import DEFAULTS, Settings
-from learngain.sources.tables import ANY_FILE_AGE
+from learngain.sources import folder_tasks
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# The tasks' code travels with each job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(folder_tasks)
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The file table of a folder and all its subfolders.
+    """The file table of a folder and all its subfolders, empty and hidden files included. No file is opened.
 
-    Spark passes over files that are empty, and files and folders whose name starts with '_' or '.'.
+    Tasks list the tree one level at a time, so the listing is never held in one place.
     """
-    root = _existing_root(spark, folder)
-    return _as_file_table(spark.read.load(root, format="binaryFile", recursiveFileLookup=True), root)
-
-
-def watch_drop_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """:func:`read_drop_folder` as a stream of the files that arrive."""
-    root = _existing_root(spark, folder)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _as_file_table(reader.load(root, format="binaryFile", schema=_BINARY_FILES, recursiveFileLookup=True), root)
-
-
-def _existing_root(spark: SparkSession, folder: str) -> str:
     if not filesystem.exists(spark, folder):
-        raise FileNotFoundError(f"The drop folder {folder} does not exist.")
-    return filesystem.qualified(spark, folder).rstrip("/") + "/"
-
-
-def _as_file_table(binary_files: DataFrame, root: str) -> DataFrame:
-    return binary_files.selectExpr(
-        f"substr(path, {len(root) + 1}) AS source_file",
-        "modificationTime AS modified_at",
-        "length AS size_bytes",
-        "content AS file_bytes",
-    )
+        raise FileNotFoundError(f"The folder {folder} does not exist.")
+    root = filesystem.task_uri(spark, folder)
+    list_level = partial(folder_tasks.list_folders, root_uri=root)
+    entries = from_arrow_schema(folder_tasks.ENTRIES, prefer_timestamp_ntz=True)
+    levels, folders = [], spark.sql("SELECT '' AS source_file")
+    while not folders.isEmpty():
+        levels.append(materialise(folders.mapInArrow(list_level, entries)))
+        folders = spread_out(levels[-1].where("is_folder").select("source_file"))
+    files = reduce(DataFrame.union, levels).where("NOT is_folder")
+    return files.drop("is_folder").withColumn("drop_folder", F.lit(root))
 
 
 def discover_exports(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

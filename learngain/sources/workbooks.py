@@ -6,11 +6,16 @@ the ledger are all views of those blocks, so materialise them when more than one
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from learngain.distributed.checkpoints import materialise
+from learngain.distributed.concurrency import spread_out
 from learngain.operators.responses import conform_rows, tag_exports
 from learngain.settings import DEFAULTS, Settings
 from learngain.sources import xlsx
@@ -19,6 +24,8 @@ from learngain.sources.drop_folder import discover_exports
 # The decoder travels with each job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
+_log = logging.getLogger(__name__)
+
 LOADED = "loaded"
 
 # Cell texts that stand for a missing value; these are the ones that pandas reads as missing.
@@ -50,28 +57,33 @@ def decode_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     A sheet is read to its end before any of it is passed on, so a file that breaks off gives no rows.
     """
     exports = tag_exports(discover_exports(files, settings), settings)
-    work = exports.select("source_file", "extension", "accepted", "file_bytes")
+    in_folder = "file_bytes" not in files.columns
+    work = exports.select("source_file", "extension", "accepted", "drop_folder" if in_folder else "file_bytes")
     # Decoding costs far more per byte than scanning. Input too small to give each core a split is
     # worth a shuffle; larger input is decoded where it is read.
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if work.rdd.getNumPartitions() < cores:
+    if in_folder:
+        work = spread_out(work)
+    elif work.rdd.getNumPartitions() < cores:
         work = work.repartition(cores, "source_file")
-    return work.mapInArrow(xlsx.decode_files, from_arrow_schema(xlsx.BLOCKS))
+    decode = partial(xlsx.decode_files, wanted=[header.text for header in settings.headers])
+    return work.mapInArrow(decode, from_arrow_schema(xlsx.BLOCKS))
 
 
 def sheet_rows(blocks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The data rows in the standard columns. The leftmost of repeated headers wins; unknown ones are ignored."""
+    """The data rows, in the standard columns, of blocks that were decoded under the same settings."""
     columns = [header.column for header in settings.headers]
-    places = [F.array_position("headers", header.text).alias(header.column) for header in settings.headers]
+    outcome = [header.text for header in settings.headers if header.column == "outcome"]
+    has_outcome = F.array_contains("headers", outcome[0]) if outcome else F.lit(False)
     missing = ", ".join(f"'{text}'" for text in MISSING_TEXTS)
     return (
-        blocks.select("source_file", "first_row", "grid", F.struct(*places).alias("place"))
-        .select("source_file", "first_row", "place", F.posexplode("grid").alias("offset", "cells"))
+        blocks.select("source_file", "first_row", "grid", has_outcome.alias("has_outcome"))
+        .select("source_file", "first_row", "has_outcome", F.posexplode("grid").alias("offset", "cells"))
         .selectExpr(
             "source_file",
             "first_row + offset AS source_row",
-            f"{'place.outcome > 0' if 'outcome' in columns else 'false'} AS has_outcome",
-            *[f"get(cells, int(place.{column}) - 1) AS {column}" for column in columns],
+            "has_outcome",
+            *[f"get(cells, {place}) AS {column}" for place, column in enumerate(columns)],
         )
         .withColumns({column: F.expr(f"if({column} IN ({missing}), NULL, {column})") for column in columns})
         .transform(conform_rows)
@@ -79,7 +91,7 @@ def sheet_rows(blocks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def sheet_headers(blocks: DataFrame) -> DataFrame:
-    """The first row of each readable workbook as the array ``headers``."""
+    """The texts in the first row of each readable workbook as the array ``headers``."""
     return blocks.where(f"reason IS NULL AND first_row = {xlsx.FIRST_DATA_ROW}").select("source_file", "headers")
 
 
@@ -88,6 +100,12 @@ def rejected_files(blocks: DataFrame) -> DataFrame:
     return blocks.where("reason IS NOT NULL").select("source_file", "reason")
 
 
+def warn_of_missing_decoder(blocks: DataFrame) -> None:
+    """Log a warning if .xls files were rejected only because the executors cannot decode that format."""
+    if n_files := blocks.where("lacks_decoder").count():
+        _log.warning("%d .xls files count as unreadable because the executors lack the package xlrd.", n_files)
+
+
 def file_statuses(blocks: DataFrame) -> DataFrame:
     """Every file's ``status``, which is 'loaded' or the reason for rejecting it, and its number of rows."""
     status = F.coalesce("reason", F.lit(LOADED)).alias("status")
@@ -101,4 +119,6 @@ def read_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def quarantine_exports(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The workbooks in a file table that cannot be loaded, with the reason."""
-    return rejected_files(decode_workbooks(files, settings))
+    rejected = materialise(decode_workbooks(files, settings).where("reason IS NOT NULL"))
+    warn_of_missing_decoder(rejected)
+    return rejected_files(rejected)

@@ -5,14 +5,16 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
-from functools import reduce
+from functools import cache, reduce
 from string import ascii_uppercase, digits
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 NOT_ZIP, BAD_NAME, UNREADABLE = "not_zip", "bad_name", "unreadable"
 FIRST_DATA_ROW = 2
@@ -21,49 +23,92 @@ BLOCKS = pa.schema(
     {
         "source_file": pa.string(),
         "reason": pa.string(),
+        "lacks_decoder": pa.bool_(),
         "headers": pa.list_(pa.string()),
         "first_row": pa.int64(),
         "grid": pa.list_(pa.list_(pa.string())),
     }
 )
 
-_ROWS_PER_BLOCK = 4096
+_ROWS_PER_BLOCK, _CHARACTERS_PER_BLOCK = 4096, 2**23
+_SMALL_FILE_BYTES = 2**26
 _LAST_POSSIBLE_ROW = 1_048_576
 _SMALL_PART_BYTES = 2**18
 _SINGLE_LETTERS = {letter: number for number, letter in enumerate(ascii_uppercase, start=1)}
 
-Cells = list[str | None]
+# A row's filled cells by column number. An error cell is filled, but has no text.
+Cells = dict[int, str | None]
 
 
-def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each file into one or more blocks of data rows, or into one empty block with a ``reason``."""
-    for batch in batches:
-        for file in batch.to_pylist():
-            reason, sheet = _open(file["file_bytes"], file["extension"], file["accepted"])
-            headers, *rows = sheet or [[]]
-            for offset in range(0, max(len(rows), 1), _ROWS_PER_BLOCK):
-                grid = rows[offset : offset + _ROWS_PER_BLOCK]
-                block = (file["source_file"], reason, headers, FIRST_DATA_ROW + offset, grid)
-                yield pa.record_batch([[value] for value in block], schema=BLOCKS)
+class _Sheet(NamedTuple):
+    """A file's reason for rejection, or else its headers and the wanted cells of each row that holds anything."""
 
+    reason: str | None
+    headers: list[str] = []
+    rows: dict[int, list[str | None]] = {}
+    lacks_decoder: bool = False
 
-def _open(content: bytes, extension: str, well_named: bool) -> tuple[str | None, list[Cells]]:
+
+def decode_files(batches: Iterator[pa.RecordBatch], wanted: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Turn each file into blocks of the cells under the ``wanted`` headers, or one empty block with a ``reason``."""
+    folder_at = cache(FileSystem.from_uri)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        try:
+            content = _fetch(file, *folder_at(file["drop_folder"])) if "drop_folder" in file else file["file_bytes"]
+        except (FileNotFoundError, PermissionError):
+            sheet = _Sheet(UNREADABLE)
+        else:
+            with content if isinstance(content, pa.NativeFile) else io.BytesIO(content) as opened:
+                sheet = _decode(opened, file["extension"], file["accepted"], wanted)
+        yield from _blocks(file["source_file"], sheet)
+
+
+def _fetch(file: dict, files: FileSystem, root: str) -> bytes | pa.NativeFile:
+    """A small file's bytes, so that a passing storage fault fails the task and not the file; a large one, opened."""
+    opened = files.open_input_file(f"{root}/{file['source_file']}")
+    if opened.size() > _SMALL_FILE_BYTES:
+        return opened
+    with opened:
+        return opened.read()
+
+
+def _blocks(name: str, sheet: _Sheet) -> Iterator[pa.RecordBatch]:
+    longest_row = max((sum(map(len, filter(None, row))) for row in sheet.rows.values()), default=0)
+    n_rows = min(_ROWS_PER_BLOCK, _CHARACTERS_PER_BLOCK // (longest_row + 1) + 1)
+    end = max(sheet.rows, default=0) + 1
+    for first in range(FIRST_DATA_ROW, max(end, FIRST_DATA_ROW + 1), n_rows):
+        grid = [sheet.rows.get(number, ()) for number in range(first, min(first + n_rows, end))]
+        block = (name, sheet.reason, sheet.lacks_decoder, sheet.headers, first, grid)
+        yield pa.record_batch([[value] for value in block], schema=BLOCKS)
+
+
+def _decode(content: BinaryIO, extension: str, well_named: bool, wanted: Sequence[str]) -> _Sheet:
     """The first reason to reject the file, or else its whole first sheet."""
     fault = NOT_ZIP if extension == "xlsx" else UNREADABLE
     try:
         if extension == "xls":
-            return (None, _first_legacy_sheet(content)) if well_named else (BAD_NAME, [])
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            return _narrow(_first_legacy_sheet(content), wanted) if well_named else _Sheet(BAD_NAME)
+        with zipfile.ZipFile(content) as archive:
             fault = UNREADABLE
-            return (None, _first_sheet(archive)) if well_named else (BAD_NAME, [])
+            return _narrow(_first_sheet(archive), wanted) if well_named else _Sheet(BAD_NAME)
     except MemoryError:
         raise
-    except Exception:
+    except Exception as error:
         # Damaged input can surface as almost any error of the zip, zlib and XML readers.
-        return fault, []
+        return _Sheet(fault, lacks_decoder=isinstance(error, ImportError))
+
+
+def _narrow(numbered_rows: Iterable[tuple[int, Cells]], wanted: Sequence[str]) -> _Sheet:
+    """Keep only the leftmost column of each wanted header, however far apart those lie."""
+    rows = {number: cells for number, cells in numbered_rows if cells}
+    headers = {column: text for column, text in sorted(rows.pop(1, {}).items()) if text}
+    leftmost = {text: column for column, text in reversed(headers.items())}
+    columns = [leftmost.get(text) for text in wanted]
+    narrowed = {number: list(map(rows.pop(number).get, columns)) for number in list(rows)}
+    return _Sheet(None, list(headers.values()), narrowed)
 
 
-def _first_legacy_sheet(content: bytes) -> list[Cells]:
+def _first_legacy_sheet(content: BinaryIO) -> Iterator[tuple[int, Cells]]:
     """The first sheet of a binary workbook. Without the optional package xlrd, such files are unreadable."""
     import xlrd
 
@@ -72,14 +117,15 @@ def _first_legacy_sheet(content: bytes) -> list[Cells]:
             return _shortest_decimal(repr(cell.value))
         if cell.ctype == xlrd.XL_CELL_BOOLEAN:
             return str(bool(cell.value))
-        return cell.value if cell.ctype == xlrd.XL_CELL_TEXT and cell.value else None
+        return cell.value if cell.ctype == xlrd.XL_CELL_TEXT else None
 
-    sheet = xlrd.open_workbook(file_contents=content).sheet_by_index(0)
-    return [[text(cell) for cell in row] for row in sheet.get_rows()]
+    sheet = xlrd.open_workbook(file_contents=content.read()).sheet_by_index(0)
+    for number, row in enumerate(sheet.get_rows(), start=1):
+        yield number, {column: text(cell) for column, cell in enumerate(row, start=1) if cell.value != ""}
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> list[Cells]:
-    """The leftmost worksheet, as wide as its row 1 and down to the last row that holds anything."""
+def _first_sheet(archive: zipfile.ZipFile) -> Iterator[tuple[int, Cells]]:
+    """The numbered rows of the leftmost worksheet."""
     (workbook,) = _linked_parts(archive, "", "officeDocument").values() or ["xl/workbook.xml"]
     root = ElementTree.fromstring(archive.read(workbook))
     ns = root.tag.removesuffix("workbook")
@@ -92,15 +138,12 @@ def _first_sheet(archive: zipfile.ZipFile) -> list[Cells]:
         for item in _elements(archive, part, ns + "si")
     ]
 
-    filled: dict[int, Cells] = {}
     number = 0
     for row in _elements(archive, sheet, ns + "row"):
         number = int(row.get("r", number + 1))
         if not 1 <= number <= _LAST_POSSIBLE_ROW:
             raise ValueError(f"Row {number} lies outside a worksheet.")
-        if cells := _cells(row, ns, shared):
-            filled[number] = cells[: len(filled.get(1, cells))]
-    return [filled.get(number, []) for number in range(1, max(filled, default=0) + 1)]
+        yield number, _cells(row, ns, shared)
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
@@ -128,8 +171,7 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 
 
 def _cells(row: Element, ns: str, shared: list[str]) -> Cells:
-    """A row's cells through the last non-empty one. Gaps and error cells are ``None``."""
-    filled: dict[int, str | None] = {}
+    filled: Cells = {}
     column, value_tag = 0, ns + "v"
     for cell in row.findall(ns + "c"):
         letters = cell.get("r", "").rstrip(digits)
@@ -145,7 +187,7 @@ def _cells(row: Element, ns: str, shared: list[str]) -> Cells:
             text = str(text in ("1", "true"))
         if text:
             filled[column] = None if kind == "e" else text
-    return list(map(filled.get, range(1, max(filled, default=0) + 1)))
+    return filled
 
 
 def _column_number(letters: str) -> int:

@@ -6,11 +6,12 @@ and spares the streams any state of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from learngain.plans.ingest import WorkbookStore
 from learngain.plans.reexports import SheetStore
+from learngain.sources.drop_folder import read_drop_folder
 from learngain.streaming.batches import start_stream
 
 
@@ -19,6 +20,17 @@ def stream_workbooks(files: DataFrame, store: WorkbookStore, every: str | None =
     return start_stream(files, lambda batch, _: store.load_new(batch), store.folder, every)
 
 
+def watch_drop_folder(
+    spark: SparkSession, folder: str, store: WorkbookStore, every: str | None = None
+) -> StreamingQuery:
+    """Add each workbook that arrives in a folder tree to the store exactly once.
+
+    Spark's file stream would skip hidden and empty files, so the stream only keeps time and each tick lists the tree.
+    """
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start_stream(ticks, lambda *_: store.load_new(read_drop_folder(spark, folder)), store.folder, every)
+
+
 def stream_reexports(deliveries: DataFrame, store: SheetStore, every: str | None = None) -> StreamingQuery:
     """Keep each file's newest version in the store while deliveries come split, retried and out of order."""
     return start_stream(deliveries, lambda batch, _: store.merge(batch), store.folder, every)

@@ -44,6 +44,11 @@ def test_load_adds_only_new_workbooks(drop, tmp_path, capsys):
     assert re.findall(r"loaded\| *(\d+)", capsys.readouterr().out) == ["2", "3"]
 
 
+def test_inventory_counts_files_by_status(drop, tmp_path, capsys):
+    run("inventory", "--drop-folder", drop, "--output", tmp_path / "out")
+    assert re.findall(r"loaded\| *(\d+)", capsys.readouterr().out) == ["2"]
+
+
 def test_merge_builds_the_summary(small_folder, tmp_path, capsys):
     run("merge", "--deliveries", f"{small_folder}/reexport_rows.parquet", "--store", tmp_path)
     assert "insert" in capsys.readouterr().out
@@ -53,7 +58,7 @@ def test_live_with_nothing_new_leaves_the_summary_as_it_is(small_folder, tmp_pat
     for _ in range(2):
         run("live", "score_changes", "--sheet-rows", f"{small_folder}/sheet_rows.parquet", "--store", tmp_path)
         assert "only showing top" in capsys.readouterr().out
-    assert [path.name for path in (tmp_path / "score_changes" / "changes").iterdir()] == ["commit=0"]
+    assert [path.name for path in (tmp_path / "score_changes" / "changes").glob("*/commit=*")] == ["commit=1"]
 
 
 def test_a_listed_query_can_be_written_as_csv(small_folder, tmp_path, capsys):

@@ -6,9 +6,10 @@ from datetime import timedelta
 
 import pytest
 
-from learngain.plans.ingest import WorkbookStore, ingest_csv, ingest_workbooks
+from learngain.plans.ingest import WorkbookStore, ingest_csv, ingest_workbooks, take_inventory
 from learngain.schemas import DECODED_ROWS, EXPORT_FILES
 from learngain.sources.drop_folder import read_drop_folder
+from learngain.streaming.ingest import watch_drop_folder
 from tests.stops import Stopped, stop_before_writing
 from tests.support import MOMENT, POST_FILE, PRE_FILE, column, frame, rows_of
 from tests.workbooks import export, file_record, put_files
@@ -27,6 +28,35 @@ def test_a_folder_tree_is_loaded_under_relative_paths_and_a_rerun_replaces_it(sp
     assert "1 not_zip" in caplog.text
 
 
+def test_a_folder_with_hidden_empty_and_huge_files_loads_like_its_file_table(spark, tmp_path):
+    drop = tmp_path / "exports [2025]"
+    verdicts = {
+        PRE_FILE: (ANN, "loaded", 1),
+        f"_archive/{POST_FILE}": (BOB, "loaded", 2),
+        f".sync/a:b/.{PRE_FILE}": (ANN, "loaded", 1),
+        f"a/_{PRE_FILE}": (ANN, "loaded", 1),
+        f"a/empty {PRE_FILE}": (b"", "not_zip", 0),
+        f"a/~${PRE_FILE}": (b"x", "lock_file", 0),
+        "budget.xlsx": (ANN, "other_name", 0),
+    }
+    put_files(drop, {name: content for name, (content, *_) in verdicts.items()})
+    with (drop / "recording.mp4").open("wb") as sparse:
+        sparse.truncate(2_200_000_000)
+    packed = frame(spark, [file_record(name, content) for name, (content, *_) in verdicts.items()], EXPORT_FILES)
+    expected = rows_of(ingest_workbooks(packed, str(tmp_path / "packed")))
+    rejects = rows_of(spark.read.parquet(str(tmp_path / "packed" / "rejects")))
+
+    assert rows_of(ingest_workbooks(read_drop_folder(spark, str(drop)), str(tmp_path / "batch"))) == expected
+    assert rows_of(spark.read.parquet(str(tmp_path / "batch" / "rejects"))) == rejects
+    store = WorkbookStore(spark, str(tmp_path / "watched"))
+    watch_drop_folder(spark, str(drop), store).awaitTermination()
+    assert (rows_of(store.responses()), rows_of(store.rejects())) == (expected, rejects)
+
+    accounted = [(name, len(content), *verdict) for name, (content, *verdict) in verdicts.items()]
+    inventory = take_inventory(spark, str(drop), str(tmp_path / "inventory"))
+    assert rows_of(inventory) == sorted([*accounted, ("recording.mp4", 2_200_000_000, "not_workbook", 0)])
+
+
 def test_a_run_without_usable_files_fails_and_keeps_earlier_responses(spark, tmp_path):
     def run(name, content):
         return ingest_workbooks(frame(spark, [file_record(name, content)], EXPORT_FILES), str(tmp_path))
@@ -104,3 +134,18 @@ def test_malformed_csv_is_set_aside(spark, tmp_path):
         *[("swapped.csv", "bad_header")] * 2,
     ]
     assert all(any(name in row.record for row in rejects) for name in ("short", "long", "dee"))
+
+
+@pytest.mark.parametrize("later_player", ["plain", '"two\nlines"'])
+def test_an_unclosed_quote_and_a_very_wide_record_cost_only_themselves(spark, tmp_path, later_player):
+    def line(number, player):
+        return ",".join(map(str, [*csv_record(number, player)[:-1], ""]))
+
+    good = [line(number, later_player if number == 50 else "plain") for number in range(101)]
+    lines = [",".join(DECODED_ROWS.names), good[0], line(900, '"unclosed'), *good[1:60], "x," * 21_000, *good[60:]]
+    put_files(tmp_path / "in", {"rows.csv": "\n".join(lines).encode()})
+
+    players = column(ingest_csv(spark, str(tmp_path / "in"), str(tmp_path / "out")), "player")
+    assert players == ["plain"] * 50 + [later_player.strip('"')] + ["plain"] * 50
+    rejects = spark.read.parquet(str(tmp_path / "out" / "rejected_records"))
+    assert rows_of(rejects.select("reason")) == [("bad_field_count",), ("bad_quoting",)]

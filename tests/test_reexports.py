@@ -1,5 +1,6 @@
 """Merging re-exports and refreshing the stored summary, in any order and through stops."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -9,16 +10,16 @@ from learngain.operators.scores import knowledge_summary
 from learngain.plans.reexports import SheetStore, attempt_summary_table, refresh_attempt_summary
 from learngain.queries import sql
 from learngain.schemas import DELIVERED_ROWS
-from learngain.sinks.commits import KeyedTable
+from learngain.sinks.commits import CommitFolder, KeyedTable
 from learngain.sources.tables import read_table
 from tests.stops import Stopped, stop_before_writing
 from tests.support import MOMENT, assert_same_rows, column, frame, rows_of, run_sql, sheet_row, sheet_rows, table
 
 
-def delivery(spark, number, players, days_later=0, first_row=2):
+def delivery(spark, number, players, days_later=0, first_row=2, **cells):
     exported_at = MOMENT + timedelta(days=days_later)
     rows = [
-        sheet_row(row, player=player, delivery_id=number, exported_at=exported_at)
+        sheet_row(row, player=player, delivery_id=number, exported_at=exported_at, **cells)
         for row, player in enumerate(players, first_row)
     ]
     return frame(spark, rows, DELIVERED_ROWS)
@@ -38,12 +39,15 @@ def test_a_file_is_replaced_whole_or_not_at_all(spark, store):
 
     for _ in range(2):
         store.merge(delivery(spark, 1, ["new"]))
-        assert store.commits() == [0, 1]
+        assert store.last_commit() == 2
     assert column(store.read(), "player") == ["new"]
 
 
-def test_the_rest_of_a_losing_delivery_can_make_it_win(spark, store):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_the_rest_of_a_losing_delivery_can_make_it_win(spark, store, compacted):
     store.merge(delivery(spark, 1, ["first part"], days_later=-1))
+    if compacted:
+        store.compact()
     assert column(store.read(), "player") == ["old"] * 3
     store.merge(delivery(spark, 1, ["second part"], days_later=1, first_row=3))
     assert column(store.read(), "player") == ["first part", "second part"]
@@ -53,11 +57,52 @@ def test_a_store_started_from_another_keeps_only_winners_and_still_knows_their_v
     store.merge(delivery(spark, 2, ["new"]))
     compacted = SheetStore(spark, str(tmp_path / "compacted"))
     compacted.start_with(store.read())
-    assert spark.read.parquet(str(tmp_path / "compacted" / "rows")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "compacted" / "snapshots")).count() == 1
     compacted.merge(delivery(spark, 2, ["new"]).union(delivery(spark, 1, ["outdated"])))
     assert column(compacted.read(), "player") == ["new"]
 
 
+def test_a_snapshot_is_read_without_any_join_and_a_stopped_one_loses_nothing(spark, store, capsys):
+    store.merge(delivery(spark, 1, ["new"]))
+    with stop_before_writing("snapshots"), pytest.raises(Stopped):
+        store.compact()
+    assert column(store.read(), "player") == ["new"]
+
+    store.compact()
+    store.merge(delivery(spark, 1, ["new"]))
+    assert column(store.read(), "player") == ["new"]
+    store.read().explain()
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
+
+
+def test_refreshing_one_file_reads_only_the_partition_of_its_test(spark, store, tmp_path, capsys):
+    summary = attempt_summary_table(spark, str(tmp_path / "summary"))
+    refresh_attempt_summary(store, summary)
+    # The other test's files are made unreadable on purpose, so that any scan of them fails.
+    for file in list((tmp_path / "sheets").rglob("test=01-pre/part-*")):
+        file.write_bytes(b"not Parquet")
+    store.merge(delivery(spark, 1, ["ann"], source_file="rmf02_post.xlsx"))
+    assert rows_of(refresh_attempt_summary(store, summary).select("player", "change")) == [("ann", "insert")]
+    store.read(["02-post"]).explain("formatted")
+    assert re.search(r"PartitionFilters: .*test#\d+ = 02-post", capsys.readouterr().out)
+
+
+def test_a_hundred_commits_are_read_from_few_folders_even_after_a_stop_while_packing(spark, tmp_path):
+    log = CommitFolder(spark, str(tmp_path), spark.range(1).schema)
+    for commit in range(1, 101):
+        log.write(spark.range(commit, commit + 1, numPartitions=1), commit)
+        if commit == 72:
+            with stop_before_writing("span=8"), pytest.raises(Stopped):
+                log.pack(commit)
+        else:
+            log.pack(commit)
+        assert log.last() == commit
+    for after in (0, 60, 99):
+        assert rows_of(log.read(100, after).select("id")) == [(number,) for number in range(after + 1, 101)]
+    # One folder of 64 commits, eight that were never packed, three of 8, and the last four.
+    assert len({path.rpartition("/")[0] for path in log.read(100).inputFiles()}) == 16
+
+
 def test_refreshing_after_each_portion_equals_one_merge_and_a_full_rebuild(spark, awkward_folder, tmp_path):
     store = SheetStore(spark, str(tmp_path / "sheets"))
     summary = attempt_summary_table(spark, str(tmp_path / "summary"))
@@ -87,4 +132,4 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, tmp_p
         keyed.apply(commit, table(spark, key=upserted, value=[commit] * len(upserted)), table(spark, key=[deleted]))
         expected = {key: value for key, value in expected.items() if key != deleted} | dict.fromkeys(upserted, commit)
         assert rows_of(keyed.read()) == sorted(expected.items())
-    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["commit=2", "commit=4"]
+    assert sorted(path.name for path in (tmp_path / "snapshots").glob("*/commit=*")) == ["commit=1", "commit=2"]

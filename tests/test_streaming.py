@@ -13,10 +13,9 @@ from learngain.plans.ingest import WorkbookStore
 from learngain.plans.reexports import SheetStore
 from learngain.queries import loading, sql, streams
 from learngain.schemas import DELIVERED_ROWS, SHEET_ROWS
-from learngain.sources.drop_folder import watch_drop_folder
 from learngain.sources.tables import stream_parquet
 from learngain.streaming import summaries
-from learngain.streaming.ingest import stream_reexports, stream_workbooks
+from learngain.streaming.ingest import stream_reexports, watch_drop_folder
 from tests.awkward_data import SCHEMAS, awkward_tables, write_tables
 from tests.stops import stop_after_writing, stop_before_writing
 from tests.support import POST_FILE, PRE_FILE, assert_same_rows, rows_of, run_sql
@@ -93,18 +92,17 @@ def test_a_watched_folder_loads_each_workbook_once(spark, tmp_path):
         os.utime(drop / POST_FILE, LONG_AGO)
         yield
 
-    run_with_a_stop(
-        drops(), lambda: stream_workbooks(watch_drop_folder(spark, str(drop)), store), stop_after_writing("ledger")
-    )
+    run_with_a_stop(drops(), lambda: watch_drop_folder(spark, str(drop), store), stop_after_writing("ledger"))
     loaded = store.responses().select("player", "source_file")
     assert rows_of(loaded) == [("ann", f"site 1/{PRE_FILE}"), ("bob", POST_FILE)]
     assert rows_of(store.rejects()) == [(PRE_FILE, "not_zip")]
 
 
 def test_streamed_and_batch_workbook_loads_agree(spark, medium_folder):
-    batch = count_responses(loading.ingest_workbooks_job(spark, medium_folder), "session", "timepoint")
-    streamed = streams.stream_workbook_ingest(spark, medium_folder)
-    assert rows_of(streamed.drop("n_files")) == rows_of(batch.drop("rating_sum", "n_agree"))
+    loaded, test = loading.ingest_workbooks_job(spark, medium_folder), ["session", "timepoint"]
+    n_files = loaded.select(*test, "source_file").distinct().groupBy(*test).count()
+    batch = n_files.join(count_responses(loaded, *test), test).drop("rating_sum", "n_agree")
+    assert rows_of(streams.stream_workbook_ingest(spark, medium_folder)) == rows_of(batch)
 
 
 def test_a_mistyped_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):

@@ -4,8 +4,10 @@ import html
 import io
 import re
 import sys
+import tracemalloc
 import zipfile
 from dataclasses import replace
+from importlib.util import find_spec
 from itertools import groupby
 from types import SimpleNamespace
 
@@ -105,7 +107,20 @@ def test_a_long_sheet_keeps_its_row_numbers_and_is_listed_once(spark):
     assert workbooks.sheet_headers(blocks).count() == 1
 
 
-def test_each_bad_file_gets_its_first_reason_and_gives_no_rows(spark):
+def test_a_header_in_the_last_column_costs_no_more_than_its_filled_cells():
+    content = workbook([["Player", "Team"], *[["ann", "red"]] * 50_000], lambda xml: xml.replace('r="B', 'r="XFD'))
+    file = {"source_file": [PRE_FILE], "extension": ["xlsx"], "accepted": [True], "file_bytes": [content]}
+    tracemalloc.start()
+    try:
+        blocks = pa.Table.from_batches(xlsx.decode_files([pa.record_batch(file)], wanted=["Team", "Player"]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [row for grid in blocks["grid"].to_pylist() for row in grid] == [["red", "ann"]] * 50_000
+    assert peak < 400 * 100_000 and blocks.nbytes < 20 * 100_000
+
+
+def test_each_bad_file_gets_its_first_reason_and_gives_no_rows(spark, caplog):
     grid = [["Player"], ["ann"], ["bob"]]
     good = workbook(grid)
     verdicts = {
@@ -128,11 +143,12 @@ def test_each_bad_file_gets_its_first_reason_and_gives_no_rows(spark):
     drop = files(spark, {name: content for name, (content, _) in verdicts.items()})
     rejects = {name: reason for name, (_, reason) in verdicts.items() if reason}
     assert dict(workbooks.quarantine_exports(drop).collect()) == rejects
+    assert ("1 .xls files" in caplog.text) == (find_spec("xlrd") is None)
     assert column(workbooks.read_workbooks(drop), "source_file") == [PRE_FILE, PRE_FILE]
 
 
 def test_legacy_workbooks_are_read_through_xlrd_where_it_is_installed(monkeypatch):
-    grid = [[(1, "Player")], [(1, "ann"), (2, 950.0), (4, 1), (5, 42), (0, "")]]
+    grid = [[(1, header) for header in "ABCDE"], [(1, "ann"), (2, 950.0), (4, 1), (5, 42), (0, "")]]
     sheet = SimpleNamespace(get_rows=lambda: [[SimpleNamespace(ctype=c, value=v) for c, v in row] for row in grid])
     stand_in = SimpleNamespace(
         open_workbook=lambda file_contents: SimpleNamespace(sheet_by_index=lambda index: sheet),
@@ -143,8 +159,8 @@ def test_legacy_workbooks_are_read_through_xlrd_where_it_is_installed(monkeypatc
     )
     monkeypatch.setitem(sys.modules, "xlrd", stand_in)
     file = {"source_file": ["old.xls"], "extension": ["xls"], "accepted": [True], "file_bytes": [b""]}
-    (block,) = next(xlsx.decode_files([pa.record_batch(file)])).to_pylist()
-    assert (block["headers"], block["grid"]) == (["Player"], [["ann", "950", "True", None, None]])
+    (block,) = next(xlsx.decode_files([pa.record_batch(file)], wanted="ABCDE")).to_pylist()
+    assert (block["headers"], block["grid"]) == (list("ABCDE"), [["ann", "950", "True", None, None]])
 
 
 def test_header_audit(spark):
