@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from learngain.distributed.checkpoints import materialise
 from learngain.distributed.lookup import Lookup
+from learngain.functions.file_names import base_name
 from learngain.functions.numbers import parse_number, varies
 from learngain.operators.grouping import per_attempt
 from learngain.operators.responses import score_answers, select_rows, tag_exports
 from learngain.operators.tally import count_responses, poll_questions
-from learngain.schemas import CELL_COLUMNS, REQUIRED_COLUMNS
+from learngain.schemas import CELL_COLUMNS, POST, PRE, REQUIRED_COLUMNS
 from learngain.settings import DEFAULTS, Settings
 
 _BAD_NUMBER_COUNTS = {"score_points": "n_bad_points", "total_score": "n_bad_total", "answer_time_sec": "n_bad_time"}
@@ -25,6 +26,40 @@ def export_tags(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def unpaired_exports(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The classes, each a folder and session, that lack one timepoint, and the files that may be the missing one.
+
+    A suspect lies in the same folder and is of that session or none. Its name is unusable or holds both timepoints.
+    """
+    name, accepted = base_name("source_file"), F.col("accepted")
+    suspect = F.when(~accepted | name.contains(PRE) & name.contains(POST), F.col("source_file"))
+    groups = materialise(
+        tag_exports(rows.select("source_file", "player").distinct(), settings)
+        .groupBy(F.regexp_extract("source_file", r"(?s)\A(.*)/", 1).alias("folder"), "session")
+        .agg(
+            *[F.expr(f"any(timepoint <=> '{timepoint}') AS has_{timepoint}") for timepoint in (PRE, POST)],
+            F.expr("count(DISTINCT source_file) FILTER (WHERE accepted) AS n_files"),
+            F.expr("count(DISTINCT player) FILTER (WHERE accepted) AS n_players"),
+            F.count_distinct(suspect).alias("n_suspects"),
+            F.min(suspect).alias("first_suspect"),
+        )
+    )
+    sessionless = groups.where("session IS NULL").selectExpr("folder", "n_suspects AS n_more", "first_suspect AS other")
+    return (
+        groups.where("session IS NOT NULL AND has_pre != has_post")
+        .join(sessionless.hint("merge"), "folder", "left")
+        .selectExpr(
+            "folder",
+            "session",
+            f"if(has_pre, '{POST}', '{PRE}') AS missing",
+            "n_files",
+            "n_players",
+            "n_suspects + coalesce(n_more, 0) AS n_suspects",
+            "least(first_suspect, other) AS first_suspect",
+        )
+    )
+
+
 def header_audit(sheet_headers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The missing, repeated and unknown headers of each file, given its first row as the array ``headers``."""
     known = [header.text for header in settings.headers]
@@ -38,7 +73,7 @@ def header_audit(sheet_headers: DataFrame, settings: Settings = DEFAULTS) -> Dat
         .when(occurrences == 0, "missing_optional")
     )
     return (
-        sheet_headers.withColumn("header", F.explode(F.array_union(F.array_compact("headers"), F.lit(known))))
+        sheet_headers.withColumn("header", F.explode(F.array_union("headers", F.lit(known))))
         .select("source_file", "header", finding.alias("finding"))
         .where("finding IS NOT NULL")
     )
@@ -139,19 +174,35 @@ def off_scale_answers(responses: DataFrame) -> DataFrame:
 
 
 def answer_key_conflicts(responses: DataFrame) -> DataFrame:
-    """Answers that exports mark both right and wrong for one question, which points to a miskeyed quiz.
+    """The exports that mark an answer the other way than most exports do, which points to a miskeyed quiz.
 
+    A file's key is how it marks most of its rows with that answer. Each dissenting file is named with that key,
+    ``marked_right``, and the numbers of files like and unlike it; where those are even, both sides are named.
     Poll statements have no key, and a blank or odd outcome is not a marking, so both are left out.
     """
+    option = ["question", "answer"]
     marked = responses.where("question IS NOT NULL").withColumn(
         "is_correct", F.expr("CASE WHEN lower(outcome) IN ('correct', 'incorrect') THEN is_correct END")
     )
-    counts = materialise(count_responses(marked, "question", "answer"))
-    disputed = counts.where("answer IS NOT NULL AND n_correct > 0 AND n_correct < n_answers")
+    counts = materialise(count_responses(marked, *option, "source_file"))
+    keys = counts.where("answer IS NOT NULL AND 2 * n_correct != n_answers").selectExpr(
+        *option, "source_file", "2 * n_correct > n_answers AS marked_right", "n_answers"
+    )
+    disputed = (
+        keys.groupBy(*option)
+        .agg(F.expr("count_if(marked_right) AS n_right"), F.expr("count_if(NOT marked_right) AS n_wrong"))
+        .where("n_right > 0 AND n_wrong > 0")
+    )
+    in_quizzes = Lookup.of(poll_questions(counts)).join_onto(disputed, ["question"], ["answer"], "left_anti")
     return (
-        Lookup.of(poll_questions(counts))
-        .join_onto(disputed, ["question"], spread_by=["answer"], how="left_anti")
-        .selectExpr("question", "answer", "n_correct AS n_marked_right", "n_answers - n_correct AS n_marked_wrong")
+        Lookup.of(in_quizzes)
+        .join_onto(keys, option, spread_by=["source_file"])
+        .selectExpr(
+            *keys.columns,
+            "if(marked_right, n_right, n_wrong) AS n_files_alike",
+            "if(marked_right, n_wrong, n_right) AS n_files_unlike",
+        )
+        .where("n_files_alike <= n_files_unlike")
     )
 
 

@@ -13,6 +13,12 @@ from learngain.operators.responses import select_rows
 from learngain.operators.tally import count_responses
 from learngain.schemas import POST, PRE, ROW_KEY
 
+# The value that chi-square with one degree of freedom exceeds by chance once in a hundred times.
+_CRITICAL_CHI_SQUARE = 6.635
+
+# Mantel and Fleiss: the test holds only if the expected right answers are this far from both possible extremes.
+_MIN_LEEWAY = 5
+
 
 def _with_rest_scores(responses: DataFrame) -> DataFrame:
     """Knowledge answers with ``item``, 1 if right, and ``rest``, the fraction right of the attempt's others."""
@@ -43,7 +49,8 @@ def question_fairness(responses: DataFrame, cohort: str = "experience", n_levels
     """Whether a question is harder for one cohort than for equally able players of the other cohorts.
 
     Players are matched by their level on the rest of the attempt. ``odds_ratio`` is the Mantel-Haenszel
-    estimate over those levels: below 1, the question works against the cohort.
+    estimate over those levels, and ``chi_square`` its test statistic with continuity correction. A ratio below 1
+    means little by itself: ``works_against`` is true only where it is significant at one percent on enough answers.
     """
     stratum = ["question", "level"]
     counts = materialise(
@@ -53,6 +60,9 @@ def question_fairness(responses: DataFrame, cohort: str = "experience", n_levels
         .agg(F.expr("count(*) AS n"), F.expr("double(sum(item)) AS n_right"))
     )
     totals = counts.groupBy(*stratum).agg(F.expr("sum(n) AS n_all"), F.expr("sum(n_right) AS n_all_right"))
+    expected = "sum(n * n_all_right / n_all)"
+    variance = "try_divide(n * n_all_right * (n_all - n) * (n_all - n_all_right), pow(n_all, 2) * (n_all - 1))"
+    fewest, most = "sum(greatest(0, n + n_all_right - n_all))", "sum(least(n, n_all_right))"
     return (
         Lookup.of(totals)
         .join_onto(counts, stratum, spread_by=[cohort])
@@ -63,7 +73,13 @@ def question_fairness(responses: DataFrame, cohort: str = "experience", n_levels
             F.try_divide(
                 F.expr("sum(n_right * others_wrong / n_all)"), F.expr("sum((n - n_right) * others_right / n_all)")
             ).alias("odds_ratio"),
+            F.expr(f"{expected} - sum(n_right) AS shortfall"),
+            F.expr(f"sum({variance}) AS variance"),
+            F.expr(f"round(least({expected} - {fewest}, {most} - {expected}), 6) >= {_MIN_LEEWAY} AS testable"),
         )
+        .withColumn("chi_square", F.expr("try_divide(pow(greatest(abs(shortfall) - 0.5D, 0), 2), variance)"))
+        .withColumn("works_against", F.expr(f"testable AND shortfall > 0 AND chi_square >= {_CRITICAL_CHI_SQUARE}D"))
+        .drop("shortfall", "variance", "testable")
     )
 
 

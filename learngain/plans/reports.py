@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from learngain.distributed.checkpoints import materialise
 from learngain.distributed.concurrency import concurrently
+from learngain.distributed.ranking import running_totals
 from learngain.operators.audits import export_tags
 from learngain.operators.catalog import question_catalog
 from learngain.operators.metrics import metrics_summary, summarise
@@ -53,7 +54,8 @@ class ReportFolder:
             for column in PROFILE_TEXTS
             for timepoint in (PRE, POST)
         }
-        return write_csv(table.sortWithinPartitions(*ENROLMENT), self._prefixed(name), headers)
+        ranged = materialise(table).repartitionByRange(*ENROLMENT) if self.settings.sort_across_files else table
+        return write_csv(ranged.sortWithinPartitions(*ENROLMENT), self._prefixed(name), headers)
 
     def write_metrics(self, metrics: DataFrame) -> DataFrame:
         """Write the metric table, whose length the settings and sessions fix, as one file."""
@@ -112,6 +114,28 @@ def write_reports(responses: DataFrame, output_folder: str, settings: Settings =
     return reduce(DataFrame.union, totals)
 
 
+def write_indexed_player_reports(responses: DataFrame, output_folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replace the four player reports, each sorted as a whole, and return every stored record's ``position``."""
+    folder = ReportFolder(output_folder, replace(settings, sort_across_files=True))
+    enrolments = materialise(with_outcomes(enrolment_profiles(responses, settings), settings))
+    tables = {
+        "pre_summary": attempts_at(enrolments, PRE),
+        "post_summary": attempts_at(enrolments, POST),
+        "wide_summary": percentile_rank(enrolments).select(*WIDE_SUMMARY_COLUMNS),
+        "participant_summary": participant_wide(enrolments, settings),
+    }
+
+    def stored_records(name: str) -> DataFrame:
+        # One task reads each file from start to end, so the ids follow its records.
+        place = ["input_file_name() AS file", "monotonically_increasing_id() AS record"]
+        stored = folder.write_player_table(tables[name], name)
+        return stored.selectExpr(f"'{name}' AS report", "player", "session", *place, "1 AS n")
+
+    records = concurrently(responses.sparkSession, *[partial(stored_records, name) for name in tables])
+    numbered = running_totals(reduce(DataFrame.union, records), ["n"], order_by=["file", "record"], per=["report"])
+    return numbered.selectExpr("report", "n_running AS position", "player", "session")
+
+
 def _warn_of_unmatched_groups(tally: DataFrame, settings: Settings) -> None:
     """Such a group has no rows in the metric table, which usually means that a statement was reworded."""
     (matched,) = assign_groups(tally, settings.keyword_groups).selectExpr("collect_set(group_id)").first()

@@ -60,7 +60,7 @@ def pseudonym_collisions(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def answer_key_conflicts(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The answers that are marked right in some exports and wrong in others."""
+    """The exports that mark an answer right where most mark it wrong, or the reverse."""
     return audits.answer_key_conflicts(load_responses(spark, data_folder))
 
 
@@ -72,3 +72,8 @@ def straight_lined_polls(spark: SparkSession, data_folder: str) -> DataFrame:
 def cleaning_impact(spark: SparkSession, data_folder: str) -> DataFrame:
     """How the headline figures move once copied files are dropped and name variants merged."""
     return repairs.cleaning_impact(load_sheet_rows(spark, data_folder))
+
+
+def unpaired_exports(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The classes that lack their before or after export, and misnamed files that may be it."""
+    return audits.unpaired_exports(load_sheet_rows(spark, data_folder))

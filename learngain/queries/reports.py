@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from learngain.distributed.checkpoints import materialise, scratch_folder
 from learngain.operators.catalog import question_catalog
+from learngain.operators.history import dashboard_history
 from learngain.operators.metrics import metrics_summary, summarise
 from learngain.operators.participants import enrolment_profiles, participant_wide
 from learngain.operators.scores import knowledge_wide, wide_summary
@@ -13,6 +14,8 @@ from learngain.operators.words import top_words
 from learngain.plans import ingest, reports
 from learngain.queries.inputs import load_export_files, load_responses, load_sheet_rows
 from learngain.schemas import POST, PRE
+from learngain.sinks.files import write_table
+from learngain.sources.tables import read_table
 
 
 def _new_report_folder(spark: SparkSession) -> reports.ReportFolder:
@@ -70,3 +73,14 @@ def top_words_report(spark: SparkSession, data_folder: str) -> DataFrame:
 def pseudonymised_share(spark: SparkSession, data_folder: str) -> DataFrame:
     """Write and return a copy of the responses with pseudonyms in place of player names."""
     return ingest.share_responses(load_responses(spark, data_folder), scratch_folder(spark, "share"))
+
+
+def player_report_index(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Write the four player reports sorted from first record to last, and return where each record stands."""
+    return reports.write_indexed_player_reports(load_responses(spark, data_folder), scratch_folder(spark, "reports"))
+
+
+def backfill_dashboard_history(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Write and return what the dashboard would have shown at the end of each month."""
+    history = dashboard_history(load_sheet_rows(spark, data_folder), read_table(spark, data_folder, "reexport_rows"))
+    return write_table(history, scratch_folder(spark, "history"))

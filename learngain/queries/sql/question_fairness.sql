@@ -19,10 +19,15 @@ two_by_two AS (
     FROM (SELECT DISTINCT question, level, experience FROM levelled WHERE experience IS NOT NULL) AS own
     JOIN levelled AS answer USING (question, level)
     GROUP BY question, level, own.experience
-)
+),
+margins AS (SELECT *, (a + b + c + d)::DOUBLE AS n, (a + b) * (a + c) / n AS expected FROM two_by_two)
 SELECT
     question, experience,
     sum(a + b)::BIGINT AS n_answers,
-    sum(a * d / (a + b + c + d)) / nullif(sum(b * c / (a + b + c + d)), 0) AS odds_ratio
-FROM two_by_two
+    sum(a * d / n) / nullif(sum(b * c / n), 0) AS odds_ratio,
+    pow(greatest(abs(sum(a - expected)) - 0.5, 0), 2)
+        / nullif(sum(expected * (c + d) * (b + d) / n / nullif(n - 1, 0)), 0) AS chi_square,
+    round(least(sum(expected - greatest(0, a - d)), sum(a + least(b, c) - expected)), 6) >= 5
+        AND sum(a - expected) < 0 AND chi_square >= 6.635 AS works_against
+FROM margins
 GROUP BY question, experience
