@@ -53,7 +53,8 @@ def text_statistics() -> dict[str, Column]:
         "n_words": n_words.cast("double"),
         "characters_per_word": per(n_characters, n_words),
         "words_per_line": per(n_words, n_lines),
-        "distinct_word_share": per(F.size(F.array_distinct(words)), n_words),
+        # Herdan's ratio of logarithms. The plain share of distinct words would fall with a text's length.
+        "word_variety": F.log1p(F.size(F.array_distinct(words))) / F.log1p(F.greatest(n_words, F.lit(1))),
         "distinct_line_share": per(F.size(F.array_distinct(lines)), n_lines),
         "short_word_share": per(count(r"\s\p{L}{1,3}(?=\s)"), n_words),
         "capital_share": per(count(r"\p{Lu}"), n_characters),

@@ -40,7 +40,7 @@ def test_a_planted_conjunction_is_the_strongest_rule():
 
 def test_statistics_of_a_hand_counted_text(spark):
     statistics = documents(spark, [(1, "Go on 42!\n\nGo on 42!\n$, x.")]).withColumns(text_statistics()).first()
-    expected = [8, 26 / 8, 8 / 3, 5 / 8, 2 / 3, 3 / 8, 2 / 26, 4 / 26, 1 / 8, 2 / 8, 2 / 8]
+    expected = [8, 26 / 8, 8 / 3, np.log(6) / np.log(9), 2 / 3, 3 / 8, 2 / 26, 4 / 26, 1 / 8, 2 / 8, 2 / 8]
     assert [statistics[name] for name in text_statistics()] == pytest.approx(expected)
 
 
