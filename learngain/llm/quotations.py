@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learngain.distributed.checkpoints import materialise
+from learngain.distributed.checkpoints import materialise, materialise_pass
 from learngain.distributed.lookup import KeyShards
 from learngain.distributed.ranking import running_totals
 from learngain.llm.words import text_or_empty
@@ -182,5 +182,5 @@ def _places_in_chains(heads: DataFrame, continuations: DataFrame) -> DataFrame:
         steps = climbing.selectExpr("number AS climber", "ancestor AS number", "place AS distance")
         reached = steps.join(places.hint("merge"), "number")
         climbed = reached.selectExpr("climber", "ancestor", "head", "distance + place")
-        places = materialise(places.where("ancestor IS NULL").union(climbed).repartition("number"))
+        places = materialise_pass(places.where("ancestor IS NULL").union(climbed).repartition("number"))
     return places.drop("ancestor")
