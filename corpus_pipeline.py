@@ -7,6 +7,8 @@ rows is stated by the operator that a stage calls.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from learngain.llm.near_duplicates import without_near_duplicates
 from learngain.llm.queries import QUALITY_THRESHOLD, SOURCE_WEIGHTS, TOKEN_RANKS, quality_model
 from learngain.llm.substrings import without_repeats
 from learngain.llm.vocabulary import Vocabulary, tokenizer_file
+from learngain.session import build_session
 from learngain.sources.tables import read_table
 
 
@@ -61,12 +64,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and read back for the next."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is stored under its stage's name and read back for the next.
+
+    Without an ``output_folder``, the results go to a new folder below ``spark.checkpoint.dir``.
+    """
+    folder = output_folder or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
