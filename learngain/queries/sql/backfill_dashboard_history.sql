@@ -12,14 +12,15 @@ newest AS (
         regexp_extract(name, 'rmf([0-9]{2})', 1) AS session,
         CASE WHEN contains(name, 'pre') THEN 'pre' WHEN contains(name, 'post') THEN 'post' END AS timepoint
     FROM months JOIN versions ON arrived <= month
-    QUALIFY row_number() OVER (PARTITION BY step, source_file ORDER BY exported_at DESC, delivery_id DESC NULLS LAST) = 1
+    WINDOW by_age AS (PARTITION BY step, source_file ORDER BY exported_at DESC, delivery_id DESC NULLS LAST)
+    QUALIFY row_number() OVER by_age = 1
 ),
 shown AS (SELECT * FROM newest WHERE session != '' AND timepoint IS NOT NULL),
+sent AS (SELECT *, try_cast(if(contains(total_score, '_'), NULL, total_score) AS DOUBLE) AS total FROM delivered),
 attempts AS (
     SELECT step, player, session, timepoint, max(total) FILTER (isfinite(total)) AS score
     FROM shown
-    JOIN (SELECT *, try_cast(if(contains(total_score, '_'), NULL, total_score) AS DOUBLE) AS total FROM delivered) AS sent
-        ON sent.source_file = shown.source_file AND sent.delivery_id IS NOT DISTINCT FROM shown.delivery_id
+    JOIN sent ON sent.source_file = shown.source_file AND sent.delivery_id IS NOT DISTINCT FROM shown.delivery_id
     WHERE player IS NOT NULL
     GROUP BY ALL
 ),
