@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from learngain.llm.arrays import bounds_of, bytes_column, flat_bytes, list_column, spans_column
 from learngain.llm.batches import convert_column
-from learngain.llm.encoder import Encoder, encodable_text
+from learngain.llm.encoder import encodable_text, worker_encoder
 from learngain.llm.vocabulary import Vocabulary
 
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
@@ -30,11 +30,11 @@ def encode_texts(
     Every row is encoded whole and on its own, whatever its id and however often it repeats. Null and empty texts
     have no ids. Other columns pass through, unless named like an output. An empty table stays empty.
     """
-    encoder = Encoder(vocabulary)
+    encoder = worker_encoder(documents.sparkSession, vocabulary)
     token_lengths = pc.binary_length(_byte_table(vocabulary)).to_numpy() if offsets else None
 
     def encode(texts: pa.Array) -> list[pa.Array | np.ndarray]:
-        ids, bounds = encoder.encode(texts)
+        ids, bounds = encoder().encode(texts)
         encoded = [np.diff(bounds), ids_column(ids, bounds, packed)]
         return [*encoded, _character_offsets(texts, token_lengths[ids], bounds)] if offsets else encoded
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from learngain.llm.arrays import bounds_of, bytes_column, flat_bytes
@@ -26,11 +26,20 @@ def encodable_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
+def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function for tasks that gives their Python worker's encoder, which thus remembers from task to task.
+
+    Every worker unpickles a broadcast value once and keeps it, so an empty one serves as a place of its own.
+    """
+    place = spark.sparkContext.broadcast({})
+    return lambda: place.value.setdefault("encoder", Encoder(vocabulary))
+
+
 class Encoder:
     """Gives the ids that the library gives for whole texts, at a fraction of the cost.
 
     Texts are cut into pieces wherever the vocabulary says that it is safe, and worked through in chunks of about
-    ``chunk_bytes`` however long they are. Only pieces that the task has not met before go to the library.
+    ``chunk_bytes`` however long they are. Only pieces that a bounded memory does not hold go to the library.
     """
 
     def __init__(self, vocabulary: Vocabulary, chunk_bytes: int = BATCH_BYTES) -> None:
@@ -65,9 +74,7 @@ class Encoder:
         start = 0
         for low in range(0, len(data), self._chunk_bytes):
             high = min(low + self._chunk_bytes, len(data))
-            following = data[low + 1 : high + 1]
-            ends_piece = np.zeros(high - low, bool)
-            ends_piece[: len(following)] = self._vocabulary.safe_cuts[data[low : low + len(following)], following]
+            ends_piece = np.append(self._vocabulary.may_cut(data[low : high + 1]), True)[: high - low]
             ends_piece[text_bounds[(text_bounds > low) & (text_bounds <= high)] - low - 1] = True
             cuts = np.concatenate([[start], np.flatnonzero(ends_piece) + low + 1])
             start = cuts[-1]
@@ -78,12 +85,11 @@ class Encoder:
             self._remembered, self._remembered_bytes = {}, 0
         self._library = self._library or self._vocabulary.open()
         pieces = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._remembered.get, pieces))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _PIECES_PER_CALL):
-            indices = unknown[first : first + _PIECES_PER_CALL]
-            new = pieces[indices].tolist()
-            for index, piece, ids in zip(indices, new, self._library(new), strict=True):
-                packed[index] = self._remembered[piece] = array("I", ids).tobytes()
-                self._remembered_bytes += len(piece) + 4 * len(ids) + _OVERHEAD_BYTES_PER_PIECE
-        return pa.array(packed, pa.binary())
+        packed = pa.array(list(map(self._remembered.get, pieces)), pa.binary())
+        unknown = packed.is_null()
+        new = pieces[unknown.to_numpy(zero_copy_only=False)].tolist()
+        calls = (self._library(new[at : at + _PIECES_PER_CALL]) for at in range(0, len(new), _PIECES_PER_CALL))
+        encoded = list(chain.from_iterable(calls))
+        self._remembered.update(zip(new, encoded, strict=True))
+        self._remembered_bytes += sum(map(len, chain(new, encoded))) + _OVERHEAD_BYTES_PER_PIECE * len(new)
+        return pc.replace_with_mask(packed, unknown, pa.array(encoded, pa.binary()))

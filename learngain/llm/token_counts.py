@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learngain.llm.batches import convert_column
-from learngain.llm.encoder import Encoder, encodable_text
+from learngain.llm.encoder import encodable_text, worker_encoder
 from learngain.llm.vocabulary import Vocabulary
 
 
@@ -21,8 +21,8 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, limit: int = 512)
     Every row is counted on its own, whatever its id and however often it repeats. Null and empty texts have no
     bytes and no tokens. Other columns pass through, unless named like an output. An empty table stays empty.
     """
-    encoder = Encoder(vocabulary)
+    encoder = worker_encoder(documents.sparkSession, vocabulary)
     text = encodable_text()
     measured = documents.withColumns({"text": text, "n_bytes": F.octet_length(text).cast("bigint")})
-    counted = convert_column(measured, "text", lambda texts: [encoder.count(texts)], "n_tokens bigint")
+    counted = convert_column(measured, "text", lambda texts: [encoder().count(texts)], "n_tokens bigint")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

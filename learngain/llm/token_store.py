@@ -38,7 +38,7 @@ from learngain.distributed.ranking import running_totals
 from learngain.llm.arrays import bounds_of, run_starts
 from learngain.llm.batches import BATCH_BYTES, by_bytes
 from learngain.llm.byte_bpe import ids_column, ids_type
-from learngain.llm.encoder import Encoder, encodable_text
+from learngain.llm.encoder import encodable_text, worker_encoder
 from learngain.llm.perfect_hash import buckets_of, find_pilots, slots_of
 from learngain.llm.vocabulary import Vocabulary
 
@@ -168,7 +168,7 @@ def write_token_store(
         files.create_dir(f"{root}/{part}")
     store = TokenStore(folder, files, root, id_bytes=2 if max(vocabulary.n_ids - 1, end_id) < 2**16 else 4)
 
-    placed = _write_shards(documents, store, Encoder(vocabulary), end_id, shard_tokens)
+    placed = _write_shards(documents, store, vocabulary, end_id, shard_tokens)
     n_documents = placed.count()
     n_parallel = min(_n_shuffle_partitions(spark), n_documents // _MIN_KEYS_PER_TABLE)
     store = store._replace(n_documents=n_documents, n_tables=max(n_parallel, n_documents // _MAX_KEYS_PER_TABLE + 1))
@@ -180,14 +180,15 @@ def write_token_store(
 
 
 def _write_shards(
-    documents: DataFrame, store: TokenStore, encoder: Encoder, end_id: int, shard_tokens: int
+    documents: DataFrame, store: TokenStore, vocabulary: Vocabulary, end_id: int, shard_tokens: int
 ) -> DataFrame:
     """Write the ids now, and return each document's ``shard``, ``offset`` and ``n_tokens``."""
+    encoder = worker_encoder(documents.sparkSession, vocabulary)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, pa.RecordBatch]]:
         shard, filled = TaskContext.get().partitionId() * _SHARDS_PER_TASK, 0
         for batch in by_bytes(batches, "text"):
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             ids, bounds = np.insert(ids.astype(store.id_type), bounds[1:], end_id), bounds + np.arange(len(bounds))
             first = 0
             while first < len(batch):

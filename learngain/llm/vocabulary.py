@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import codecs
 import json
 import os
 import string
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -16,9 +18,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 # Byte-level vocabularies spell the visible Latin-1 bytes as themselves and the others, in order, from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_HIDDEN_BYTES = [byte for byte in range(0x100) if byte not in _VISIBLE_BYTES]
-_BYTE_TO_CHARACTER = {byte: 0x100 + number for number, byte in enumerate(_HIDDEN_BYTES)}
-_CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
+_HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+_BYTE_TABLE = "".join(chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
+_CHARACTER_TO_BYTE = {character: byte for byte, character in enumerate(_BYTE_TABLE)}
 
 _LAST_SPACE_CHARACTER = 0x3000
 
@@ -52,14 +54,34 @@ class Vocabulary(NamedTuple):
         cuts = _safe_cuts(config["added_tokens"]) if _is_plain_byte_level(config) else no_cuts
         return cls(serialised, max(tokenizer.get_vocab().values()) + 1, cuts)
 
-    def open(self) -> Callable[[list[str]], list[list[int]]]:
-        """The library's batch encoder, without begin or end tokens. It keeps to the one core that a task has."""
+    def may_cut(self, data: np.ndarray) -> np.ndarray:
+        """Whether a cut after each byte of a text, but the last, is safe."""
+        return self.safe_cuts.ravel().take(_telling_bytes(data)[:-1].astype(np.uint16) << 8 | data[1:])
+
+    def open(self) -> Callable[[list[str]], list[bytes]]:
+        """A batch encoder that gives packed ids without begin or end tokens, on the one core that a task has."""
         if isinstance(self.serialised, bytes):
             processor = SentencePieceProcessor(model_proto=self.serialised)
-            return lambda texts: processor.encode(texts, num_threads=1)
+            return lambda texts: [array("I", ids).tobytes() for ids in processor.encode(texts, num_threads=1)]
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.serialised)
-        return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        merge = tokenizer.model.tokenize
+
+        def encode(texts: list[str]) -> list[bytes]:
+            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+        def encode_word(word: str) -> bytes:
+            spelled, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_TABLE)
+            return array("I", [token.id for token in merge(spelled)]).tobytes()
+
+        def encode_byte_level(texts: list[str]) -> list[bytes]:
+            """A run of letters is one match of the split pattern, so it can skip the library's costly splitting."""
+            is_word = [text.removeprefix(" ").isalpha() for text in texts]
+            others = iter(encode([text for text, word in zip(texts, is_word, strict=True) if not word]))
+            return [encode_word(text) if word else next(others) for text, word in zip(texts, is_word, strict=True)]
+
+        return encode_byte_level if self.safe_cuts.any() else encode
 
     def token_bytes(self) -> dict[int, bytes]:
         """The bytes that each id of a byte-level vocabulary stands for."""
@@ -67,14 +89,14 @@ class Vocabulary(NamedTuple):
             raise ValueError("Only the ids of a byte-level BPE vocabulary stand for exact bytes.")
         config = json.loads(self.serialised)
         spellings = config["model"]["vocab"].items()
-        ordinary = {number: token.translate(_CHARACTER_TO_BYTE).encode("latin-1") for token, number in spellings}
+        ordinary = {number: bytes(map(_CHARACTER_TO_BYTE.get, token)) for token, number in spellings}
         return ordinary | {token["id"]: token["content"].encode() for token in config["added_tokens"]}
 
 
 def _from_ranks(file: Path) -> Tokenizer:
     """A rank file lets any two tokens merge if together they spell a third, the lowest-ranked third first."""
     ranks = {
-        base64.b64decode(token).decode("latin-1").translate(_BYTE_TO_CHARACTER): int(rank)
+        base64.b64decode(token).decode("latin-1").translate(_BYTE_TABLE): int(rank)
         for token, rank in (line.split() for line in file.read_bytes().splitlines() if line)
     }
     merges = [
@@ -96,9 +118,17 @@ def _is_plain_byte_level(config: dict) -> bool:
         and (splitter.get("type"), splitter.get("use_regex")) == ("ByteLevel", True)
         and not splitter["add_prefix_space"]
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in config["added_tokens"])
+        and all(set(token["content"]) & set(string.punctuation) for token in config["added_tokens"])
     )
 
 
+def _telling_bytes(data: np.ndarray) -> np.ndarray:
+    """Let the first byte stand for the second in characters from U+00C0 to U+07FF, none of which is white space."""
+    telling = data.copy()
+    np.copyto(telling[1:], data[:-1], where=(data[:-1] >= 0xC3) & (data[:-1] <= 0xDF))
+    return telling
+
+
 def _safe_cuts(added_tokens: list[dict]) -> np.ndarray:
     """No match of the split pattern runs from a visible character into white space, or from a word into a mark."""
     safe = np.zeros((256, 256), bool)
@@ -107,5 +137,5 @@ def _safe_cuts(added_tokens: list[dict]) -> np.ndarray:
     safe[np.ix_(list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode()))] = True
     for token in added_tokens:
         spelled = np.frombuffer(token["content"].encode(), np.uint8)
-        safe[spelled[:-1], spelled[1:]] = False
+        safe[spelled[:-1], spelled[1:]] = safe[_telling_bytes(spelled)[:-1], spelled[1:]] = False
     return safe

@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from learngain.llm import queries
 from learngain.llm.batches import BATCH_BYTES, by_bytes
@@ -52,6 +52,11 @@ def test_cutting_texts_never_changes_their_ids(tiny_chunk_encoders, library_enco
         assert encoder.count(pa.array(texts, pa.string())).tolist() == np.diff(bounds).tolist()
 
 
+def test_every_character_that_python_calls_a_letter_is_one_to_the_split_pattern():
+    letters = "".join(filter(str.isalpha, map(chr, range(0x110000))))
+    assert len(pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(f" {letters}")) == 1
+
+
 def test_batches_are_cut_by_bytes_and_a_long_text_is_alone():
     lengths = [BATCH_BYTES // 2, BATCH_BYTES // 2, 1, 2 * BATCH_BYTES, 1, 0]
     batch = pa.record_batch({"text": ["x" * length for length in lengths] + [None]})
