@@ -7,12 +7,32 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learngain.distributed.checkpoints import materialise
-from learngain.distributed.lookup import KeyShards
-from learngain.distributed.tiles import TILE
+from learngain.distributed.lookup import KeyShards, Lookup
+from learngain.distributed.tiles import TILE, into_tiles
+
+_MIN_ROWS_PER_BLOCK = 32
+
+
+def tile_strays(nodes: DataFrame, group: Sequence[str], fill: Column) -> DataFrame:
+    """Cut each group into tiles in which a ``node`` that ``is_stray`` meets all nodes, and the others only strays.
+
+    ``fill`` is the share of a block that a node takes. A few strays are cheap to copy, so the others are then cut
+    into blocks hardly larger than theirs.
+    """
+    is_stray = F.col("is_stray")
+    stray_fill, other_fill = (F.sum(F.when(kind, fill).otherwise(0)) for kind in (is_stray, ~is_stray))
+    worth_cutting = F.expr(f"count_if(NOT is_stray) / greatest(count_if(is_stray), {_MIN_ROWS_PER_BLOCK})")
+    sizes = nodes.groupBy(*group).agg(
+        F.ceil(stray_fill).alias("n_stray_blocks"),
+        F.ceil(F.greatest(other_fill, worth_cutting)).alias("n_other_blocks"),
+    )
+    sized = Lookup.of(sizes.where("n_stray_blocks > 0")).join_onto(nodes, group, spread_by=["node"])
+    block = "if(is_stray, pmod(xxhash64(node), n_stray_blocks), n_stray_blocks + pmod(xxhash64(node), n_other_blocks))"
+    return into_tiles(sized, F.expr(block), F.expr("n_stray_blocks + if(is_stray, n_other_blocks, 0)"))
 
 
 def compare_tiles(

@@ -24,11 +24,10 @@ from learngain.distributed.checkpoints import materialise
 from learngain.distributed.components import connected_components
 from learngain.distributed.lookup import KeyShards, Lookup
 from learngain.distributed.ranking import top_rows
-from learngain.distributed.tiles import into_tiles
 from learngain.llm.arrays import owners_of
 from learngain.llm.bag_minhash import Bags
 from learngain.llm.batches import convert_column
-from learngain.llm.linking import compare_tiles, spanning_stars, with_class_ids
+from learngain.llm.linking import compare_tiles, spanning_stars, tile_strays, with_class_ids
 from learngain.llm.words import text_or_empty
 
 _PAIRS_PER_SHARD = 256
@@ -100,23 +99,25 @@ def _classify(documents: DataFrame, settings: MinHashSettings) -> tuple[DataFram
     nodes = materialise(
         rows.groupBy("digest", "buckets").agg(F.expr("min(doc_id) AS first_id"), F.expr("min(row_id) AS node"))
     )
-    members = _bucket_members(nodes)
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    buckets = KeyShards(entries, ["bucket"])
+    members = _bucket_members(entries, buckets)
     bags = _bags(texts, nodes.join(members, "node", "left_semi"), settings)
 
     classes = materialise(connected_components(nodes.drop("buckets"), _links_to_leaders(members, bags, settings)))
-    stray_links = _links_of_strays(members, classes.select("node", "component"), bags, settings)
+    contested = _contested(members, classes.select("node", "component"), buckets)
+    stray_links = _links_of_strays(contested, bags, settings)
     by_class = classes.selectExpr("digest", "first_id", "component AS node")
     return rows.drop("buckets"), with_class_ids(connected_components(by_class, stray_links, ["digest"]), "digest")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
+def _bucket_members(entries: DataFrame, buckets: KeyShards) -> DataFrame:
     """The entries of buckets with several nodes. The ``leader`` is the member with the most bucket mates overall."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = Lookup.of(entries.groupBy("bucket").agg(F.expr("count(*) - 1 AS n_mates")).where("n_mates > 0"))
+    shared = entries.groupBy("bucket").agg(F.expr("count(*) - 1 AS n_mates")).where("n_mates > 0")
     centrality = F.sum("n_mates").over(Window.partitionBy("node"))
-    members = materialise(shared.join_onto(entries, ["bucket"], spread_by=["node"]).withColumn("n_mates", centrality))
+    members = materialise(buckets.join(entries, shared, spread_by=["node"]).withColumn("n_mates", centrality))
     leaders = members.groupBy("bucket").agg(F.expr("max_by(node, struct(n_mates, node)) AS leader"))
-    return materialise(KeyShards(members, ["bucket"]).join(members.drop("n_mates"), leaders, spread_by=["node"]))
+    return materialise(buckets.join(members.drop("n_mates"), leaders, spread_by=["node"]))
 
 
 def _bags(texts: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -148,9 +149,8 @@ def _links_to_leaders(members: DataFrame, bags: DataFrame, settings: MinHashSett
     )
 
 
-def _links_of_strays(members: DataFrame, classes: DataFrame, bags: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _links_of_strays(contested: DataFrame, bags: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Edges between classes that the comparison with leaders has missed."""
-    contested = _contested(members, classes)
     contenders = contested.groupBy("node", "component").agg(F.expr("any(is_stray) AS is_stray"))
     contenders = materialise(contenders.join(bags.hint("merge"), "node"))
     hopeful = _hopeful_strays(contenders, settings.threshold)
@@ -159,12 +159,13 @@ def _links_of_strays(members: DataFrame, classes: DataFrame, bags: DataFrame, se
 
     cleared = contenders.where("is_stray").select("node").join(hopeful, "node", "left_anti")
     placed = _neighbourhoods(materialise(contested.join(cleared, "node", "left_anti")))
-    tiled = _stray_tiles(materialise(contenders.join(placed.hint("merge"), "node")), settings.block_shingles)
+    fill = F.expr(f"least(1D, greatest(size(shingles) / {settings.block_shingles}, 1 / {_TEXTS_PER_BLOCK}))")
+    tiled = tile_strays(materialise(contenders.join(placed.hint("merge"), "node")), ["neighbourhood"], fill)
     compare = partial(_class_links, threshold=settings.threshold)
     return compare_tiles(tiled, ["neighbourhood"], compare, "hub bigint, component bigint").distinct()
 
 
-def _contested(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _contested(members: DataFrame, classes: DataFrame, buckets: KeyShards) -> DataFrame:
     """The members of buckets that hold several classes; ``is_stray`` marks those outside the leader's."""
     classed = materialise(members.join(classes.hint("merge"), "node"))
     mixed = (
@@ -175,8 +176,8 @@ def _contested(members: DataFrame, classes: DataFrame) -> DataFrame:
         )
         .where("is_mixed")
     )
-    found = Lookup.of(mixed).join_onto(classed, ["bucket"], spread_by=["node"])
-    return found.selectExpr("bucket", "node", "component", "leading", "component != leading AS is_stray")
+    found = buckets.join(classed, mixed, spread_by=["node"])
+    return materialise(found.selectExpr("bucket", "node", "component", "leading", "component != leading AS is_stray"))
 
 
 def _hopeful_strays(contenders: DataFrame, threshold: float) -> DataFrame:
@@ -198,18 +199,6 @@ def _neighbourhoods(contested: DataFrame) -> DataFrame:
     return connected.selectExpr("text AS node", "component AS neighbourhood")
 
 
-def _stray_tiles(texts: DataFrame, block_shingles: int) -> DataFrame:
-    """Strays fill the first blocks of their neighbourhood and meet all blocks; the others meet only strays."""
-    blocks_filled = f"least(1D, greatest(size(shingles) / {block_shingles}, 1 / {_TEXTS_PER_BLOCK}))"
-    sizes = texts.groupBy("neighbourhood").agg(
-        F.expr(f"ceil(sum(if(is_stray, {blocks_filled}, 0))) AS n_stray_blocks"),
-        F.expr(f"ceil(sum(if(is_stray, 0, {blocks_filled}))) AS n_other_blocks"),
-    )
-    block = "if(is_stray, pmod(xxhash64(node), n_stray_blocks), n_stray_blocks + pmod(xxhash64(node), n_other_blocks))"
-    sized = Lookup.of(sizes).join_onto(texts, ["neighbourhood"], spread_by=["node"])
-    return into_tiles(sized, F.expr(block), F.expr("n_stray_blocks + if(is_stray, n_other_blocks, 0)"))
-
-
 def _class_links(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
     """Edges that connect the classes of all similar texts in two blocks."""
     sizes = [pc.list_value_length(side["shingles"]).to_numpy().astype(np.int64) for side in (left, right)]
