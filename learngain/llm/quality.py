@@ -124,11 +124,12 @@ def _measured(documents: DataFrame, names: Iterable[str]) -> DataFrame:
     """Each ``row`` beside its statistics.
 
     They come out of a generator, since Spark would otherwise copy their expressions into every rule of a filter.
+    It is an outer one, because for any other Spark infers a filter that computes them all again at the scan.
     """
     statistics = text_statistics()
     measures = F.struct(F.lit(True), *[statistics[name].alias(name) for name in names])
     packed = documents.select(F.struct("*").alias("row"), F.array(measures).alias("measures"))
-    return packed.select("row", F.inline("measures"))
+    return packed.select("row", F.inline_outer("measures"))
 
 
 def _compiled(rule: Rule) -> Column:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from learngain.distributed.checkpoints import materialise
 from learngain.llm import queries
 from learngain.llm.quality import QualityModel, QualitySettings, fit_quality_model, text_statistics
 from learngain.llm.rule_fit import Condition, fit_rules, lasso_logistic
@@ -49,7 +50,7 @@ def test_rules_are_applied_to_odd_rows_without_python_and_with_each_statistic_on
     model = QualityModel({(): -1.0, rule: 3.0})
     good = [(1, "a b c"), (1, "a b c"), (None, "a b c d")]
     bad = [(2, None), (3, ""), (4, "a b"), (5, "a " * 500_000 + "7")]
-    corpus = with_clashing_columns(documents(spark, good + bad))
+    corpus = materialise(with_clashing_columns(documents(spark, good + bad)))
     scores = [(row[0], 1 / (1 + np.exp(-2 if row in good else 1))) for row in good + bad]
     assert_same_rows(model.score(corpus).select("doc_id", "score").collect(), scores)
 
