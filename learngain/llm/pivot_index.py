@@ -4,8 +4,9 @@ Close vectors see a set of reference points, the pivots, in nearly the same orde
 nearest pivots in order and filed in the inverted lists of the first few. Two vectors of one list are candidates
 if their descriptions share enough pivots, and candidates are verified by their exact cosine.
 
-Equal vectors are indexed once. A long list is compared block against block, and a task returns a count and one
-edge per vector instead of its links, so a large family of near copies is never expanded into pairs.
+Equal vectors are indexed once. Those within half the linking angle of one pivot are all linked with one another, so
+such a family of near copies is counted and not compared. Lists are compared block against block, and a task returns
+a count and one edge per vector instead of its links.
 """
 
 from __future__ import annotations
@@ -25,12 +26,16 @@ from pyspark.sql.types import StructType
 from learngain.distributed.checkpoints import materialise
 from learngain.distributed.components import connected_components
 from learngain.distributed.lookup import KeyShards
-from learngain.distributed.tiles import tile_groups
 from learngain.llm.arrays import list_column
-from learngain.llm.linking import compare_tiles, spanning_stars, with_class_ids
+from learngain.llm.linking import compare_tiles, spanning_stars, tile_strays, with_class_ids
 from learngain.llm.vectors import as_matrix, directions, sample_rows, usable_vectors
 
+_LINKS = "hub bigint, node bigint, n_linked bigint"
 _SCORES_AT_ONCE = 2**22
+_ROUNDING_MARGIN = 1e-5
+
+# Comparing fewer vectors than this costs less than setting them apart.
+_MIN_FAMILY = 32
 
 
 @dataclass(frozen=True)
@@ -72,14 +77,8 @@ def embedding_duplicates(embeddings: DataFrame, settings: PivotSettings = PivotS
         .groupBy("vector")
         .agg(F.expr("min(row_id) AS node"), F.expr("min(vec_id) AS first_id"), F.expr("count(*) AS n_copies"))
     )
-    described = materialise(_describe(nodes.drop("first_id"), _choose_pivots(nodes, settings), settings.n_described))
-    postings = described.selectExpr(
-        "*", "size(vector) AS length", f"explode(slice(permutation, 1, {settings.n_filed})) AS pivot"
-    )
-    one_list = ["length", "pivot"]
-    tiled = tile_groups(postings, one_list, ["node"], settings.block_rows)
-    compare = partial(_links, settings=settings)
-    found = materialise(compare_tiles(tiled, one_list, compare, "hub bigint, node bigint, n_linked bigint"))
+    described = materialise(_describe(nodes.drop("first_id"), _choose_pivots(nodes, settings), settings))
+    found = materialise(_find_links(described, settings))
 
     degrees = found.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
     classes = with_class_ids(connected_components(nodes.drop("vector"), found.select("hub", "node").distinct()), "node")
@@ -97,34 +96,64 @@ def embedding_duplicates(embeddings: DataFrame, settings: PivotSettings = PivotS
 
 
 def _choose_pivots(nodes: DataFrame, settings: PivotSettings) -> np.ndarray:
-    """Sampled vectors that lie at least twice the linking angle apart.
+    """Sampled vectors, each moved to the middle of its near copies, that lie at least twice the linking angle apart.
 
     Many pivots inside one family of near copies would be ranked at random by its members, and so part them.
     """
     size = min(settings.max_pivots, settings.n_filed * isqrt(nodes.count()))
     sample = directions(as_matrix(sample_rows(nodes.select("vector"), size, seed=0)["vector"])).astype(np.float32)
+    blocks = np.array_split(sample, len(sample) ** 2 // _SCORES_AT_ONCE + 1)
+    centred = directions(np.vstack([block + (block @ sample.T >= settings.threshold) @ sample for block in blocks]))
     too_close = 2 * settings.threshold**2 - 1
-    chosen = np.ones(len(sample), bool)
-    for index, pivot in enumerate(sample):
+    chosen = np.ones(len(centred), bool)
+    for index, pivot in enumerate(centred):
         if chosen[index]:
-            chosen[index + 1 :] &= sample[index + 1 :] @ pivot < too_close
-    return sample[chosen]
+            chosen[index + 1 :] &= centred[index + 1 :] @ pivot < too_close
+    return centred[chosen]
 
 
-def _describe(nodes: DataFrame, pivots: np.ndarray, n_described: int) -> DataFrame:
-    """Add each vector's ``permutation``: the numbers of its nearest pivots, nearest first."""
+def _describe(nodes: DataFrame, pivots: np.ndarray, settings: PivotSettings) -> DataFrame:
+    """Add each vector's ``permutation``, nearest pivot first, and as ``family`` any within half the linking angle."""
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
-    n_nearest, width, step = min(n_described, len(pivots)), pivots.shape[1], _SCORES_AT_ONCE // max(len(pivots), 1) + 1
+    (n_pivots, width), half_angle = pivots.shape, np.sqrt((1 + settings.threshold) / 2) + _ROUNDING_MARGIN
+    n_nearest, step = min(settings.n_described, n_pivots), _SCORES_AT_ONCE // max(n_pivots, width) + 1
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(first, step) for whole in batches for first in range(0, len(whole), step)):
-            distances = -(as_matrix(batch["vector"], width).astype(np.float32) @ shared.value.T)
-            nearest = np.argpartition(distances, n_nearest - 1)[:, :n_nearest]
-            ordered = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(), 1)
+            cosines = directions(as_matrix(batch["vector"], width)).astype(np.float32) @ shared.value.T
+            nearest = np.argpartition(-cosines, n_nearest - 1)[:, :n_nearest]
+            ordered = np.take_along_axis(nearest, np.argsort(-np.take_along_axis(cosines, nearest, 1)), 1)
             bounds = n_nearest * np.arange(len(batch) + 1)
-            yield batch.append_column("permutation", list_column(ordered.ravel().astype(np.int32), bounds))
+            batch = batch.append_column("permutation", list_column(ordered.ravel().astype(np.int32), bounds))
+            outside = (cosines.max(axis=1) < half_angle) | (pc.list_value_length(batch["vector"]).to_numpy() != width)
+            yield batch.append_column("family", pa.array(ordered[:, 0], mask=outside))
+
+    added = StructType.fromDDL("permutation array<int>, family bigint")
+    return nodes.mapInArrow(describe, StructType([*nodes.schema, *added]))
+
 
-    return nodes.mapInArrow(describe, StructType([*nodes.schema, *StructType.fromDDL("permutation array<int>")]))
+def _find_links(described: DataFrame, settings: PivotSettings) -> DataFrame:
+    """Edges from a ``hub`` to a ``node`` that connect all linked nodes, with parts of each node's ``n_linked``.
+
+    Pivots lie so far apart that two families never link. So only the strays, outside all families, are compared.
+    """
+    families = (
+        described.where("family IS NOT NULL")
+        .groupBy("family")
+        .agg(F.expr("min(node) AS hub"), F.expr("sum(n_copies) AS n_members"), F.expr("count(*) AS n_nodes"))
+        .where(F.col("n_nodes") >= _MIN_FAMILY)
+    )
+    placed = described.join(F.broadcast(materialise(families)), "family", "left")
+    postings = placed.selectExpr(
+        *described.drop("family").columns,
+        "hub IS NULL AS is_stray",
+        "size(vector) AS length",
+        f"explode(slice(permutation, 1, {settings.n_filed})) AS pivot",
+    )
+    one_list = ["length", "pivot"]
+    tiled = tile_strays(postings, one_list, F.lit(1 / settings.block_rows))
+    compared = compare_tiles(tiled, one_list, partial(_links, settings=settings), _LINKS)
+    return compared.union(placed.where("hub IS NOT NULL").selectExpr("hub", "node", "n_members - n_copies"))
 
 
 def _links(left: pa.Table, right: pa.Table, settings: PivotSettings) -> pa.Table:

@@ -14,7 +14,7 @@ from tests.llm.support import (
     unusable_vectors,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def turned(chance, vector, cosine):
@@ -49,6 +49,7 @@ def test_links_in_a_large_family_a_chain_and_among_copies_are_counted_exactly(sp
     chance = np.random.default_rng(0)
     vectors = list(chance.normal(size=(300, 32)))
     vectors += [turned(chance, vectors[0], 0.995) * 3 for _ in range(300)] + [vectors[1]] * 200
+    vectors += [turned(chance, vectors[0], cosine) for cosine in np.linspace(0.93, 0.99, 100)] + [vectors[300]] * 5
     vectors += [turned(chance, vectors[1], 0.96), turned(chance, vectors[2], 0.9499), vectors[3]]
     for _ in range(20):
         vectors.append(turned(chance, vectors[-1], 0.97))
@@ -56,6 +57,13 @@ def test_links_in_a_large_family_a_chain_and_among_copies_are_counted_exactly(sp
     assert_same_rows(result.collect(), all_links(vectors))
 
 
+def test_a_tight_family_is_counted_without_being_compared(spark, monkeypatch):
+    monkeypatch.setattr("learngain.llm.pivot_index._candidates", None)
+    vectors = 1 + 0.1 * np.random.default_rng(5).normal(size=(20_000, 64))
+    result = embedding_duplicates(embeddings(spark, list(enumerate(vectors))))
+    assert rows_of(result.groupBy("n_links", "component_id").count()) == [(19_999, 0, 20_000)]
+
+
 def test_nearly_all_pairs_just_above_the_threshold_are_found(spark):
     chance = np.random.default_rng(1)
     originals = list(chance.normal(size=(4000, 64)))
