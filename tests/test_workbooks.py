@@ -23,7 +23,7 @@ from learngain.sources import workbooks, xlsx
 from learngain.sources.drop_folder import discover_exports
 from tests.awkward_data import awkward_tables
 from tests.support import PRE_FILE, column, frame, rows_of
-from tests.workbooks import Raw, export, file_record, workbook, zipped
+from tests.workbooks import Raw, export, file_record, put_files, workbook, zipped
 
 
 def files(spark, contents):
@@ -120,6 +120,16 @@ def test_a_header_in_the_last_column_costs_no_more_than_its_filled_cells():
     assert peak < 400 * 100_000 and blocks.nbytes < 20 * 100_000
 
 
+def test_large_files_are_decoded_in_place_and_a_vanished_one_is_unreadable(tmp_path, monkeypatch):
+    monkeypatch.setattr(xlsx, "_SMALL_FILE_BYTES", 0)
+    put_files(tmp_path, {"good": workbook([["Player"], ["ann"]]), "text": b"not a workbook"})
+    common = {"extension": "xlsx", "accepted": True, "drop_folder": tmp_path.as_uri()}
+    batch = pa.RecordBatch.from_pylist([{"source_file": name, **common} for name in ("good", "text", "gone")])
+    blocks = pa.Table.from_batches(xlsx.decode_files([batch], wanted=["Player"]))
+    assert blocks["reason"].to_pylist() == [None, "not_zip", "unreadable"]
+    assert blocks["grid"].to_pylist() == [[["ann"]], [], []]
+
+
 def test_each_bad_file_gets_its_first_reason_and_gives_no_rows(spark, caplog):
     grid = [["Player"], ["ann"], ["bob"]]
     good = workbook(grid)
