@@ -13,6 +13,9 @@ from learngain.distributed.lookup import Lookup
 # Groups of copies are mostly stars, which these passes collapse at once. They do little for a chain.
 _STAR_PASSES = (0, 2)
 
+# The graph shrinks from pass to pass, and the number of tasks and stored files shrinks with it.
+_MIN_EDGES_PER_TASK = 10_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, spread_by: Sequence[str] = ("node",)) -> DataFrame:
     """Add to each row of ``nodes`` a ``component``: one ``node`` that stands for all it is linked with.
@@ -24,10 +27,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, spread_by: Sequence
     """
     edges = materialise(edges.toDF("a", "b").where("a != b"))
     passes: list[Lookup] = []
-    while not edges.isEmpty():
-        merges = Lookup.of(_into_hubs(edges) if len(passes) in _STAR_PASSES else _into_neighbours(edges, len(passes)))
+    while n_edges := edges.count():
+        n_tasks = n_edges // _MIN_EDGES_PER_TASK + 1
+        edges = edges.coalesce(n_tasks)
+        chosen = _into_hubs(edges) if len(passes) in _STAR_PASSES else _into_neighbours(edges, len(passes))
+        merges = Lookup.of(chosen.coalesce(n_tasks))
         contracted = _follow(_follow(edges, "a", merges, ["b"]), "b", merges, ["a"])
-        edges = materialise(contracted.where("a != b").distinct())
+        edges = materialise(contracted.where("a != b").distinct().coalesce(n_tasks))
         passes.append(merges)
 
     # Merges are composed from the last, smallest pass backwards, so all nodes are joined only once.
