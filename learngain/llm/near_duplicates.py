@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from learngain.distributed.checkpoints import materialise
 from learngain.distributed.components import connected_components
-from learngain.distributed.lookup import KeyShards, Lookup
+from learngain.distributed.lookup import KeyShards
 from learngain.distributed.ranking import top_rows
 from learngain.llm.arrays import owners_of
 from learngain.llm.bag_minhash import Bags
@@ -106,7 +106,7 @@ def _classify(documents: DataFrame, settings: MinHashSettings) -> tuple[DataFram
 
     classes = materialise(connected_components(nodes.drop("buckets"), _links_to_leaders(members, bags, settings)))
     contested = _contested(members, classes.select("node", "component"), buckets)
-    stray_links = _links_of_strays(contested, bags, settings)
+    stray_links = _links_of_strays(contested, bags, buckets, settings)
     by_class = classes.selectExpr("digest", "first_id", "component AS node")
     return rows.drop("buckets"), with_class_ids(connected_components(by_class, stray_links, ["digest"]), "digest")
 
@@ -149,16 +149,16 @@ def _links_to_leaders(members: DataFrame, bags: DataFrame, settings: MinHashSett
     )
 
 
-def _links_of_strays(contested: DataFrame, bags: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _links_of_strays(contested: DataFrame, bags: DataFrame, buckets: KeyShards, settings: MinHashSettings) -> DataFrame:
     """Edges between classes that the comparison with leaders has missed."""
     contenders = contested.groupBy("node", "component").agg(F.expr("any(is_stray) AS is_stray"))
     contenders = materialise(contenders.join(bags.hint("merge"), "node"))
-    hopeful = _hopeful_strays(contenders, settings.threshold)
-    if hopeful.isEmpty():
-        return hopeful.select("node", "node")
+    remaining = materialise(contested.join(_cleared(contenders, settings.threshold).hint("merge"), "node", "left_anti"))
+    strays = remaining.where("is_stray")
+    if strays.isEmpty():
+        return strays.select("leading", "component")
 
-    cleared = contenders.where("is_stray").select("node").join(hopeful, "node", "left_anti")
-    placed = _neighbourhoods(materialise(contested.join(cleared, "node", "left_anti")))
+    placed = _neighbourhoods(buckets.join(remaining, strays.select("bucket").distinct(), ["node"], "left_semi"))
     fill = F.expr(f"least(1D, greatest(size(shingles) / {settings.block_shingles}, 1 / {_TEXTS_PER_BLOCK}))")
     tiled = tile_strays(materialise(contenders.join(placed.hint("merge"), "node")), ["neighbourhood"], fill)
     compare = partial(_class_links, threshold=settings.threshold)
@@ -180,20 +180,19 @@ def _contested(members: DataFrame, classes: DataFrame, buckets: KeyShards) -> Da
     return materialise(found.selectExpr("bucket", "node", "component", "leading", "component != leading AS is_stray"))
 
 
-def _hopeful_strays(contenders: DataFrame, threshold: float) -> DataFrame:
-    """The strays of whose shingles other classes hold at least the threshold's share, as any link requires."""
-    sized = contenders.withColumn("size", F.size("shingles"))
-    copies = sized.selectExpr("node", "component", "is_stray", "size", "explode(shingles) AS shingle")
+def _cleared(contenders: DataFrame, threshold: float) -> DataFrame:
+    """The strays of whose shingles other classes hold less than the threshold's share, which rules out any link."""
+    copies = contenders.selectExpr("node", "component", "is_stray", "explode(shingles) AS shingle")
     spanning = copies.groupBy("shingle").agg(F.expr("min(component) != max(component) AS spans")).where("spans")
-    shared = Lookup.of(spanning).join_onto(copies.where("is_stray"), ["shingle"], ["node"], "left_semi")
-    shares = shared.groupBy("node", "size").agg(F.expr("count(*) / size AS share"))
-    return materialise(shares.where(F.col("share") >= threshold).select("node"))
+    judged = copies.where("is_stray")
+    marked = KeyShards(judged, ["shingle"]).join(judged, spanning, spread_by=["node"], how="left")
+    shares = marked.groupBy("node").agg(F.expr("count(spans) / count(*) AS share"))
+    return shares.where(F.col("share") < threshold).select("node")
 
 
-def _neighbourhoods(contested: DataFrame) -> DataFrame:
+def _neighbourhoods(unsettled: DataFrame) -> DataFrame:
     """The nodes of buckets that still hold a stray. Classes that such buckets connect are one ``neighbourhood``."""
-    unsettled = Lookup.of(contested.where("is_stray").select("bucket").distinct())
-    entries = materialise(unsettled.join_onto(contested, ["bucket"], ["node"], "left_semi"))
+    entries = materialise(unsettled)
     nodes = entries.selectExpr("node AS text", "component AS node").distinct()
     connected = connected_components(nodes, entries.select("leading", "component").distinct(), ["text"])
     return connected.selectExpr("text AS node", "component AS neighbourhood")
