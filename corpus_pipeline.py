@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learngain.distributed.checkpoints import scratch_folder
-from learngain.llm.byte_bpe import decode_ids, encode_texts
-from learngain.llm.encoder import encodable_text
+from learngain.llm.byte_bpe import encode_texts
 from learngain.llm.mixing import cycled_weights, mix_sources
 from learngain.llm.near_duplicates import without_near_duplicates
 from learngain.llm.queries import QUALITY_THRESHOLD, SOURCE_WEIGHTS, TOKEN_RANKS, quality_model
@@ -48,11 +47,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``source``, ``n_tokens`` and ``token_ids``; ``lossless`` if those decode to its text."""
     vocabulary = Vocabulary.load(tokenizer_file(TOKEN_RANKS))
-    texts = docs.select("doc_id", "source", "text", F.xxhash64(encodable_text()).alias("text_hash"))
-    encoded = encode_texts(texts, vocabulary).withColumn("ids_to_check", F.col("token_ids"))
-    return decode_ids(encoded, vocabulary, "ids_to_check").selectExpr(
-        "doc_id", "source", "n_tokens", "token_ids", "xxhash64(text_bytes) = text_hash AS lossless"
-    )
+    return encode_texts(docs.select("doc_id", "source", "text"), vocabulary, verify=True)
 
 
 STAGES = [

@@ -49,6 +49,8 @@ def convert_column(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "input"):
             yield pa.record_batch([*batch.columns[1:], *convert(batch["input"])], names)
+        # The worker outlives the task, and would otherwise sit idle on its largest buffers.
+        pa.default_memory_pool().release_unused()
 
     renamed = [named(name).alias(plain) for name, plain in zip(passing.names, names, strict=False)]
     converted = rows.select(named(column).alias("input"), *renamed).mapInArrow(run, schema)

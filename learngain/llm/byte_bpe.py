@@ -13,33 +13,38 @@ from pyspark.sql import functions as F
 
 from learngain.llm.arrays import bounds_of, bytes_column, flat_bytes, list_column, spans_column
 from learngain.llm.batches import convert_column
-from learngain.llm.encoder import encodable_text, worker_encoder
+from learngain.llm.encoder import Encoder, encodable_text
 from learngain.llm.vocabulary import Vocabulary
 
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 def encode_texts(
-    documents: DataFrame, vocabulary: Vocabulary, packed: bool = False, offsets: bool = False
+    documents: DataFrame, vocabulary: Vocabulary, packed: bool = False, offsets: bool = False, verify: bool = False
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` and ``token_ids``, without begin or end tokens. Nothing is shuffled.
 
     A vocabulary loaded from a rank file has no special tokens, so their spellings are ordinary text. On request,
     ``offsets`` gives each token's half-open range of code points; tokens that split a character all cover it.
+    With ``verify``, the same task decodes the ids again, and ``lossless`` says whether that gave the text back.
 
     Every row is encoded whole and on its own, whatever its id and however often it repeats. Null and empty texts
     have no ids. Other columns pass through, unless named like an output. An empty table stays empty.
     """
-    encoder = worker_encoder(documents.sparkSession, vocabulary)
-    token_lengths = pc.binary_length(_byte_table(vocabulary)).to_numpy() if offsets else None
+    encoder, table = Encoder(vocabulary), _byte_table(vocabulary) if offsets or verify else None
 
     def encode(texts: pa.Array) -> list[pa.Array | np.ndarray]:
-        ids, bounds = encoder().encode(texts)
-        encoded = [np.diff(bounds), ids_column(ids, bounds, packed)]
-        return [*encoded, _character_offsets(texts, token_lengths[ids], bounds)] if offsets else encoded
+        ids, bounds = encoder.encode(texts)
+        columns = [np.diff(bounds), ids_column(ids, bounds, packed)]
+        if offsets:
+            columns.append(_character_offsets(texts, pc.binary_length(table).to_numpy()[ids], bounds))
+        if verify:
+            columns.append(pc.equal(_decode(table, ids, bounds), texts.cast(pa.binary())))
+        return columns
 
     outputs = f"n_tokens bigint, token_ids {ids_type(packed)}"
     outputs += ", offsets array<struct<start: int, end: int>>" if offsets else ""
+    outputs += ", lossless boolean" if verify else ""
     return convert_column(documents.withColumn("text", encodable_text()), "text", encode, outputs)
 
 
@@ -52,14 +57,7 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, column: str = "token_
     must fill whole groups of four bytes. Rows and other columns are treated as in :func:`encode_texts`.
     """
     table = _byte_table(vocabulary)
-
-    def decode(values: pa.Array) -> list[pa.Array]:
-        ids, bounds = _flat_ids(values)
-        unknown = len(table) - 1
-        data, token_bounds = flat_bytes(table.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
-        return [bytes_column(data, token_bounds[bounds])]
-
-    decoded = convert_column(encoded, column, decode, "text_bytes binary")
+    decoded = convert_column(encoded, column, lambda values: [_decode(table, *_flat_ids(values))], "text_bytes binary")
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text_bytes").cast("string")))
 
 
@@ -85,6 +83,12 @@ def _flat_ids(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view("<u4"), bounds // 4
 
 
+def _decode(table: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    unknown = len(table) - 1
+    data, token_bounds = flat_bytes(table.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+    return bytes_column(data, token_bounds[bounds])
+
+
 def _byte_table(vocabulary: Vocabulary) -> pa.Array:
     """The bytes of every id, and one more entry for ids that stand for nothing."""
     known = vocabulary.token_bytes()

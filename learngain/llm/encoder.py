@@ -17,7 +17,7 @@ from learngain.llm.vocabulary import Vocabulary
 from learngain.llm.words import text_or_empty
 
 _PIECES_PER_CALL = 4096
-_MAX_REMEMBERED_BYTES = 96 * 2**20
+_TASK_MEMORY_BYTES, _WORKER_MEMORY_BYTES = 32 * 2**20, 96 * 2**20
 _OVERHEAD_BYTES_PER_PIECE = 120
 
 
@@ -32,7 +32,7 @@ def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[],
     Every worker unpickles a broadcast value once and keeps it, so an empty one serves as a place of its own.
     """
     place = spark.sparkContext.broadcast({})
-    return lambda: place.value.setdefault("encoder", Encoder(vocabulary))
+    return lambda: place.value.setdefault("encoder", Encoder(vocabulary, memory_bytes=_WORKER_MEMORY_BYTES))
 
 
 class Encoder:
@@ -42,8 +42,10 @@ class Encoder:
     ``chunk_bytes`` however long they are. Only pieces that a bounded memory does not hold go to the library.
     """
 
-    def __init__(self, vocabulary: Vocabulary, chunk_bytes: int = BATCH_BYTES) -> None:
-        self._vocabulary, self._chunk_bytes = vocabulary, chunk_bytes
+    def __init__(
+        self, vocabulary: Vocabulary, chunk_bytes: int = BATCH_BYTES, memory_bytes: int = _TASK_MEMORY_BYTES
+    ) -> None:
+        self._vocabulary, self._chunk_bytes, self._memory_bytes = vocabulary, chunk_bytes, memory_bytes
         self._library = None
         self._remembered: dict[str, bytes] = {}
         self._remembered_bytes = 0
@@ -81,7 +83,7 @@ class Encoder:
             yield cuts
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
+        if self._remembered_bytes > self._memory_bytes:
             self._remembered, self._remembered_bytes = {}, 0
         self._library = self._library or self._vocabulary.open()
         pieces = distinct.to_numpy(zero_copy_only=False)
