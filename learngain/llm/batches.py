@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -15,13 +17,15 @@ from learngain.llm.arrays import bounds_of
 
 BATCH_BYTES = 4 * 2**20
 
+_TRANSFER_OPTION, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * BATCH_BYTES
 
-def by_bytes(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of at most ``BATCH_BYTES`` in one column; a larger row is a slice by itself."""
+
+def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of at most ``limit`` bytes in one column; a larger row is a slice by itself."""
     for batch in batches:
         bounds, start = bounds_of(_row_bytes(batch[column])), 0
         while start < len(batch):
-            end = max(start + 1, np.searchsorted(bounds, bounds[start] + BATCH_BYTES, side="right") - 1)
+            end = max(start + 1, np.searchsorted(bounds, bounds[start] + limit, side="right") - 1)
             yield batch.slice(start, end - start)
             start = end
 
@@ -33,12 +37,19 @@ def _row_bytes(values: pa.Array) -> np.ndarray:
 
 
 def convert_column(
-    rows: DataFrame, column: str, convert: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]], outputs: str
+    rows: DataFrame,
+    column: str,
+    convert: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
+    outputs: str,
+    slice_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Replace a column by those that ``convert`` makes of it, row for row. ``outputs`` is their schema.
 
-    Other columns pass through, except any that is named like an output.
+    Other columns pass through, except any that is named like an output. The JVM and Python each keep copies of
+    an Arrow batch outside the heap, so a session that has set no limit on their bytes is given a low one.
     """
+    if rows.sparkSession.conf.get(_TRANSFER_OPTION, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_OPTION, str(_TRANSFER_BYTES))
     added = StructType.fromDDL(outputs)
     passing = rows.drop(column, *added.names).schema
     names = [f"_{index}" for index in range(len(passing) + len(added))]
@@ -47,16 +58,22 @@ def convert_column(
         schema.add(name, field.dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "input"):
+        for batch in by_bytes(batches, "input", slice_bytes):
             yield pa.record_batch([*batch.columns[1:], *convert(batch["input"])], names)
-        # The worker outlives the task, and would otherwise sit idle on its largest buffers.
-        pa.default_memory_pool().release_unused()
+        _release_free_memory()
 
     renamed = [named(name).alias(plain) for name, plain in zip(passing.names, names, strict=False)]
     converted = rows.select(named(column).alias("input"), *renamed).mapInArrow(run, schema)
     return converted.toDF(*passing.names, *added.names)
 
 
+def _release_free_memory() -> None:
+    """A worker outlives its task, and would sit idle on the pages that Arrow's and glibc's allocators hold back."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, which may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -18,6 +18,9 @@ from learngain.llm.vocabulary import Vocabulary
 
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
+# The arrays that describe the pieces and tokens of a slice take some twenty times its bytes.
+_SLICE_BYTES = 2**20
+
 
 def encode_texts(
     documents: DataFrame, vocabulary: Vocabulary, packed: bool = False, offsets: bool = False, verify: bool = False
@@ -45,7 +48,7 @@ def encode_texts(
     outputs = f"n_tokens bigint, token_ids {ids_type(packed)}"
     outputs += ", offsets array<struct<start: int, end: int>>" if offsets else ""
     outputs += ", lossless boolean" if verify else ""
-    return convert_column(documents.withColumn("text", encodable_text()), "text", encode, outputs)
+    return convert_column(documents.withColumn("text", encodable_text()), "text", encode, outputs, _SLICE_BYTES)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, column: str = "token_ids") -> DataFrame:
@@ -57,7 +60,9 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, column: str = "token_
     must fill whole groups of four bytes. Rows and other columns are treated as in :func:`encode_texts`.
     """
     table = _byte_table(vocabulary)
-    decoded = convert_column(encoded, column, lambda values: [_decode(table, *_flat_ids(values))], "text_bytes binary")
+    decoded = convert_column(
+        encoded, column, lambda values: [_decode(table, *_flat_ids(values))], "text_bytes binary", _SLICE_BYTES
+    )
     return decoded.withColumn("text", F.make_valid_utf8(F.col("text_bytes").cast("string")))
 
 
