@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from learngain.plans import ingest, reexports, reports
+from learngain.plans import ingest, reexports, reports, retention
 from learngain.queries import all_queries
 from learngain.schemas import SHEET_ROWS
 from learngain.session import build_session
@@ -89,6 +90,13 @@ def _merge(args: Namespace) -> None:
     reexports.refresh_attempt_summary(store, summary).groupBy("change").count().show()
 
 
+def _expire(args: Namespace) -> None:
+    """Copy stored responses and attempts without the names and free text of people not seen since a cutoff."""
+    erased = retention.PersonalTables(build_session(), args.tables).expire_into(args.output, args.cutoff)
+    erased.responses().groupBy("expired").count().show()
+    print(f"{args.tables} still holds the erased values. Delete it once its readers use {args.output}.")
+
+
 def _live(args: Namespace) -> None:
     """Bring a stored summary up to date with the sheet rows that have arrived since its last run."""
     spark, settings = _start(args)
@@ -151,6 +159,11 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--store", required=True, help="folder of the sheet store; created if missing")
     merge.add_argument("--originals", help="Parquet table of sheet rows to start a new store with")
 
+    expire = command("expire", _expire)
+    expire.add_argument("--tables", required=True, help="folder that holds the tables responses and attempts")
+    expire.add_argument("--cutoff", required=True, type=datetime.fromisoformat, help="such as 2025-07-01; in UTC")
+    expire.add_argument("--output", required=True, help="another folder, for the erased tables")
+
     live = command("live", _live, configurable)
     live.add_argument("summary", choices=_LIVE_SUMMARIES)
     live.add_argument("--sheet-rows", required=True, help="folder in which Parquet files of sheet rows arrive")

@@ -7,10 +7,12 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from learngain.distributed.filesystem import own_folder
+
 _CHECKPOINT_OPTION = "spark.checkpoint.dir"
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _SHUFFLE_CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -38,6 +40,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared one, for tables that must not outlast a ``with`` block."""
+    return own_folder(spark, f"{shared_folder(spark)}/{purpose}")
+
+
 def materialise(table: DataFrame) -> DataFrame:
     """Compute a table now, once, for a plan that reads it several times.
 

@@ -1,15 +1,20 @@
-"""Replacing player names by pseudonyms before responses are shared."""
+"""Replacing player names by pseudonyms before responses are shared, and erasing them when they expire."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learngain.distributed.lookup import Lookup
 from learngain.functions.text import pseudonym
+from learngain.schemas import ROW_KEY
 from learngain.settings import DEFAULTS, Settings
 
+PERSONAL_COLUMNS = ("player", "intended_application", "open_text", "planned_change")
+
 
 def pseudonymise(rows: DataFrame, settings: Settings = DEFAULTS, column: str = "player") -> DataFrame:
     """Replace each name by a pseudonym that is the same in every file and run.
@@ -42,3 +47,26 @@ def pseudonym_collisions(responses: DataFrame, lengths: Sequence[int] = (4, 6, 8
             F.expr("sum(if(n_holders > 1, n_holders, 0)) AS n_confused"),
         )
     )
+
+
+def active_players(responses: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each ``player`` with a response that is not known to have been exported before the cutoff."""
+    return responses.where(~_is_old(cutoff)).select("player").dropna().distinct()
+
+
+def erase_expired(responses: DataFrame, active: Lookup, cutoff: datetime) -> DataFrame:
+    """Set ``expired`` and clear the name and free text where a player is not ``active``, or an old row has none.
+
+    No row goes, and one that has expired before stays so. An active player's old responses are left as they are.
+    """
+    marked = active.select("player", F.lit(True).alias("_active")).join_onto(responses, ["player"], ROW_KEY, "left")
+    lapsed = F.when(F.isnull("player"), _is_old(cutoff)).otherwise(F.isnull("_active"))
+    judged = marked.withColumn("expired", F.col("expired") | lapsed)
+    cleared = {name: F.when(~F.col("expired"), F.col(name)) for name in PERSONAL_COLUMNS}
+    return judged.withColumns(cleared).select(*responses.columns)
+
+
+def _is_old(cutoff: datetime) -> Column:
+    """Export times are UTC without a zone, and so is a cutoff that names none."""
+    in_utc = cutoff.replace(tzinfo=None) - (cutoff.utcoffset() or timedelta())
+    return (F.col("exported_at") < F.lit(in_utc.isoformat()).cast("timestamp_ntz")).eqNullSafe(True)

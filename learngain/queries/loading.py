@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from learngain.distributed.checkpoints import scratch_folder
-from learngain.plans import ingest, reexports
-from learngain.queries.inputs import load_export_files, load_sheet_rows
+from learngain.distributed.checkpoints import scratch_folder, temporary_folder
+from learngain.plans import ingest, reexports, retention
+from learngain.queries.inputs import load_dated_responses, load_export_files, load_sheet_rows
 from learngain.schemas import DECODED_ROWS
 from learngain.sinks.files import write_table
 from learngain.sources import drop_folder, workbooks
 from learngain.sources.tables import read_table
 
+RETENTION_CUTOFF = datetime(2025, 7, 1)
+
 
 def _new_sheet_store(spark: SparkSession, data_folder: str) -> reexports.SheetStore:
     store = reexports.SheetStore(spark, scratch_folder(spark, "sheets"))
@@ -55,3 +59,12 @@ def refresh_attempt_summary(spark: SparkSession, data_folder: str) -> DataFrame:
     reexports.refresh_attempt_summary(store, summary)
     store.merge(read_table(spark, data_folder, "reexport_rows"))
     return reexports.refresh_attempt_summary(store, summary)
+
+
+def expire_personal_data(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Store responses and attempts, erase everyone not seen since mid-2025, and return the stored responses."""
+    with temporary_folder(spark, "unerased") as folder:
+        tables = retention.PersonalTables(spark, folder)
+        tables.start_with(load_dated_responses(spark, data_folder))
+        erased = tables.expire_into(scratch_folder(spark, "erased"), RETENTION_CUTOFF)
+    return erased.responses().drop("exported_at")

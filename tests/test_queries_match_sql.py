@@ -15,6 +15,7 @@ SIZE_DEPENDENT = [
     "cleaning_impact",
     "distractor_analysis",
     "duplicate_exports",
+    "expire_personal_data",
     "item_discrimination",
     "off_scale_answers",
     "player_name_variants",
