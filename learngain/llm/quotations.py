@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learngain.distributed.checkpoints import materialise, materialise_pass
+from learngain.distributed.checkpoints import materialise, scratch_folder
 from learngain.distributed.lookup import KeyShards
 from learngain.distributed.ranking import running_totals
 from learngain.llm.words import text_or_empty
+from learngain.sinks.files import write_table
 
 CHATML_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 
@@ -168,7 +169,8 @@ def _places_in_chains(heads: DataFrame, continuations: DataFrame) -> DataFrame:
     """Each message's ``head``, the first of its chain, and its ``place`` in the conversation.
 
     ``heads`` has every message, with a ``parent`` if it starts a branch. Messages that have not reached their head
-    look twice as far back in each pass, so the passes grow with the logarithm of the longest chain.
+    look twice as far back in each pass, so the passes grow with the logarithm of the longest chain. Each pass is written
+    as a table, because a checkpoint would keep Spark's size estimate, which squares with every self-join.
     """
     places = materialise(
         heads.join(continuations.withColumnRenamed("parent", "ancestor").hint("merge"), "number", "left").selectExpr(
@@ -182,5 +184,6 @@ def _places_in_chains(heads: DataFrame, continuations: DataFrame) -> DataFrame:
         steps = climbing.selectExpr("number AS climber", "ancestor AS number", "place AS distance")
         reached = steps.join(places.hint("merge"), "number")
         climbed = reached.selectExpr("climber", "ancestor", "head", "distance + place")
-        places = materialise_pass(places.where("ancestor IS NULL").union(climbed).repartition("number"))
+        advanced = places.where("ancestor IS NULL").union(climbed).hint("rebalance")
+        places = write_table(advanced, scratch_folder(heads.sparkSession, "reply-chains"))
     return places.drop("ancestor")
