@@ -1,7 +1,7 @@
 """Turning mail or forum messages into chat conversations by following what they quote.
 
 Archives often lose their reply headers, but a reply quotes what it answers behind ``>`` marks. Each level of
-quotation is cut into sentences, which are normalised, hashed and joined to the messages that wrote them. Only
+quotation is normalised, hashed as a whole and sentence by sentence, and joined to the messages that wrote it. Only
 built-in Spark functions are used.
 
 Messages have a ``message_id``, a ``sent_at`` of any type that sorts, a ``role`` and a ``text``.
@@ -26,14 +26,24 @@ _ATTRIBUTION = r"(?md)^[^\n]{0,200}\b(?:wrote|writes):[ \t]*\n(?=[ \t\n]*>)"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n[ \t]*\n"
 _UNKNOWN_ROLE = "user"
 
+# Kinds of passage, from the weakest evidence to the strongest.
+_SENTENCE, _WHOLE, _WHOLE_IN_CONTEXT = range(3)
+_LEVEL = ["number", "depth"]
+# Shares are compared to nine digits, so a bound on them leaves this much room.
+_ROUNDING_MARGIN = 2e-9
+# A quotation that meets all writers of a sentence makes many rows, so few of them share a shard.
+_QUOTATIONS_PER_SHARD = 100
+
 
 def link_replies(messages: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Each distinct message with its ``content``, free of quotations, and ``reply_to``: the id that it answers.
 
-    A quoted sentence points to the latest earlier message that wrote it, whatever its case, punctuation and line
-    breaks; it weighs more the longer and the rarer it is. A level of quotation belongs to the message that gets most
-    of its weight, and at least ``min_share``. The shallowest such level, given as ``quote_depth``, names the parent,
-    so a reply to a lost message is linked to what that one quoted. A message that quotes nothing known has none.
+    A level of quotation belongs to the earlier message whose whole content it repeats, whatever its case, punctuation
+    and line breaks, and preferably to one that also quoted what is nested in it. Failing that, it belongs to the
+    earlier message that holds the greatest share of its sentences, and at least ``min_share``; a sentence weighs more
+    the longer and the rarer it is. Of messages that fit equally well, the latest is taken. The shallowest level that
+    belongs to a message, given as ``quote_depth``, names the parent, so a reply to a lost message is linked to what
+    that one quoted. A message that quotes nothing known has none.
 
     "Earlier" is by ``sent_at`` and then ``message_id``, with nulls first. Repeated rows count once; rows that differ
     are different messages even if their ids are equal or null. A null text has empty content, long texts are read
@@ -121,48 +131,112 @@ def _sentences(text: Column) -> Column:
 
 
 def _passages(level: Column, index: Column) -> Column:
-    """One level's sentences, and the level as a whole together with the one nested in it.
+    """One level's sentences, the level as a whole, and the whole together with what is nested in it, if anything.
 
-    The latter tells apart messages that say the same, such as a bare 'Yes.', by what they were answering.
+    The last tells apart messages that say the same, such as a bare 'Yes.', by what they were answering.
     """
 
-    def passage(text: Column, is_sentence: bool) -> Column:
+    def passage(text: Column, kind: int) -> Column:
         return F.struct(
-            F.xxhash64(text).alias("passage"),
+            F.xxhash64(F.lit(kind), text).alias("passage"),
             level.depth.alias("depth"),
             F.length(text).alias("length"),
-            F.lit(is_sentence).alias("is_sentence"),
+            F.lit(kind).alias("kind"),
         )
 
-    sentences = F.transform(F.array_distinct(level.sentences), lambda text: passage(text, is_sentence=True))
-    nested = F.get("levels", index + 1).getField("sentences")
-    in_context = F.array_join(F.concat(level.sentences, F.array(F.lit(">")), nested), "")
-    with_context = F.array_append(sentences, passage(in_context, is_sentence=False))
-    return F.when((F.size(level.sentences) > 0) & (F.size(nested) > 0), with_context).otherwise(sentences)
+    sentences = F.transform(F.array_distinct(level.sentences), lambda text: passage(text, _SENTENCE))
+    whole = F.array_join(level.sentences, "")
+    nested = F.array_join(F.get("levels", index + 1).getField("sentences"), "")
+    wholes = F.array(passage(whole, _WHOLE), passage(F.concat_ws("", whole, F.lit(">"), nested), _WHOLE_IN_CONTEXT))
+    return F.when(F.size(level.sentences) > 0, F.concat(sentences, wholes)).otherwise(sentences)
 
 
 def _links(parsed: DataFrame, min_share: float) -> DataFrame:
     """The ``number`` of each reply, that of its ``parent``, and the ``depth`` of the quotation that links them.
 
-    A running count of each passage's writers numbers them, and gives each quotation the number of the latest one.
-    So a sentence that very many messages write and quote is joined one to one, and in many tasks.
+    No message fits better than one that is quoted whole. So only the levels above the first such are weighed.
     """
-    passages = parsed.select("number", F.inline("passages")).withColumn("written", F.expr("int(depth = 0)"))
-    counted = materialise(running_totals(passages, ["written"], ["number", "written"], per=["passage"]))
+    passages = parsed.select("number", F.inline("passages"))
+    quotations, writers = _with_earlier_writers(passages.where(F.col("kind") != _SENTENCE))
+    whole_links = materialise(
+        _join_latest_writer(quotations, writers)
+        .groupBy("number")
+        .agg(F.expr("max_by(parent, struct(-depth, kind)) AS parent"), F.expr("min(depth) AS depth"))
+    )
+    unsettled = materialise(
+        parsed.join(whole_links.selectExpr("number", "depth AS settled").hint("merge"), "number", "left")
+        .select("number", "settled", F.inline("passages"))
+        .where(f"kind = {_SENTENCE} AND depth > 0 AND (settled IS NULL OR depth < settled)")
+        .drop("settled")
+    )
+    if unsettled.isEmpty():
+        return whole_links
+    sentences = passages.where(f"kind = {_SENTENCE} AND depth = 0").unionByName(unsettled)
+    links = whole_links.unionByName(_best_holders(*_with_earlier_writers(sentences), min_share))
+    shallowest = F.expr("min_by(struct(parent, depth), depth) AS link")
+    return materialise(links.groupBy("number").agg(shallowest).select("number", "link.*"))
+
+
+def _with_earlier_writers(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The quoted passages and their writers. ``written_running`` counts the writers of a passage up to each row."""
+    marked = passages.withColumn("written", F.expr("int(depth = 0)"))
+    counted = materialise(running_totals(marked, ["written"], ["number", "written"], per=["passage"]))
     writers = counted.where("depth = 0").selectExpr("passage", "written_running", "number AS parent")
-    quotations = counted.where("depth > 0").withColumn("weight", F.expr("length / greatest(written_running, 1)"))
-    votes = (
-        KeyShards(quotations, ["passage", "written_running"])
-        .join(quotations, writers, spread_by=["number"], how="left")
-        .groupBy("number", "depth", "parent")
-        .agg(F.expr("sum(weight) AS votes"), F.expr("sum(if(is_sentence, weight, 0)) AS quoted"))
-        .repartition("number")
-        .withColumn("quoted", F.sum("quoted").over(Window.partitionBy("number", "depth")))
+    return counted.where("depth > 0").drop("written", "written_total"), writers
+
+
+def _join_latest_writer(quotations: DataFrame, writers: DataFrame) -> DataFrame:
+    """Add the latest earlier writer as ``parent``: one to one and in many tasks, however common the passage is."""
+    return KeyShards(quotations, ["passage", "written_running"]).join(quotations, writers, spread_by=["number"])
+
+
+def _best_holders(quotations: DataFrame, writers: DataFrame, min_share: float) -> DataFrame:
+    """For each level of quotation, the ``parent`` that holds the greatest share of it among all earlier messages.
+
+    With a level's sentences in order of rarity, a message holds at most the ``reach`` of the first one that it wrote:
+    the share of that sentence and all after it. The latest writer of the rarest sentence wins if it holds all that
+    anyone wrote. Otherwise its share sets a bar, and every writer of a sentence that reaches the bar is a rival.
+    """
+    level = Window.partitionBy(*_LEVEL)
+    by_rarity = level.orderBy("written_running", "passage")
+    from_commonest = level.orderBy(F.desc("written_running"), F.desc("passage"))
+    weight = F.expr("length / greatest(written_running, 1)")
+    known = materialise(
+        quotations.withColumn("share", weight / F.sum(weight).over(level))
+        .where("written_running > 0")
+        .withColumn("reach", F.sum("share").over(from_commonest))
+        .withColumn("is_rarest", F.row_number().over(by_rarity) == 1)
+    )
+    first = _shares_held(_join_latest_writer(known.where("is_rarest"), writers), known, writers)
+
+    bars = first.select(*_LEVEL, "n_held", (F.greatest("held", F.lit(min_share)) - _ROUNDING_MARGIN).alias("bar"))
+    telling = materialise(
+        known.join(bars.hint("merge"), _LEVEL)
+        .withColumn("n_known", F.count("*").over(level))
+        .withColumn("rest", F.sum(F.expr("if(reach < bar, share, 0)")).over(level))
+        .where("n_held < n_known AND reach >= bar")
+        .selectExpr(*_LEVEL, "passage", "share", "bar - rest AS needed")
     )
+    rivals = (
+        KeyShards(telling, ["passage"], _QUOTATIONS_PER_SHARD)
+        .join(telling, writers.select("passage", "parent"), spread_by=["number"])
+        .where("parent < number")
+        .groupBy(*_LEVEL, "parent")
+        .agg(F.expr("sum(share) >= max(needed) AS can_win"))
+        .where("can_win")
+    )
+    convincing = first.union(_shares_held(rivals, known, writers)).where(F.col("held") >= min_share)
+    return convincing.groupBy(*_LEVEL).agg(F.expr("max_by(parent, struct(held, parent)) AS parent"))
+
+
+def _shares_held(candidates: DataFrame, sentences: DataFrame, writers: DataFrame) -> DataFrame:
+    """For each level and proposed ``parent``: how many of the level's sentences it wrote, and their share ``held``."""
+    proposed = materialise(candidates.select(*_LEVEL, "parent"))
+    asked = proposed.join(sentences.select(*_LEVEL, "passage", "share").hint("merge"), _LEVEL)
+    written = KeyShards(asked, ["parent", "passage"]).join(asked, writers.select("parent", "passage"), ["number"])
     # Sums are rounded, so that the order of adding cannot decide a tie.
-    convincing = votes.where(F.col("parent").isNotNull() & (F.expr("round(votes / quoted, 9)") >= min_share))
-    best = F.expr("max_by(struct(parent, depth), struct(-depth, round(votes, 9), parent)) AS best")
-    return materialise(convincing.groupBy("number").agg(best).select("number", "best.*"))
+    held = written.groupBy(*_LEVEL, "parent").agg(F.expr("count(*) AS n_held"), F.expr("round(sum(share), 9) AS held"))
+    return materialise(held)
 
 
 def _places_in_chains(heads: DataFrame, continuations: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 import textwrap
+from fractions import Fraction
 
 from learngain.llm.quotations import build_conversations, link_replies
 from tests.llm.support import prose, with_clashing_columns
@@ -41,6 +42,43 @@ def test_quotations_are_followed_however_they_are_wrapped_trimmed_or_nested(spar
     assert_same_rows(found, [(number, *case[1:]) for number, case in enumerate(cases)])
 
 
+def test_a_later_message_with_most_of_the_same_sentences_does_not_take_the_reply(spark):
+    template = "My build fails. The log is empty. Please help me."
+    cases = [
+        (f"{template} Ticket 17.", None),
+        (f"{template} Ticket 42.", None),
+        (f"> {template} Ticket 17.\nClear the cache. Then retry.", 0),
+        ("> The log is empty. Please help me. Ticket 17.\nWhich log?", 0),
+        ("Clear the cache. Then retry. That is my usual advice.", None),
+        ("> Clear the cache. Then retry.\nIt worked.", 2),
+        (f"> {template}\nWhich ticket?", 1),
+    ]
+    linked = link_replies(messages(spark, [text for text, _ in cases]))
+    expected = [(number, parent) for number, (_, parent) in enumerate(cases)]
+    assert_same_rows(linked.select("message_id", "reply_to").collect(), expected)
+
+
+def test_links_among_stock_sentences_equal_those_from_weighing_every_earlier_message(spark, as_if_large):
+    chance = random.Random(1)
+    stock = [f"Phrase {number} {'x' * chance.randrange(30)}." for number in range(30)]
+    written = [chance.sample(stock, chance.randint(1, 6)) for _ in range(300)]
+    cited = [chance.sample([*stock, "Lost."], chance.randint(1, 6)) for _ in written]
+
+    def parent(number):
+        earlier, quotation = written[:number], cited[number]
+        weights = {
+            part: Fraction(len(re.sub(r"\W", "", part)), max(sum(part in own for own in earlier), 1))
+            for part in quotation
+        }
+        shares = [sum(weights.get(part, 0) for part in own) / sum(weights.values()) for own in earlier]
+        fits = [(own == quotation, shares[other], other) for other, own in enumerate(earlier) if shares[other] >= 0.5]
+        return max(fits)[-1] if fits else None
+
+    texts = [f"> {' '.join(quotation)}\n{' '.join(own)}" for quotation, own in zip(cited, written, strict=True)]
+    found = dict(link_replies(messages(spark, texts)).select("message_id", "reply_to").collect())
+    assert sum(found[number] == parent(number) for number in range(len(texts))) == len(texts)
+
+
 def test_a_forest_with_a_much_answered_message_and_a_long_chain_is_rebuilt(spark, as_if_large):
     chance = random.Random(0)
     parents = [None, *range(40)] + [chance.choice([None, 0, 0, chance.randrange(number)]) for number in range(41, 200)]
