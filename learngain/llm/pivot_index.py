@@ -2,7 +2,8 @@
 
 Close vectors see a set of reference points, the pivots, in nearly the same order. Each vector is described by its
 nearest pivots in order and filed in the inverted lists of the first few. Two vectors of one list are candidates
-if their descriptions share enough pivots, and candidates are verified by their exact cosine.
+if their descriptions share enough pivots, and candidates are verified by their exact cosine. How many pivots it
+takes depends on the number and the shape of the vectors, so that is measured on a sample of them.
 
 Equal vectors are indexed once. Those within half the linking angle of one pivot are all linked with one another, so
 such a family of near copies is counted and not compared. Lists are compared block against block, and a task returns
@@ -12,7 +13,7 @@ a count and one edge per vector instead of its links.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import isqrt
 
@@ -43,8 +44,9 @@ class PivotSettings:
     """Vectors are linked from a cosine of ``threshold``.
 
     Each is described by its ``n_described`` nearest pivots and filed under the first ``n_filed``; candidates share
-    ``min_shared``. Pivots are drawn from a sample that grows with the root of the number of vectors, up to
-    ``max_pivots``: all that is collected and broadcast. ``block_rows`` does not affect the result.
+    ``min_shared``. The first two are raised until links of ``n_trials`` sampled vectors are found with the wanted
+    ``recall``. Pivots are drawn from a sample that grows with the root of the number of vectors, up to ``max_pivots``.
+    Only these samples and one link per trial are collected. ``block_rows`` does not affect the result.
     """
 
     threshold: float = 0.95
@@ -53,10 +55,14 @@ class PivotSettings:
     min_shared: int = 6
     max_pivots: int = 32_768
     block_rows: int = 512
+    recall: float = 0.99
+    n_trials: int = 2000
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or not 1 <= min(self.n_filed, self.max_pivots, self.block_rows):
             raise ValueError("The threshold must lie in (0, 1], and all sizes must be positive.")
+        if not 0 < self.recall <= 1 or self.n_trials < 1:
+            raise ValueError("The recall must lie in (0, 1], and be measured on at least one trial.")
         if max(self.n_filed, self.min_shared) > self.n_described:
             raise ValueError("Neither n_filed nor min_shared may exceed n_described.")
 
@@ -65,7 +71,9 @@ def embedding_duplicates(embeddings: DataFrame, settings: PivotSettings = PivotS
     """For every input row: ``vec_id``, ``n_links`` to other rows, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, and the row with that id is kept. No link is below the
-    threshold, in double precision. The index can miss one above it; the defaults find over 99 percent.
+    threshold, in double precision. The index can miss one above it, and is widened until it finds 99 percent, by
+    default, of the hardest links of a sample. That is an estimate over the whole table: a group of vectors too small
+    to be sampled may fare worse.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors
     of different lengths link. Repeated rows count as vectors of their own. A row with a null id takes part, but is
@@ -77,7 +85,9 @@ def embedding_duplicates(embeddings: DataFrame, settings: PivotSettings = PivotS
         .groupBy("vector")
         .agg(F.expr("min(row_id) AS node"), F.expr("min(vec_id) AS first_id"), F.expr("count(*) AS n_copies"))
     )
-    described = materialise(_describe(nodes.drop("first_id"), _choose_pivots(nodes, settings), settings))
+    pivots = _choose_pivots(nodes, settings)
+    settings = _widened(nodes.select("vector"), pivots, settings)
+    described = materialise(_describe(nodes.drop("first_id"), pivots, settings))
     found = materialise(_find_links(described, settings))
 
     degrees = found.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
@@ -112,6 +122,72 @@ def _choose_pivots(nodes: DataFrame, settings: PivotSettings) -> np.ndarray:
     return centred[chosen]
 
 
+def _widened(vectors: DataFrame, pivots: np.ndarray, settings: PivotSettings) -> PivotSettings:
+    """The settings with as many filed and described pivots as the wanted recall takes, if need be all of them.
+
+    The recall must hold for the weakest true links of sampled vectors. As duplicates may be too rare to show in a
+    sample, it must also hold for their links to copies that are turned away by the whole linking angle.
+    """
+    if len(pivots) <= settings.n_filed:
+        return settings
+    sample = sample_rows(vectors, settings.n_trials, seed=1)["vector"]
+    lengths = pc.list_value_length(sample).to_numpy()
+    trials = directions(as_matrix(sample, max(lengths.max(), pivots.shape[1])))
+    true_links = _weakest_links(vectors, trials, lengths, settings.threshold)
+    made_links = trials, _turned(trials, lengths, settings.threshold)
+
+    sizes = np.array([settings.n_filed, settings.n_described])
+    for ours, theirs in (true_links, made_links):
+        needed = _pivots_needed(ours, theirs, pivots, settings.min_shared)
+        # Two standard deviations are kept in hand, so that a lucky sample does not end the widening early.
+        n_expected = len(needed) * (1 - settings.recall)
+        n_allowed = max(n_expected - 2 * np.sqrt(n_expected * settings.recall), 0)
+        while (missed := needed > sizes).any(axis=1).sum() > n_allowed:
+            sizes[missed.sum(axis=0).argmax()] += 1
+    return replace(settings, n_filed=int(sizes[0]), n_described=int(sizes.max()))
+
+
+def _weakest_links(
+    vectors: DataFrame, trials: np.ndarray, lengths: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The trials that link with another direction, and the farthest such vector of each, by one brute-force pass."""
+    shared = vectors.sparkSession.sparkContext.broadcast(trials)
+    width, step = trials.shape[1], _SCORES_AT_ONCE // max(trials.shape) + 1
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(first, step) for whole in batches for first in range(0, len(whole), step)):
+            cosines = shared.value @ directions(as_matrix(batch["vector"], width)).T
+            same_length = lengths[:, None] == pc.list_value_length(batch["vector"]).to_numpy()
+            cosines[(cosines < threshold) | ~same_length] = 1
+            weakest = cosines.min(axis=1)
+            linked = np.flatnonzero(weakest < 1 - _ROUNDING_MARGIN)
+            farthest = batch["vector"].take(cosines[linked].argmin(axis=1))
+            yield pa.record_batch({"trial": linked, "cosine": weakest[linked], "vector": farthest})
+
+    schema = StructType([*StructType.fromDDL("trial bigint, cosine double"), *vectors.schema])
+    farthest_of_all = F.expr("min(struct(cosine, vector)).vector AS vector")
+    found = vectors.mapInArrow(compare, schema).groupBy("trial").agg(farthest_of_all).toArrow()
+    return trials[found["trial"].to_numpy()], as_matrix(found["vector"], width)
+
+
+def _turned(trials: np.ndarray, lengths: np.ndarray, cosine: float) -> np.ndarray:
+    """Each direction turned a random way, within its own length, until it has this cosine to what it was."""
+    across = np.random.default_rng(0).normal(size=trials.shape) * (np.arange(trials.shape[1]) < lengths[:, None])
+    across -= (across * trials).sum(axis=1, keepdims=True) * trials
+    return cosine * trials + np.sqrt(1 - cosine**2) * directions(across)
+
+
+def _pivots_needed(ours: np.ndarray, theirs: np.ndarray, pivots: np.ndarray, min_shared: int) -> np.ndarray:
+    """For each pair of rows, the least ``n_filed`` and ``n_described`` that make it a candidate."""
+    (n_pivots, width), needed = pivots.shape, np.zeros((len(ours), 2), int)
+    deciding, step = [0, np.clip(min_shared, 1, n_pivots) - 1], _SCORES_AT_ONCE // (2 * n_pivots) + 1
+    for first in range(0, len(ours), step):
+        pairs = np.stack([side[first : first + step, :width] for side in (ours, theirs)])
+        shared_from = np.argsort(np.argsort(-pairs @ pivots.T)).max(axis=0) + 1
+        needed[first : first + step] = np.partition(shared_from, deciding)[:, deciding]
+    return needed
+
+
 def _describe(nodes: DataFrame, pivots: np.ndarray, settings: PivotSettings) -> DataFrame:
     """Add each vector's ``permutation``, nearest pivot first, and as ``family`` any within half the linking angle."""
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
@@ -185,7 +261,14 @@ def _candidates(left: pa.Table, right: pa.Table, settings: PivotSettings) -> np.
         lists[permutations, np.arange(len(right))[:, None]] = True
         return lists
 
-    n_shared = inverted(theirs)[ours].sum(axis=1, dtype=np.int16)
+    def n_common(permutations: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        # Adding one place at a time keeps the memory the same however far the descriptions were widened.
+        counts = np.zeros((len(left), len(right)), np.min_scalar_type(permutations.shape[1]))
+        for place in permutations.T:
+            counts += lists[place]
+        return counts
+
+    n_shared = n_common(ours, inverted(theirs))
     in_lower_lists = inverted(theirs[:, : settings.n_filed]) & (pivots < left["pivot"][0].as_py())[:, None]
-    counted_elsewhere = in_lower_lists[ours[:, : settings.n_filed]].any(axis=1)
+    counted_elsewhere = n_common(ours[:, : settings.n_filed], in_lower_lists) > 0
     return (n_shared >= min(settings.min_shared, ours.shape[1])) & ~counted_elsewhere

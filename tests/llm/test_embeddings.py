@@ -1,6 +1,7 @@
 """The pivot index and the multi-index against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from learngain.llm import queries
@@ -72,6 +73,16 @@ def test_nearly_all_pairs_just_above_the_threshold_are_found(spark):
     assert 0.99 * len(originals) <= n_found <= len(originals)
 
 
+def test_nearly_all_pairs_are_found_among_wide_vectors_that_share_a_direction(spark):
+    chance, unrelated, linked = np.random.default_rng(6), 0.76, 0.9501
+    originals = [vector / np.linalg.norm(vector) for vector in chance.normal(size=(5000, 383))]
+    own_parts = originals + [turned(chance, vector, (linked - unrelated) / (1 - unrelated)) for vector in originals]
+    vectors = [np.append(unrelated**0.5, (1 - unrelated) ** 0.5 * part) for part in own_parts]
+    table = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": vectors}))
+    n_found = embedding_duplicates(table).where("NOT kept").count()
+    assert 0.99 * len(originals) <= n_found <= len(originals)
+
+
 def test_odd_vectors_link_as_documented(spark):
     unusable = list(enumerate(unusable_vectors(2) * 2, start=100))
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e298]), (None, [1e-300, 0.0]), (3, [1.0, 0.0, 0.0])]
