@@ -21,6 +21,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of unsigned hashes. A plain sort, with indices as the low bits, does nearly all of it."""
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    rough = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    return rough[np.argsort(hashes[rough], kind="stable")]
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of rows with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

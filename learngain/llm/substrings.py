@@ -6,7 +6,8 @@ Kaerkkaeinen, CPM 2003). So only short anchors at cover positions are hashed for
 in seven by default. An anchor that occurs twice is then extended, left and right, to the full windows around it.
 
 Matches are found by grouping equal hashes and never by pairing documents. Each batch settles the repeats
-within it and sends on one row per distinct hash, so a passage that most documents share makes no large group.
+within it and sends on each distinct hash once, so a passage that most documents share makes no large group.
+Hashes travel in parcels, to buckets whose number grows with the corpus, and each bucket is settled as one array.
 """
 
 from __future__ import annotations
@@ -17,20 +18,35 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from learngain.distributed.checkpoints import materialise
-from learngain.llm.arrays import bounds_of, bytes_column, covered, run_starts, scramble, spans_column
+from learngain.llm.arrays import (
+    bounds_of,
+    bytes_column,
+    covered,
+    hash_order,
+    list_column,
+    run_starts,
+    scramble,
+    spans_column,
+)
 from learngain.llm.batches import by_bytes, named
+from learngain.llm.parcels import PARCELS, pack, unpack
 from learngain.llm.words import Words
 
 # Rows that share an id are told apart by a hash of their text.
 _TEXT_KEY = ["doc_id", "variant"]
-_PLACE = "position int, repeated boolean, doc_id bigint, variant bigint"
+_PLACE = np.dtype([("position", "<i4"), ("doc_id", "<i8"), ("variant", "<i8")])
+_ANCHOR = np.dtype([("key", "<u8"), *_PLACE.descr, ("repeated", "?")])
+_WINDOW = np.dtype([("check", "<u8"), *_ANCHOR.descr])
+_POSITIONS = "doc_id bigint, variant bigint, positions array<int>"
 _CUT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, end: int>>"
 
+_TEXT_BYTES_PER_BUCKET = 8 * 2**20
+
 
 def difference_cover(period: int) -> list[int]:
     """A small set of residues such that every residue is the difference of two of them, chosen greedily."""
@@ -61,20 +77,20 @@ def cut_repeats(documents: DataFrame, window: int = 13, period: int | None = Non
     period = period or (window + 1) // 2
     if not 1 <= period <= window:
         raise ValueError("The period must lie between 1 and the window's length.")
+    n_buckets, ids_repeat = _measure(documents)
     texts = documents.select(
         F.col("doc_id").cast("bigint"),
-        F.xxhash64(F.col("text").cast("string")).alias("variant"),
+        (F.xxhash64(F.col("text").cast("string")) if ids_repeat else F.lit(0).cast("bigint")).alias("variant"),
         F.col("text").cast("string"),
         F.struct(*map(named, documents.drop("text").columns)).alias("others"),
     )
     identified = texts.where("doc_id IS NOT NULL").drop("others")
 
-    anchors = _scan(identified, partial(_anchors, window=window, period=period), f"key bigint, {_PLACE}")
-    shared = _positions_where(anchors, F.count("*").over(Window.partitionBy("key")) > 1)
+    anchors = _scan(identified, partial(_anchors, window=window, period=period), n_buckets)
+    shared = _positions(anchors, _shared_anchors, n_buckets)
 
-    extend = partial(_windows, window=window, period=period)
-    windows = _scan(identified.join(shared, _TEXT_KEY), extend, f"key bigint, check bigint, {_PLACE}")
-    repeats = _positions_where(windows, F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("key", "check")))
+    windows = _scan(identified.join(shared, _TEXT_KEY), partial(_windows, window=window, period=period), n_buckets)
+    repeats = _positions(windows, _later_windows, n_buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut(batch, window) for batch in by_bytes(batches, "text"))
@@ -89,33 +105,84 @@ def without_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     return remaining.select("text", "others.*").select(*map(named, documents.columns))
 
 
-def _scan(texts: DataFrame, find: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``find`` to each batch. The sort puts smaller ids first, and gives a retried task the same batches."""
-    ordered = texts.sortWithinPartitions(*_TEXT_KEY)
-    return ordered.mapInArrow(lambda batches: map(find, by_bytes(batches, "text")), schema)
+def _measure(documents: DataFrame) -> tuple[int, bool]:
+    """The number of buckets that the texts need, and whether any rows share an id."""
+    sizes = documents.selectExpr("bigint(doc_id) AS doc_id", "octet_length(string(text)) AS n_bytes")
+    per_id = sizes.where("doc_id IS NOT NULL").groupBy("doc_id")
+    totals = per_id.agg(F.expr("sum(n_bytes) AS n_bytes"), F.expr("count(*) AS n_rows"))
+    n_bytes, ids_repeat = totals.selectExpr("coalesce(sum(n_bytes), 0)", "count_if(n_rows > 1) > 0").first()
+    n_configured = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_configured, n_bytes // _TEXT_BYTES_PER_BUCKET + 1), ids_repeat
+
+
+def _scan(texts: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray], n_buckets: int) -> DataFrame:
+    """Pack what ``find`` gives per batch. The sort puts smaller ids first, and gives a retried task equal batches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pack(found, found["key"], n_buckets) for found in map(find, by_bytes(batches, "text")))
+
+    return texts.sortWithinPartitions(*_TEXT_KEY).mapInArrow(run, PARCELS)
+
+
+def _positions(parcels: DataFrame, choose: Callable[[pa.Table], np.ndarray], n_buckets: int) -> DataFrame:
+    """Each text's ``positions`` that ``choose`` picks from any bucket."""
+
+    def send_to_texts(bucket: pa.Table) -> pa.Table:
+        places = choose(bucket)[list(_PLACE.names)].astype(_PLACE)
+        return pa.table(pack(places, scramble(places["doc_id"] ^ places["variant"]), n_buckets))
 
+    chosen = parcels.groupBy("bucket").applyInArrow(send_to_texts, PARCELS)
+    return materialise(chosen.groupBy("bucket").applyInArrow(_list_per_text, _POSITIONS)).hint("merge")
 
-def _positions_where(places: DataFrame, repeated_elsewhere: Column) -> DataFrame:
-    """Each text's ``positions`` that its own batch, or the condition over all batches, found repeated."""
-    found = places.withColumn("repeated", F.col("repeated") | repeated_elsewhere).where("repeated")
-    return materialise(found.groupBy(*_TEXT_KEY).agg(F.collect_set("position").alias("positions"))).hint("merge")
 
+def _shared_anchors(bucket: pa.Table) -> np.ndarray:
+    """The anchors that occur twice, in their own batch or over all batches."""
+    anchors = unpack(bucket, _ANCHOR)
+    order = hash_order(anchors["key"])
+    first = run_starts(anchors["key"][order])
+    return anchors.take(order[anchors["repeated"][order] | ~(first & np.roll(first, -1))])
 
-def _anchors(batch: pa.RecordBatch, window: int, period: int) -> pa.RecordBatch:
+
+def _later_windows(bucket: pa.Table) -> np.ndarray:
+    """The windows that a text with a smaller id also has, in their own batch or in any other."""
+    windows = _sorted_by(unpack(bucket, _WINDOW), "key", "check")
+    first = run_starts(windows["key"], windows["check"])
+    smallest = np.minimum.reduceat(windows["doc_id"], np.flatnonzero(first))
+    return windows.compress(windows["repeated"] | (windows["doc_id"] > smallest[np.cumsum(first) - 1]))
+
+
+def _list_per_text(bucket: pa.Table) -> pa.Table:
+    """One row per text, with its distinct positions."""
+    places = _sorted_by(unpack(bucket, _PLACE), *_TEXT_KEY, "position")
+    places = places.compress(run_starts(*(places[name] for name in _PLACE.names)))
+    starts = np.flatnonzero(run_starts(*(places[name] for name in _TEXT_KEY)))
+    positions = list_column(places["position"].copy(), np.append(starts, len(places)))
+    return pa.table({**{name: places[name][starts] for name in _TEXT_KEY}, "positions": positions})
+
+
+def _sorted_by(records: np.ndarray, *fields: str) -> np.ndarray:
+    """The records in an order that brings together those that are equal in these fields."""
+    order = np.arange(len(records))
+    for field in reversed(fields):
+        order = order[hash_order(scramble(records[field])[order])]
+    return records.take(order)
+
+
+def _anchors(batch: pa.RecordBatch, window: int, period: int) -> np.ndarray:
     """The anchors at cover positions. They are short enough to fit in a window after any shift below the period."""
     words, length = Words(batch["text"]), window - period + 1
     on_cover = np.isin(np.arange(period), difference_cover(period))[words.positions % period]
     at = np.flatnonzero(on_cover & words.begins_run(length) & (words.counts >= window)[words.owners])
     keys = words.hash_runs(at, length)
 
-    order = np.argsort(keys, kind="stable")
+    order = hash_order(keys)
     first = run_starts(keys[order])
     later, repeated = np.empty_like(first), np.empty_like(first)
     later[order], repeated[order] = ~first, ~(first & np.roll(first, -1))
-    return pa.record_batch({"key": _scatter(keys, later), **_places(batch, words, at, repeated)})
+    return _records(_ANCHOR, batch, words, at, key=_scatter(keys, later), repeated=repeated)
 
 
-def _windows(batch: pa.RecordBatch, window: int, period: int) -> pa.RecordBatch:
+def _windows(batch: pa.RecordBatch, window: int, period: int) -> np.ndarray:
     """The windows that hold a shared anchor, each once for every text that has it."""
     words = Words(batch["text"])
     anchors = _listed_words(batch, words)
@@ -123,24 +190,28 @@ def _windows(batch: pa.RecordBatch, window: int, period: int) -> pa.RecordBatch:
     at = np.flatnonzero(covered(len(words), anchors - reach, anchors + 1) & words.begins_run(window))
     keys, checks = words.hash_runs(at, window), words.hash_runs(at, window, family=1)
 
-    order = np.argsort(keys, kind="stable")
+    order = hash_order(keys)
     doc_ids, variants = (batch[name].to_numpy()[words.owners[at[order]]] for name in _TEXT_KEY)
     first = run_starts(keys[order], checks[order])
     repeated, sent = np.empty_like(first), np.empty_like(first)
     repeated[order] = doc_ids > doc_ids[first][np.cumsum(first) - 1]
     sent[order] = first | run_starts(doc_ids, variants)
-    hashes = {"key": _scatter(keys, repeated), "check": checks.view(np.int64) * ~repeated}
-    return pa.record_batch(hashes | _places(batch, words, at, repeated)).filter(pa.array(sent))
+    hashes = {"key": _scatter(keys, repeated), "check": checks * ~repeated}
+    return _records(_WINDOW, batch, words, at, **hashes, repeated=repeated).compress(sent)
 
 
 def _scatter(keys: np.ndarray, settled: np.ndarray) -> np.ndarray:
-    """Give rows that need not meet their equals a key of their own, which spreads them over all tasks."""
-    return np.where(settled, scramble(keys + np.arange(len(keys), dtype=np.uint64)), keys).view(np.int64)
+    """Give records that need not meet their equals a key of their own, which spreads them over all buckets."""
+    scattered, at = keys.copy(), np.flatnonzero(settled)
+    scattered[at] = scramble(keys[at] + at.view(np.uint64))
+    return scattered
 
 
-def _places(batch: pa.RecordBatch, words: Words, at: np.ndarray, repeated: np.ndarray) -> dict[str, np.ndarray]:
-    owners = {name: batch[name].to_numpy()[words.owners[at]] for name in _TEXT_KEY}
-    return {"position": words.positions[at].astype(np.int32), "repeated": repeated, **owners}
+def _records(layout: np.dtype, batch: pa.RecordBatch, words: Words, at: np.ndarray, **fields: np.ndarray) -> np.ndarray:
+    """One record for each of these words, with its place and the given fields."""
+    owners = words.owners[at]
+    fields |= {"position": words.positions[at], **{name: batch[name].to_numpy()[owners] for name in _TEXT_KEY}}
+    return np.asarray(np.rec.fromarrays([fields[name] for name in layout.names], dtype=layout))
 
 
 def _listed_words(batch: pa.RecordBatch, words: Words) -> np.ndarray:
@@ -151,7 +222,8 @@ def _listed_words(batch: pa.RecordBatch, words: Words) -> np.ndarray:
 
 def _cut(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     words = Words(batch["text"])
-    removed = _removed_words(words, _listed_words(batch, words), window)
+    affected, removed = batch["positions"].is_valid(), np.zeros(len(words), bool)
+    removed[np.repeat(np.asarray(affected), words.counts)] = _removed_words(batch.filter(affected), window)
     begins = np.flatnonzero(run_starts(removed, words.owners))
     firsts, lasts = begins[removed[begins]], np.append(begins, len(words))[1:][removed[begins]] - 1
     owners = words.owners[firsts]
@@ -159,7 +231,8 @@ def _cut(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
     cut_from = words.starts[firsts]
     cut_to = np.minimum(np.append(words.starts, len(words.data))[lasts + 1], words.text_bounds[owners + 1])
-    kept_bytes = words.data[~covered(len(words.data), cut_from, cut_to)]
+    stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(words.data))
+    kept_bytes = words.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     kept = bytes_column(kept_bytes, words.text_bounds - bounds_of(cut_to - cut_from)[span_bounds]).view(pa.string())
     return pa.record_batch(
         {
@@ -173,10 +246,10 @@ def _cut(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
-def _removed_words(words: Words, listed: np.ndarray, window: int) -> np.ndarray:
+def _removed_words(batch: pa.RecordBatch, window: int) -> np.ndarray:
     """Whether each word lies in a listed window, or in one equal to it elsewhere in the same text."""
-    affected = np.bincount(words.owners[listed], minlength=len(words.counts)) > 0
-    at = np.flatnonzero(affected[words.owners] & words.begins_run(window))
+    words = Words(batch["text"])
+    listed, at = _listed_words(batch, words), np.flatnonzero(words.begins_run(window))
     keys = words.hash_runs(at, window) + scramble(words.owners[at])
-    starts = at[np.asarray(pc.is_in(keys, pa.array(keys[np.searchsorted(at, listed)])))]
+    starts = at[np.asarray(pc.is_in(keys, pa.array(keys[np.searchsorted(at, np.sort(listed))])))]
     return covered(len(words), starts, starts + window)

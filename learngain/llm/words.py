@@ -46,7 +46,8 @@ class Words:
         self.counts = np.diff(self.bounds)
         self.owners = owners_of(self.counts)
         self.positions = ranges(0, self.counts)
-        self._hashes = _hash_spans(self.data, self.starts, np.flatnonzero(edge[1:] & ~blank) + 1)
+        self._is_last_byte = edge[1:] & ~blank
+        self._hashes: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -56,21 +57,32 @@ class Words:
         return self.positions + length <= self.counts[self.owners]
 
     def hash_runs(self, first_words: np.ndarray, length: int, family: int = 0) -> np.ndarray:
-        """Hash the ``length`` words from each of these on, or as many as its text has. There are two families."""
-        n_left = self.counts[self.owners[first_words]] - self.positions[first_words]
-        total = np.zeros(len(first_words), np.uint64)
-        for step in range(length):
-            total += self._hashes.take(first_words + step, mode="clip") * (step < n_left)
-            total *= MULTIPLIERS[family]
-        return scramble(total)
+        """Hash the ``length`` words from each of these on, or as many as its text has. There are two families.
+
+        The hash is a polynomial in the words' hashes. It is read off running sums, at one cost for any length.
+        """
+        if self._hashes is None:
+            self._hashes = _hash_spans(self.data, self.starts, np.flatnonzero(self._is_last_byte) + 1)
+        base = int(MULTIPLIERS[family])
+        rising, falling = (np.cumprod(np.full(len(self), pow(base, sign, 2**64), np.uint64)) for sign in (1, -1))
+        sums = np.zeros(len(self) + 1, np.uint64)
+        np.cumsum(self._hashes * falling, out=sums[1:])
+        ends = np.minimum(first_words + length, self.bounds[1:][self.owners[first_words]])
+        return scramble((sums[ends] - sums[first_words]) * rising[first_words] * np.uint64(pow(base, length, 2**64)))
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash spans eight bytes at a time. Each part is mixed with its distance from the end, so order counts."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    n_parts = (ends - starts + 7) // 8
-    at = np.repeat(starts, n_parts) + 8 * ranges(0, n_parts)
-    n_left = np.repeat(ends, n_parts) - at
-    parts = scramble(scramble(eight_bytes_at[at] & _LOW_BYTES[np.minimum(n_left, 8)]) + n_left.view(np.uint64))
-    return np.add.reduceat(parts, bounds_of(n_parts)[:-1])
+
+    def hash_parts(at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        return scramble(scramble(eight_bytes_at[at] & _LOW_BYTES.take(n_left, mode="clip")) + n_left.view(np.uint64))
+
+    lengths = ends - starts
+    hashes, long = hash_parts(starts, lengths), np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    owners = np.repeat(long, n_more)
+    at = starts[owners] + 8 * ranges(1, n_more)
+    np.add.at(hashes, owners, hash_parts(at, ends[owners] - at))
+    return hashes

@@ -74,6 +74,25 @@ def test_the_rest_of_a_text_and_all_other_columns_stay_as_they_were(spark):
     assert_same_rows(result.collect(), [(*row, None, *CLASHING_NAMES) for row in expected])
 
 
+def test_hashes_reach_spark_in_far_fewer_rows_than_there_are_words(spark, monkeypatch):
+    frame, outputs = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def recorded(*arguments):
+        outputs.append(map_in_arrow(*arguments))
+        return outputs[-1]
+
+    monkeypatch.setattr(frame, "mapInArrow", recorded)
+    assert_exact(spark, [(number, " ".join(prose(number % 4, 2000))) for number in range(6)])
+    assert max(output.count() for output in outputs) < 100
+
+
+def test_many_small_buckets_give_the_same_cuts(spark, monkeypatch):
+    monkeypatch.setattr("learngain.llm.substrings._TEXT_BYTES_PER_BUCKET", 100)
+    chance = random.Random(0)
+    assert_exact(spark, [(number, " ".join(chance.choices("ab", k=80))) for number in range(-20, 20)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert without_repeats(documents(spark, [])).isEmpty()
 
