@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learngain.distributed.checkpoints import materialise
+from learngain.distributed.dealing import HAND, deal
 from learngain.distributed.lookup import Lookup
 from learngain.functions.file_names import base_name
 from learngain.functions.numbers import parse_number, varies
@@ -110,8 +111,9 @@ def running_total_audit(responses: DataFrame, tolerance: float = 0.5) -> DataFra
         return f"min_by({column}, source_row) FILTER (WHERE filed_as = '{role}')"
 
     return (
-        responses.where("player IS NOT NULL")
+        deal(responses.where("player IS NOT NULL"), ["source_file"], split_by="player")
         .selectExpr(
+            HAND,
             "source_file",
             "source_row",
             "player",
@@ -120,7 +122,7 @@ def running_total_audit(responses: DataFrame, tolerance: float = 0.5) -> DataFra
             "stack(2, 'judged', question_number - 1, 'previous', question_number) AS (filed_as, previous_number)",
         )
         .dropna(subset=["previous_number", "score_points", "total_score"])
-        .groupBy("source_file", "player", "previous_number")
+        .groupBy("source_file", "player", "previous_number", HAND)
         .agg(
             F.expr(first("source_row", "judged")).alias("source_row"),
             F.expr(first("score_points", "judged")).alias("score_points"),
