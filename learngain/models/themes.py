@@ -2,7 +2,8 @@
 
 Comments are short, so each is taken to be about one theme. Expectation maximisation alternates between two
 tables, the comments' beliefs in each theme and the words' weights in each, joined through one row per comment and
-word. Neither is collected, so the vocabulary has no limit. Several starts run side by side and the best goes on.
+word. Neither is collected, so the vocabulary has no limit. Several starts run side by side, as further columns of
+the same rows, and the best goes on.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learngain.distributed.checkpoints import materialise, materialise_pass
-from learngain.distributed.lookup import KeyShards
+from learngain.distributed.checkpoints import materialise
+from learngain.distributed.lookup import KeyShards, broadcast_limit
 from learngain.distributed.ranking import top_rows
 from learngain.functions.text import split_words
 from learngain.settings import DEFAULTS, Settings
@@ -30,6 +31,8 @@ _BACKGROUND_SHARE = 0.05
 # Keeps a theme that has lost all its comments from dividing by zero.
 _FLOOR = 1e-9
 
+_BROADCAST_BYTES_PER_WORD = 64
+
 # Pronouns and fillers. Word counts show them, but they say nothing about a comment's subject.
 _FILLER_WORDS = tuple("i me my we us our you your he she they their so too very but not are has have did out".split())
 
@@ -82,68 +85,91 @@ def _comments(responses: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+class _Mentions:
+    """The recurring words of the comments. ``texts`` has the ``words`` of each comment that has any.
+
+    Most mentions are of a few common words. As many of those as may be broadcast are looked up where the comments
+    lie, and only the mentions of all other words are shuffled.
+    """
+
+    def __init__(self, comments: DataFrame, n_values_per_word: int) -> None:
+        mentions = comments.select("comment", "n", F.explode("words").alias("word"))
+        recurring = materialise(mentions.groupBy("word").agg(F.sum("n").alias("n_uses")).where("n_uses > 1"))
+        n_common = max(0, broadcast_limit(comments.sparkSession)) // (_BROADCAST_BYTES_PER_WORD + 8 * n_values_per_word)
+        self._common = materialise(recurring.orderBy(F.desc("n_uses"), "word").limit(n_common).select("word"))
+        self._all = mentions
+        self._rare = materialise(mentions.join(F.broadcast(self._common), "word", "left_anti"))
+        self._shards = KeyShards(self._rare, ["word"])
+        linked = self.join(recurring).groupBy("comment", "n")
+        self.texts = materialise(linked.agg(F.sort_array(F.collect_list("word")).alias("words")))
+
+    def join(self, per_word: DataFrame) -> DataFrame:
+        """Join a stored table with one row per ``word`` onto every mention."""
+        common = per_word.join(F.broadcast(self._common), "word", "left_semi")
+        rare = self._shards.join(self._rare, per_word, ["comment"])
+        return self._all.join(F.broadcast(common), "word").unionByName(rare)
+
+
 def _fit(comments: DataFrame, themes: range) -> DataFrame:
     """The ``belief_<theme>`` of every comment that has a recurring word."""
-    mentions = comments.select("comment", "n", F.explode("words").alias("word"))
-    shards = KeyShards(mentions, ["word"])
-    recurring = mentions.groupBy("word").agg(F.sum("n").alias("n_uses")).where("n_uses > 1")
-    linked = shards.join(mentions, recurring, ["comment"]).groupBy("comment", "n")
-    beliefs = materialise(
-        linked.agg(F.sort_array(F.collect_list("word")).alias("words"))
-        .withColumn("start", F.explode(F.lit(list(range(_N_STARTS)))))
-        .select("*", *_each(themes, f"double(pmod(xxhash64(start, words), {len(themes)}) = {{k}}) AS belief_{{k}}"))
-    )
+    # Themes are numbered through all starts, and a start is the range of its themes.
+    starts = [range(first, first + len(themes)) for first in range(0, _N_STARTS * len(themes), len(themes))]
+    mentions = _Mentions(comments, _N_STARTS * len(themes))
+    guesses = [f"pmod(xxhash64({number}, words), {len(themes)}) AS guess_{number}" for number in range(_N_STARTS)]
+    certain = [f"double(guess_{k // len(themes)} = {k % len(themes)}) AS belief_{k}" for start in starts for k in start]
+    beliefs = mentions.texts.selectExpr("*", *guesses).selectExpr("comment", "n", "words", *certain)
     if beliefs.isEmpty():
         return beliefs
 
     for _ in range(_N_TRIAL_PASSES):
-        beliefs = _improve(beliefs, themes, shards)
-    likelihood, start = _best_start(beliefs)
-    beliefs, gain = beliefs.where(F.col("start") == start), float("inf")
+        beliefs = _improve(beliefs, starts, mentions)
+    likelihood, best = _best_start(beliefs, starts)
+    renumbered = [f"belief_{k} AS belief_{theme}" for theme, k in enumerate(starts[best])]
+    beliefs, gain = beliefs.selectExpr("comment", "n", "words", *renumbered), float("inf")
     while gain > _TOLERANCE * abs(likelihood):
-        beliefs = _improve(beliefs, themes, shards)
-        gain = _best_start(beliefs)[0] - likelihood
+        beliefs = _improve(beliefs, [themes], mentions)
+        gain = _best_start(beliefs, [themes])[0] - likelihood
         likelihood += gain
     return beliefs
 
 
-def _best_start(beliefs: DataFrame) -> tuple[float, int]:
-    """The highest mean log-likelihood and its start. Rounding hides the order in which it was summed."""
-    likelihoods = beliefs.groupBy("start").agg(F.expr("round(sum(n * log_likelihood) / sum(n), 6)")).collect()
-    return max((likelihood, start) for start, likelihood in likelihoods)
+def _best_start(beliefs: DataFrame, starts: list[range]) -> tuple[float, int]:
+    """The highest mean log-likelihood and the number of its start. Rounding hides the order in which it was summed."""
+    likelihoods = beliefs.agg(*_each(range(len(starts)), "round(sum(n * log_likelihood_{k}) / sum(n), 6)")).first()
+    return max((likelihood, number) for number, likelihood in enumerate(likelihoods))
 
 
 def _word_weights(beliefs: DataFrame, themes: range | list[int]) -> DataFrame:
     mentions = beliefs.withColumn("word", F.explode("words"))
-    return mentions.groupBy("start", "word").agg(
-        F.sum("n").alias("n_uses"), *_each(themes, "sum(n * belief_{k}) AS weight_{k}")
-    )
+    return mentions.groupBy("word").agg(F.sum("n").alias("n_uses"), *_each(themes, "sum(n * belief_{k}) AS weight_{k}"))
 
 
-def _improve(beliefs: DataFrame, themes: range, shards: KeyShards) -> DataFrame:
+def _improve(beliefs: DataFrame, starts: list[range], mentions: _Mentions) -> DataFrame:
     """One pass: weigh the words by the beliefs, then take new beliefs from the words."""
-    totals = beliefs.groupBy("start").agg(
-        F.expr("sum(n * size(words)) AS all_uses"),
-        *_each(themes, f"sum(n * size(words) * belief_{{k}}) + {_FLOOR} AS total_{{k}}"),
-        *_each(themes, f"ln(sum(n * belief_{{k}}) / sum(n) + {_FLOOR}) AS prior_{{k}}"),
-    )
-    chance = f"{1 - _BACKGROUND_SHARE}D * weight_{{k}} / total_{{k}} + {_BACKGROUND_SHARE}D * n_uses / all_uses"
-    evidence = (
-        _word_weights(beliefs, themes)
-        .join(F.broadcast(totals), "start")
-        .select("start", "word", *_each(themes, f"ln({chance}) AS evidence_{{k}}"), *_each(themes, "prior_{k}"))
-    )
-    mentions = beliefs.select("start", "comment", "n", F.explode("words").alias("word"))
-    scores = _each(themes, "score_{k}")
-    highest = F.array_max(F.array(*scores))
-    posterior = _each(themes, "exp(score_{k} - log_likelihood) AS belief_{k}")
-    return materialise_pass(
-        shards.join(mentions, evidence, ["comment"], also_on=["start"])
-        .groupBy("start", "comment", "n")
-        .agg(F.collect_list("word").alias("words"), *_each(themes, "max(prior_{k}) + sum(evidence_{k}) AS score_{k}"))
-        .withColumn("log_likelihood", highest + F.ln(sum(F.exp(score - highest) for score in scores)))
-        .select("start", "comment", "n", "words", "log_likelihood", *posterior)
-    )
+    themes = [theme for start in starts for theme in start]
+    all_uses, totals, priors = beliefs.agg(
+        F.expr("sum(n * size(words))"),
+        F.array(*_each(themes, f"sum(n * size(words) * belief_{{k}}) + {_FLOOR}")).alias("totals"),
+        F.array(*_each(themes, f"ln(sum(n * belief_{{k}}) / sum(n) + {_FLOOR})")).alias("priors"),
+    ).first()
+    background = f"{_BACKGROUND_SHARE}D * n_uses / {all_uses}"
+    logs = [f"ln({1 - _BACKGROUND_SHARE}D * weight_{k} / {totals[k]}D + {background}) AS evidence_{k}" for k in themes]
+    evidence = materialise(_word_weights(beliefs, themes).selectExpr("word", *logs))
+    sums = [F.expr(f"{priors[k]}D + sum(evidence_{k}) AS score_{k}") for k in themes]
+    scores = mentions.join(evidence).groupBy("comment").agg(*sums)
+    return materialise(_posteriors(mentions.texts.join(scores.hint("merge"), "comment"), starts))
+
+
+def _posteriors(scores: DataFrame, starts: list[range]) -> DataFrame:
+    """Turn each start's scores into its ``log_likelihood_<number>``, and into beliefs that add up to one."""
+    highest, likelihoods, results = [], [], []
+    for number, start in enumerate(starts):
+        highest.append(f"array_max(array({', '.join(f'score_{k}' for k in start)})) AS highest_{number}")
+        total = " + ".join(f"exp(score_{k} - highest_{number})" for k in start)
+        name = f"log_likelihood_{number}"
+        likelihoods.append(f"highest_{number} + ln({total}) AS {name}")
+        results += [name, *(f"exp(score_{k} - {name}) AS belief_{k}" for k in start)]
+    return scores.selectExpr("*", *highest).selectExpr("*", *likelihoods).selectExpr("comment", "n", "words", *results)
 
 
 def _top_words(beliefs: DataFrame, themes: list[int], n_top_words: int) -> DataFrame:
