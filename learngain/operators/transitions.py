@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from learngain.distributed.dealing import HAND, deal
 from learngain.functions.numbers import rounded_percent
 from learngain.operators.grouping import side_by_side
 from learngain.operators.ratings import assign_groups
@@ -22,14 +23,19 @@ def latest_answers(responses: DataFrame) -> DataFrame:
     key = ["player", "session", "timepoint", "question"]
     latest = F.max(F.struct(*_RECENCY, "answer", "is_correct", "likert_score"))
     return (
-        responses.where("player IS NOT NULL AND question IS NOT NULL")
-        .groupBy(*key)
+        _group_answers(responses, *key)
         .agg(latest.alias("latest"), F.expr("count(*) AS n_responses"))
         .select(*key, "latest.*", "n_responses")
         .drop("exported_at")
     )
 
 
+def _group_answers(responses: DataFrame, *key: str) -> GroupedData:
+    """Group the responses that have a player and a question, by a key that holds both and the session."""
+    answers = responses.where("player IS NOT NULL AND question IS NOT NULL")
+    return deal(answers, ["session", "question"], split_by="player").groupBy(*key, HAND)
+
+
 def _latest_pairs(responses: DataFrame, column: str) -> DataFrame:
     """``column`` of an enrolment's last answers to a question, as ``before`` and ``after``, where both have it."""
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from learngain.distributed import dealing
-from learngain.operators import audits
+from learngain.operators import audits, transitions
 from learngain.operators.responses import normalise_responses
 from tests.support import sheet_rows
 
@@ -14,6 +14,7 @@ from tests.support import sheet_rows
     "operator",
     [
         audits.running_total_audit,
+        transitions.latest_answers,
     ],
 )
 def test_scan_tasks_hold_no_rows_and_more_rows_get_more_tasks(spark, monkeypatch, capsys, operator):
