@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from learngain.distributed.checkpoints import materialise
+from learngain.distributed.checkpoints import materialise, temporary_folder
 from learngain.distributed.concurrency import concurrently
 from learngain.distributed.lookup import Lookup
 from learngain.functions.file_names import base_name, reason_to_ignore
@@ -81,9 +81,13 @@ def _responses_of(blocks: DataFrame, settings: Settings) -> DataFrame:
 
 def ingest_csv(spark: SparkSession, csv_folder: str, output_folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the tables ``responses`` and ``rejected_records`` from CSV exports, and return the responses."""
-    rows, rejects = split_records(materialise(read_csv_records(spark, csv_folder)))
-    record_rejects(rejects, f"{output_folder}/rejected_records")
-    return write_table(normalise_responses(rows, settings), f"{output_folder}/responses")
+    records = read_csv_records(spark, csv_folder)
+    # Parsed once for both tables. Parquet keeps the much repeated cells in a fraction of a checkpoint's space.
+    with temporary_folder(spark, "csv-records") as folder:
+        records.write.parquet(f"{folder}/records", compression="zstd")
+        rows, rejects = split_records(spark.read.schema(records.schema).parquet(f"{folder}/records"))
+        record_rejects(rejects, f"{output_folder}/rejected_records")
+        return write_table(normalise_responses(rows, settings), f"{output_folder}/responses")
 
 
 def share_responses(responses: DataFrame, output_folder: str, settings: Settings = DEFAULTS) -> DataFrame:
