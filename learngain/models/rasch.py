@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learngain.distributed.checkpoints import cached, materialise, materialise_pass
+from learngain.distributed.dealing import HAND, deal
 from learngain.distributed.lookup import SHARD, KeyShards, broadcast_limit
 from learngain.functions.text import text_id
 from learngain.operators.tally import count_responses
@@ -54,11 +55,10 @@ def ability_difficulty_fit(responses: DataFrame) -> DataFrame:
 
     A knowledge answer is taken to be right with probability 1 / (1 + exp(difficulty - ability)).
     """
-    answered = responses.where("player IS NOT NULL AND question IS NOT NULL")
+    answered = responses.where("player IS NOT NULL AND question IS NOT NULL AND is_correct IS NOT NULL")
+    dealt = deal(answered, ["timepoint", "player"], split_by="question")
     cells = materialise(
-        count_responses(answered, "timepoint", "player", "question")
-        .where("n_answers > 0")
-        .select(
+        count_responses(dealt, "timepoint", "player", "question", HAND).select(
             "timepoint",
             "player",
             "question",
@@ -98,7 +98,8 @@ def _fit(cells: DataFrame, unknowns: DataFrame) -> DataFrame:
     # Partitioned and sorted by learner once, so that each pass sends the abilities to the cells and not the reverse.
     shards = KeyShards(cells, ["learner"])
     place = ["learner", SHARD]
-    with cached(shards.spread(cells, ["item"]).repartition(*place).sortWithinPartitions(*place)) as placed:
+    n_tasks = max(cells.rdd.getNumPartitions(), 1)
+    with cached(shards.spread(cells, ["item"]).repartition(n_tasks, *place).sortWithinPartitions(*place)) as placed:
 
         def visit(trial: DataFrame) -> _Point:
             abilities = shards.repeat(trial.where("NOT is_item").selectExpr("id AS learner", "value AS ability"))

@@ -58,6 +58,18 @@ def test_the_rasch_fit_handles_a_busy_player_and_an_unconnected_class(spark, as_
     assert_fit_is_optimal(responses(spark, guest + apart))
 
 
+def test_the_rasch_fit_counts_answers_only_after_dealing_them_out(spark, monkeypatch, capsys):
+    monkeypatch.setattr("learngain.distributed.dealing.ROWS_PER_TASK", 2)
+    stored = []
+    monkeypatch.setattr(rasch, "materialise", lambda rows: stored.append(rows) or rows)
+    monkeypatch.setattr(rasch, "_fit", lambda _, unknowns: unknowns.selectExpr("id", "0D AS value"))
+    rasch.ability_difficulty_fit(responses(spark, [{"player": f"p{n}", "question": "q"} for n in range(40)]))
+    stored[0].explain()
+    first_shuffle, scan_task = capsys.readouterr().out.rpartition("Exchange")[2].split("\n", 1)
+    assert "Aggregate" not in scan_task
+    assert ", 20)" in first_shuffle
+
+
 @pytest.mark.parametrize("values_per_shard", [4096, 7])
 def test_bootstrap_intervals_match_plain_resampling(spark, monkeypatch, values_per_shard):
     monkeypatch.setattr(bootstrap, "VALUES_PER_SHARD", values_per_shard)
