@@ -43,8 +43,7 @@ def _latest_pairs(responses: DataFrame, column: str) -> DataFrame:
         return {"latest": F.max(F.when(counted, F.struct(*_RECENCY, column)))}
 
     return (
-        responses.where("player IS NOT NULL AND question IS NOT NULL")
-        .groupBy("player", "session", "question")
+        _group_answers(responses, "player", "session", "question")
         .agg(*side_by_side(latest))
         .selectExpr("session", "question", f"latest_pre.{column} AS before", f"latest_post.{column} AS after")
         .dropna(subset=["before", "after"])
