@@ -16,6 +16,7 @@ from tests.support import sheet_rows
         audits.running_total_audit,
         transitions.latest_answers,
         transitions.question_transitions,
+        transitions.rating_shift_matrix,
     ],
 )
 def test_scan_tasks_hold_no_rows_and_more_rows_get_more_tasks(spark, monkeypatch, capsys, operator):
