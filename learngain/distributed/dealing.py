@@ -9,22 +9,51 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 HAND = "_hand"
-ROWS_PER_TASK = 1_500_000
-_TASKS_PER_HAND = 32
+ROWS_PER_TASK = 250_000
+_N_BUCKETS = 16_384
 
 
 def deal(rows: DataFrame, together: Sequence[str], split_by: str) -> DataFrame:
-    """Count the rows and deal them over enough tasks that each gets about ``ROWS_PER_TASK`` at most.
+    """Count the rows and deal them over enough tasks that each holds only a small share of them.
 
     Rows that are equal in ``together`` travel side by side, where their repeated texts compress well. So that a common
-    value fills no single task, ``split_by`` cuts them into more hands the more tasks there are. Grouping by these
+    value fills no single task, ``split_by`` cuts them into as many hands as the commonest needs. Grouping by these
     columns, the added column ``HAND`` and any others needs no further shuffle.
     """
-    n_configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(n_configured, math.ceil(rows.count() / ROWS_PER_TASK))
-    hand = F.pmod(F.xxhash64(split_by), F.lit(math.ceil(n_tasks / _TASKS_PER_HAND)))
+    n_rows, largest_split, largest_bucket = _count_rows(rows, together)
+    n_tasks = _task_count(rows.sparkSession, n_rows, largest_split)
+    hand = F.pmod(F.xxhash64(split_by), F.lit(max(1, math.ceil(largest_bucket / ROWS_PER_TASK))))
     return rows.withColumn(HAND, hand).repartition(n_tasks, *together, HAND)
+
+
+def _count_rows(rows: DataFrame, together: Sequence[str]) -> Row:
+    """The number of rows in all, in the largest input split, and in the fullest hash bucket of ``together``."""
+    bucket = F.pmod(F.xxhash64(*together), F.lit(_N_BUCKETS))
+    return (
+        rows.groupBy(F.spark_partition_id().alias("split"), bucket.alias("bucket"))
+        .count()
+        .groupingSets([["split"], ["bucket"]], "split", "bucket")
+        .agg(F.sum("count").alias("size"))
+        .selectExpr(
+            "sum(size) FILTER (WHERE split IS NOT NULL) AS n_rows",
+            "max(size) FILTER (WHERE split IS NOT NULL) AS largest_split",
+            "max(size) FILTER (WHERE bucket IS NOT NULL) AS largest_bucket",
+        )
+        .fillna(0)
+        .first()
+    )
+
+
+def _task_count(spark: SparkSession, n_rows: int, largest_split: int) -> int:
+    """One task per ``ROWS_PER_TASK`` rows, unless so many would cost the scan more memory than they save.
+
+    A scan task that feeds more tasks than Spark's bypass threshold buffers its whole split instead of streaming it.
+    That pays only once a split has fewer rows than each task would get at the threshold.
+    """
+    n_wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_rows / ROWS_PER_TASK))
+    n_streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(n_wanted, n_streamed) if largest_split * n_streamed > n_rows else n_wanted

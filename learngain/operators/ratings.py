@@ -23,6 +23,13 @@ def _matching_groups(groups: Iterable[KeywordGroup]) -> Column:
     return F.array_compact(F.array(*candidates).cast("array<string>"))
 
 
+def in_any_group(groups: Iterable[KeywordGroup]) -> Column:
+    """Whether a row's question matches at least one of the keyword groups."""
+    terms = [term for group in groups for term in group.search_terms]
+    # The array of one makes all terms share one case conversion, wherever Spark moves the test.
+    return F.exists(F.array(F.lower("question")), lambda lowered: contains_any(lowered, terms))
+
+
 def assign_groups(rows: DataFrame, groups: Iterable[KeywordGroup]) -> DataFrame:
     """Repeat each row, with a ``group_id``, once for every keyword group that its question matches."""
     return lower_question(rows).select(*rows.columns, F.explode(_matching_groups(groups)).alias("group_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from learngain.distributed.dealing import HAND, deal
 from learngain.functions.numbers import rounded_percent
 from learngain.operators.grouping import side_by_side
-from learngain.operators.ratings import assign_groups
+from learngain.operators.ratings import assign_groups, in_any_group
 from learngain.schemas import ROW_KEY
 from learngain.settings import DEFAULTS, Settings
 
@@ -67,7 +67,9 @@ def question_transitions(responses: DataFrame) -> DataFrame:
 
 def rating_shift_matrix(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per keyword group, how many ratings moved from each point of the scale to each other."""
-    shifts = _latest_pairs(responses, "likert_score").groupBy("question", "before", "after").count()
+    # Spark moves this filter into the scan, so answers to questions outside all groups are never shuffled or sorted.
+    pairs = _latest_pairs(responses, "likert_score").where(in_any_group(settings.keyword_groups))
+    shifts = pairs.groupBy("question", "before", "after").count()
     same_start = Window.partitionBy("group_id", "rating_before")
     return (
         assign_groups(shifts, settings.keyword_groups)

@@ -7,7 +7,8 @@ import pytest
 from learngain.distributed import dealing
 from learngain.operators import audits, transitions
 from learngain.operators.responses import normalise_responses
-from tests.support import sheet_rows
+from learngain.settings import KeywordGroup, Settings
+from tests.support import POST_FILE, PRE_FILE, rows_of, sheet_rows
 
 
 @pytest.mark.parametrize(
@@ -35,3 +36,54 @@ def test_one_common_value_is_spread_over_several_tasks(spark, monkeypatch):
     sizes = [size for _, size in dealt.groupBy("task").count().collect()]
     assert sum(sizes) == 1280
     assert max(sizes) < 400
+
+
+def test_millions_of_rows_are_dealt_in_small_shares(spark):
+    rows = spark.range(4_000_000).selectExpr("id % 5000 AS question", "id AS player")
+    dealt = dealing.deal(rows, ["question"], split_by="player").selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in dealt.groupBy("task").count().collect()]
+    assert sum(sizes) == 4_000_000
+    assert max(sizes) < 320_000
+
+
+@pytest.mark.parametrize(("n_splits", "n_tasks"), [(4, 200), (250, 300)])
+def test_scan_tasks_buffer_their_rows_only_if_their_splits_are_small(spark, monkeypatch, capsys, n_splits, n_tasks):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 10)
+    rows = spark.range(3000, numPartitions=n_splits).selectExpr("id AS question", "id AS player")
+    dealing.deal(rows, ["question"], split_by="player").explain()
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_values_that_fit_a_task_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 40)
+    rows = spark.range(2560).selectExpr("id % 256 AS question", "id AS player")
+    dealt = dealing.deal(rows, ["question"], split_by="player").selectExpr("question", "spark_partition_id()")
+    assert dealt.distinct().count() == 256
+
+
+def test_questions_outside_all_groups_are_dropped_before_the_first_shuffle(spark, tmp_path, capsys):
+    sheet_rows(spark, [{"player": "p", "question": "q"}]).write.parquet(str(tmp_path / "rows"))
+    rows = normalise_responses(spark.read.parquet(str(tmp_path / "rows")), keep=["exported_at"])
+    transitions.rating_shift_matrix(rows, Settings(keyword_groups=(KeywordGroup("g", "g", ("calm",)),))).explain()
+    assert re.search("Filter .*calm", capsys.readouterr().out.rpartition("Exchange")[2])
+
+
+@pytest.mark.parametrize(
+    ("keywords", "expected"),
+    [
+        ({}, []),
+        ({"calm": ("CALM",)}, [("calm", 2, 3, 1, 100.0)]),
+        ({"all": (), "calm": ("calm", "feel c")}, [("all", 2, 3, 2, 100.0), ("calm", 2, 3, 1, 100.0)]),
+    ],
+)
+def test_only_latest_ratings_are_paired_and_once_in_each_group(spark, keywords, expected):
+    answers = [(PRE_FILE, "Disagree"), (POST_FILE, "Agree"), (POST_FILE, "Neutral")]
+    records = [
+        {"player": player, "question": question, "source_file": file, "answer": answer}
+        for player, n_answers in [("rated", 2), ("retracted", 3)]
+        for question in ["I feel Calm", "I feel ready"]
+        for file, answer in answers[:n_answers]
+    ]
+    rows = normalise_responses(sheet_rows(spark, records), keep=["exported_at"])
+    groups = tuple(KeywordGroup(name, name, terms) for name, terms in keywords.items())
+    assert rows_of(transitions.rating_shift_matrix(rows, Settings(keyword_groups=groups))) == expected
